@@ -1,0 +1,56 @@
+"""Comparing a Spark result with DuckDB SQL over the same stored tables, as multisets of rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = ["appointments", "appointment_csv_lines", "store_envelopes", "sensor_state", "export_lines"]
+
+
+def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return (0, "")
+    if isinstance(v, float):
+        if math.isnan(v):
+            return (1, "nan")
+        return (1, f"{v:.9g}")
+    if isinstance(v, decimal.Decimal):
+        return (1, format(v.normalize(), "f"))
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return (1, v.isoformat())
+    if isinstance(v, (dt.date, int, bool, str)):
+        return (1, str(v))
+    return (1, repr(v))
+
+
+def normalized(rows) -> list[tuple]:
+    return sorted(tuple(_norm(v) for v in row) for row in rows)
+
+
+def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
+    names, expected = duckdb_rows(tables_dir, sql)
+    assert spark_df.columns == names, (spark_df.columns, names)
+    got = normalized([tuple(r) for r in spark_df.collect()])
+    want = normalized(expected)
+    assert len(got) == len(want), (len(got), len(want))
+    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not mismatches, mismatches[:5]
