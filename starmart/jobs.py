@@ -9,11 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from starmart.operators import checks
 from starmart.operators.publish import publish_table, register_parquet_view
-from starmart.plans import dimensions, financials
-from starmart.session import table_path
+from starmart.plans import dimensions, facts, financials, warehouse
+from starmart.session import new_run_dir, table_path
 from starmart.sources import tables
 
+SENSOR_STATUSES = ["OK", "WARNING", "ERROR"]
+
 # ---------------------------------------------------------------------------------------------
 # Warehouse: dimensions and the KPI view
 
@@ -94,3 +99,79 @@ def dentist_weekday_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def patient_visit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return financials.patient_visit_summary(tables.facts(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Data checks
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL appointment ids among the KPI rows (appointment_financials)."""
+    return checks.not_null(financials.kpi_rows(tables.facts(spark, tables_dir)), "appointment_id")
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appointment ids repeated among the KPI rows (appointment_financials)."""
+    return checks.unique(financials.kpi_rows(tables.facts(spark, tables_dir)), "appointment_id")
+
+
+def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor statuses in the put log other than OK, WARNING and ERROR, compared exactly."""
+    return checks.accepted_values(tables.envelopes(spark, tables_dir), "structured.Status", SENSOR_STATUSES)
+
+
+def check_accepted_values_case_blind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor statuses in the put log outside OK, WARNING and ERROR, ignoring case."""
+    return checks.accepted_values(
+        tables.envelopes(spark, tables_dir), "structured.Status", SENSOR_STATUSES, case_blind=True
+    )
+
+
+def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the warehouse's twelve checks, write the report and failing rows, return the report."""
+    relations = warehouse.relations(spark, tables.facts(spark, tables_dir))
+    return checks.write_check_results(spark, relations, new_run_dir(spark, "check_report"))
+
+
+def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per treatment_id of the fact table."""
+    return checks.value_frequencies(tables.facts(spark, tables_dir), "treatment_id")
+
+
+# ---------------------------------------------------------------------------------------------
+# Fact table maintenance
+
+
+def duplicate_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facts.duplicate_appointments(tables.facts(spark, tables_dir))
+
+
+def coverage_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facts.coverage_mismatch(tables.facts(spark, tables_dir))
+
+
+def deduplicate_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the fact table without exact duplicate rows to a new folder; return it."""
+    return facts.write_deduplicated(spark, tables.facts(spark, tables_dir), new_run_dir(spark, "deduplicated_facts"))
+
+
+def partition_facts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the fact table partitioned by appointment month; return the dataset read back."""
+    target = new_run_dir(spark, "facts_by_month")
+    return facts.write_partitioned_by_month(spark, tables.facts(spark, tables_dir), target)
+
+
+def export_facts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the fact table as CSV with a header; return the files read back."""
+    target = new_run_dir(spark, "facts_csv")
+    facts.export_csv(tables.facts(spark, tables_dir), target)
+    return facts.read_csv_export(spark, target)
+
+
+# ---------------------------------------------------------------------------------------------
+# Warehouse refresh
+
+
+def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild and publish all warehouse relations, check them, and report their row counts."""
+    return warehouse.refresh(spark, table_path(tables_dir, "appointments"), new_run_dir(spark, "warehouse"))
