@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from starmart.operators import checks
 from starmart.operators.publish import publish_table, register_parquet_view
-from starmart.plans import dimensions, facts, financials, warehouse
-from starmart.session import new_run_dir, table_path
-from starmart.sources import tables
+import datetime as dt
+
+from starmart.operators import routing
+from starmart.plans import dimensions, facts, financials, keyed, warehouse
+from starmart.schemas import SENSOR_ITEM
+from starmart.session import new_run_dir, output_root, table_path
+from starmart.sources import export_lines, snapshots, tables
 
 SENSOR_STATUSES = ["OK", "WARNING", "ERROR"]
 
@@ -175,3 +179,147 @@ def export_facts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and publish all warehouse relations, check them, and report their row counts."""
     return warehouse.refresh(spark, table_path(tables_dir, "appointments"), new_run_dir(spark, "warehouse"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Keyed store: routing and upserts
+
+
+def _routed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route the put log once, writing each table's puts and the rejects; return all routed items."""
+    target = new_run_dir(spark, "routed_puts")
+    routing.write_routed(tables.envelopes(spark, tables_dir), target)
+    return spark.read.parquet(target)
+
+
+def route_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the put log into sensor, event and config puts; return the accepted items."""
+    return keyed.route_summary(_routed(spark, tables_dir))
+
+
+def route_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the put log and return the quarantined items that cannot be put, with the reason."""
+    return keyed.route_rejects(_routed(spark, tables_dir))
+
+
+def _write_state(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    target = new_run_dir(spark, f"state/{name}")
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def upsert_sensor_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the logged sensor puts to the stored sensor table; write the new state to a new folder."""
+    new = keyed.upsert_sensors(tables.envelopes(spark, tables_dir), tables.sensor_state(spark, tables_dir))
+    return _write_state(spark, new, "sensor_items")
+
+
+def upsert_event_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the event table from the logged event puts; write it to a new folder."""
+    return _write_state(spark, keyed.upsert_events(tables.envelopes(spark, tables_dir)), "event_items")
+
+
+def upsert_config_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the config table from the logged config puts; write it to a new folder."""
+    return _write_state(spark, keyed.upsert_configs(tables.envelopes(spark, tables_dir)), "config_items")
+
+
+def sensor_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyed.sensor_state_changes(tables.envelopes(spark, tables_dir), tables.sensor_state(spark, tables_dir))
+
+
+def late_puts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyed.late_puts(tables.envelopes(spark, tables_dir), tables.sensor_state(spark, tables_dir))
+
+
+def duplicate_puts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyed.duplicate_puts(tables.envelopes(spark, tables_dir))
+
+
+def sensor_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyed.sensor_status_by_day(tables.envelopes(spark, tables_dir))
+
+
+def sensor_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyed.sensor_value_stats(tables.envelopes(spark, tables_dir))
+
+
+def config_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyed.config_version_history(tables.envelopes(spark, tables_dir))
+
+
+def parse_event_puts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyed.parse_event_puts(tables.envelopes(spark, tables_dir))
+
+
+def event_actions_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyed.event_actions_by_user(tables.envelopes(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Keyed store: JSON Lines snapshots
+
+SENSOR_SNAPSHOT_SCHEMA = "ID string, Timestamp bigint, SensorValue double, Status string, seq bigint"
+CONFIG_SNAPSHOT_SCHEMA = "Key string, Value string, seq bigint"
+
+
+def snapshot_export(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Export the stored sensor table as one timestamped JSON Lines snapshot; return it read back."""
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    prefix = new_run_dir(spark, "keyvalue")
+    count, path = snapshots.export_snapshot(
+        tables.sensor_state(spark, tables_dir), prefix, routing.SNAPSHOT_TABLE_NAMES["sensor"], as_of
+    )
+    if path is None:
+        return spark.createDataFrame([], SENSOR_SNAPSHOT_SCHEMA)
+    return snapshots.read_snapshot(spark, path, SENSOR_SNAPSHOT_SCHEMA)
+
+
+def snapshot_export_configs(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Build the config table from the put log and export it as one snapshot; return it read back."""
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    prefix = new_run_dir(spark, "keyvalue")
+    configs = keyed.upsert_configs(tables.envelopes(spark, tables_dir))
+    count, path = snapshots.export_snapshot(configs, prefix, routing.SNAPSHOT_TABLE_NAMES["config"], as_of)
+    if path is None:
+        return spark.createDataFrame([], CONFIG_SNAPSHOT_SCHEMA)
+    return snapshots.read_snapshot(spark, path, CONFIG_SNAPSHOT_SCHEMA)
+
+
+def snapshot_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first three stored sensor items by key, as the export logs them (a top-3 by ID)."""
+    return tables.sensor_state(spark, tables_dir).orderBy("ID").limit(3)
+
+
+def _write_dataset(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    target = new_run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def convert_sensor_exports_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed sensor items from earlier snapshot lines, written as Parquet and read back."""
+    items = export_lines.sensor_items(tables.export_lines(spark, tables_dir)).drop("stamp")
+    return _write_dataset(spark, items, "parquet/sensor_readings")
+
+
+def convert_event_exports_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event items from earlier snapshot lines with their payload unpacked, as Parquet, read back."""
+    items = export_lines.event_items(tables.export_lines(spark, tables_dir))
+    return _write_dataset(spark, items, "parquet/user_events")
+
+
+def convert_config_exports_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Config items from earlier snapshot lines, written as Parquet and read back."""
+    items = export_lines.config_items(tables.export_lines(spark, tables_dir))
+    return _write_dataset(spark, items, "parquet/app_config")
+
+
+def export_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot lines that are not one complete JSON object, written to a quarantine table."""
+    return _write_dataset(spark, export_lines.rejects(tables.export_lines(spark, tables_dir)), "quarantine/export_lines")
+
+
+def latest_exported_sensor_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest exported state of every sensor item over all sensor snapshots."""
+    return export_lines.latest_sensor_items(tables.export_lines(spark, tables_dir))
