@@ -16,10 +16,10 @@ from starmart.operators.publish import publish_table, register_parquet_view
 import datetime as dt
 
 from starmart.operators import routing
-from starmart.plans import dimensions, facts, financials, keyed, warehouse
+from starmart.plans import dimensions, facts, financials, ingest, keyed, warehouse
 from starmart.schemas import SENSOR_ITEM
 from starmart.session import new_run_dir, output_root, table_path
-from starmart.sources import export_lines, snapshots, tables
+from starmart.sources import export_lines, snapshots, staged_csv, tables
 
 SENSOR_STATUSES = ["OK", "WARNING", "ERROR"]
 
@@ -323,3 +323,46 @@ def export_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_exported_sensor_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest exported state of every sensor item over all sensor snapshots."""
     return export_lines.latest_sensor_items(tables.export_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Staged CSV files
+
+
+def _load(spark: SparkSession, tables_dir: str, binding: str) -> DataFrame:
+    run = new_run_dir(spark, f"csv_load_by_{binding}")
+    result = ingest.load_staged_csv(
+        spark, tables.csv_lines(spark, tables_dir), f"{run}/fact_appointments", run, binding
+    )
+    return result.loaded
+
+
+def load_appointment_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load staged CSV files into a fact table binding fields by position; return the loaded rows."""
+    return _load(spark, tables_dir, "position")
+
+
+def load_appointment_csv_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load staged CSV files into a fact table binding fields by header name; return the loaded rows."""
+    return _load(spark, tables_dir, "name")
+
+
+def csv_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine every staged data line that fails by-name validation, with the reason."""
+    return ingest.write_line_rejects(spark, tables.csv_lines(spark, tables_dir), new_run_dir(spark, "quarantine/csv_lines"))
+
+
+def csv_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staged file: data lines, invalid lines and whether it would load (by-name rules)."""
+    lines = tables.csv_lines(spark, tables_dir)
+    return staged_csv.file_report(lines, staged_csv.bind_by_name(lines))
+
+
+def convert_staged_csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Convert every valid staged line (files with a complete header) to typed Parquet."""
+    return ingest.convert_to_parquet(spark, tables.csv_lines(spark, tables_dir), new_run_dir(spark, "parquet/facts"))
+
+
+def csv_binding_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged files whose header order differs from the fact table's."""
+    return staged_csv.binding_mismatches(tables.csv_lines(spark, tables_dir))
