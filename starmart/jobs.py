@@ -20,6 +20,8 @@ from starmart.plans import dimensions, facts, financials, ingest, keyed, warehou
 from starmart.schemas import SENSOR_ITEM
 from starmart.session import new_run_dir, output_root, table_path
 from starmart.sources import export_lines, snapshots, staged_csv, tables
+from starmart.streaming import csv_ingest, event_puts, snapshots as periodic
+from starmart.streaming.common import stored_table_glob
 
 SENSOR_STATUSES = ["OK", "WARNING", "ERROR"]
 
@@ -366,3 +368,38 @@ def convert_staged_csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataF
 def csv_binding_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged files whose header order differs from the fact table's."""
     return staged_csv.binding_mismatches(tables.csv_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Streaming jobs (here run once over everything available; pass a processing time to keep running)
+
+
+def stream_event_puts_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the put log, parse event puts and append each put once to Parquet; return the dataset."""
+    run = new_run_dir(spark, "stream_event_puts")
+    query = event_puts.run(spark, stored_table_glob(tables_dir, "store_envelopes"), f"{run}/events", f"{run}/checkpoint")
+    query.awaitTermination()
+    return event_puts.read_result(spark, f"{run}/events")
+
+
+def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream staged CSV line files into the fact table, each file all or nothing; return what loaded."""
+    run = new_run_dir(spark, "stream_csv_ingest")
+    query = csv_ingest.run(spark, stored_table_glob(tables_dir, "appointment_csv_lines"), f"{run}/facts", f"{run}/checkpoint")
+    query.awaitTermination()
+    return csv_ingest.read_result(spark, f"{run}/facts")
+
+
+def periodic_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream sensor puts into the sensor table, exporting a snapshot per batch; return the last one."""
+    run = new_run_dir(spark, "periodic_snapshot")
+    query = periodic.run(
+        spark,
+        stored_table_glob(tables_dir, "store_envelopes"),
+        tables.sensor_state(spark, tables_dir),
+        f"{run}/state",
+        f"{run}/keyvalue",
+        f"{run}/checkpoint",
+    )
+    query.awaitTermination()
+    return periodic.last_snapshot(spark, f"{run}/keyvalue")
