@@ -242,3 +242,9 @@ FROM p
 EVENT_ACTIONS_BY_USER_SQL = f"""
 SELECT user_name, action, count(*) AS n_puts FROM ({PARSE_EVENT_PUTS_SQL}) WHERE data_ok GROUP BY 1, 2
 """
+
+SNAPSHOT_EXPORT_SQL = "SELECT ID, Timestamp, CAST(SensorValue AS DOUBLE) AS SensorValue, Status, seq FROM sensor_state"
+
+SNAPSHOT_EXPORT_CONFIGS_SQL = UPSERT_CONFIG_ITEMS_SQL
+
+SNAPSHOT_PREVIEW_SQL = "SELECT * FROM sensor_state ORDER BY ID LIMIT 3"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import routing
+from starmart.plans import keyed
 from starmart.schemas import ENVELOPE_SCHEMA
 from starmart.sources.export_lines import event_payload
 from starmart.streaming.common import path_exists, read_parquet_stream, start
@@ -57,3 +58,7 @@ def run(
 
 def read_result(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*OUTPUT_COLUMNS)
+
+
+# Reference SQL (DuckDB, over ``store_envelopes``): the stream ends equal to the batch parse.
+STREAM_EVENT_PUTS_SQL = keyed.PARSE_EVENT_PUTS_SQL

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import routing
+from starmart.plans import keyed
 from starmart.operators.upsert import last_write_wins
 from starmart.schemas import ENVELOPE_SCHEMA, SENSOR_STATE_SCHEMA
 from starmart.sources.snapshots import decimals_as_floats, snapshot_name
@@ -92,3 +93,10 @@ def _snapshot_batches(spark: SparkSession, snapshot_root: str) -> list[int]:
         for s in fs.listStatus(path)
         if s.isDirectory() and s.getPath().getName().startswith("batch_id=")
     )
+
+
+# Reference SQL (DuckDB, over ``store_envelopes`` and ``sensor_state``): the last snapshot equals the
+# batch upsert of all puts, with SensorValue as a double.
+PERIODIC_SNAPSHOT_SQL = f"""
+SELECT ID, Timestamp, CAST(SensorValue AS DOUBLE) AS SensorValue, Status, seq FROM ({keyed.UPSERT_SENSOR_ITEMS_SQL})
+"""
