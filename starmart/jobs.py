@@ -136,7 +136,14 @@ def check_accepted_values_case_blind(spark: SparkSession, tables_dir: str) -> Da
 def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the warehouse's twelve checks, write the report and failing rows, return the report."""
     relations = warehouse.relations(spark, tables.facts(spark, tables_dir))
-    return checks.write_check_results(spark, relations, new_run_dir(spark, "check_report"))
+    # The dimensions are small (one row per id) and each is checked two or three times.
+    for name in ("dim_dentist", "dim_patient", "dim_treatment"):
+        relations[name] = relations[name].persist()
+    try:
+        return checks.write_check_results(spark, relations, new_run_dir(spark, "check_report"))
+    finally:
+        for name in ("dim_dentist", "dim_patient", "dim_treatment"):
+            relations[name].unpersist()
 
 
 def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,13 +111,29 @@ WAREHOUSE_CHECKS = [
 
 
 def check_report(relations: dict[str, DataFrame], checks: list[Check] = WAREHOUSE_CHECKS) -> DataFrame:
-    """One row per check: ``check``, ``status`` (pass or fail) and ``failures`` (offending rows)."""
-    parts = [
-        c.violations(relations).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(c.name).alias("check"), "failures"
-        )
-        for c in checks
-    ]
+    """One row per check: ``check``, ``status`` (pass or fail) and ``failures`` (offending rows).
+
+    All not-null checks of a relation share one pass over it (a conditional count per column);
+    each unique and accepted-values check is one grouped aggregation.
+    """
+    parts = []
+    for relation in dict.fromkeys(c.relation for c in checks):
+        df = relations[relation]
+        mine = [c for c in checks if c.relation == relation]
+        nulls = [c for c in mine if c.kind == "not_null"]
+        if nulls:
+            counts = df.agg(*[F.count_if(F.col(c.column).isNull()).alias(f"_{i}") for i, c in enumerate(nulls)])
+            rows = F.array(
+                *[F.struct(F.lit(c.name).alias("check"), F.col(f"_{i}").alias("failures")) for i, c in enumerate(nulls)]
+            )
+            parts.append(counts.select(F.inline(rows)))
+        for c in mine:
+            if c.kind != "not_null":
+                parts.append(
+                    c.violations(relations).agg(F.count(F.lit(1)).alias("failures")).select(
+                        F.lit(c.name).alias("check"), "failures"
+                    )
+                )
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
@@ -128,18 +144,46 @@ def check_report(relations: dict[str, DataFrame], checks: list[Check] = WAREHOUS
     )
 
 
+def violation_rows(relations: dict[str, DataFrame], checks: list[Check] = WAREHOUSE_CHECKS) -> DataFrame:
+    """The offending rows of every check in one table: ``check``, ``value`` (as text; NULL for a
+    not-null violation) and ``n_records`` (1 per NULL row, else the value's row count)."""
+    parts = []
+    for c in checks:
+        v = c.violations(relations)
+        if c.kind == "not_null":
+            part = v.select(F.lit(c.name).alias("check"), F.lit(None).cast("string").alias("value"), F.lit(1).cast("bigint").alias("n_records"))
+        else:
+            part = v.select(F.lit(c.name).alias("check"), F.col(v.columns[0]).cast("string").alias("value"), F.col("n_records").cast("bigint"))
+        parts.append(part)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def write_check_results(
     spark: SparkSession,
     relations: dict[str, DataFrame],
     out_dir: str,
     checks: list[Check] = WAREHOUSE_CHECKS,
 ) -> DataFrame:
-    """Write the report to ``out_dir/report`` and each failing check's rows to ``out_dir/failures/<check>``."""
-    report_path = f"{out_dir}/report"
-    check_report(relations, checks).coalesce(1).write.mode("errorifexists").parquet(report_path)
-    report = spark.read.parquet(report_path)
-    failing = {r["check"] for r in report.where(F.col("status") == "fail").select("check").collect()}
-    for c in checks:
-        if c.name in failing:
-            c.violations(relations).write.mode("errorifexists").parquet(f"{out_dir}/failures/{c.name}")
-    return report
+    """Keep the offending rows of every check under ``out_dir/failures`` (one folder per failing
+    check) and write the report, derived from them, to ``out_dir/report``; returns the report.
+
+    Two jobs in all: one evaluates every check, one counts the kept rows per check.
+    """
+    failures_path = f"{out_dir}/failures"
+    violation_rows(relations, checks).write.mode("errorifexists").partitionBy("check").parquet(failures_path)
+    kept = spark.read.schema("value string, n_records bigint, check string").parquet(failures_path)
+    counts = kept.groupBy("check").agg(F.count(F.lit(1)).alias("n"))
+    names = spark.createDataFrame([(c.name, i) for i, c in enumerate(checks)], "check string, position int")
+    report = (
+        names.join(F.broadcast(counts), "check", "left")
+        .select(
+            "check",
+            F.when(F.col("n").isNull(), F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failures"),
+        )
+    )
+    report.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import spread
+
 # table name -> (envelope struct column, key field, targets that route it)
 ROUTES = {
     "sensor": ("structured", "ID", ("all", "structured")),
@@ -95,7 +97,7 @@ def write_routed(envelopes: DataFrame, target: str) -> None:
 
     Each table's puts (with seq) and the quarantined rejects (with a reason) come from one scan.
     """
-    routed = routed_items(envelopes).withColumn(
+    routed = routed_items(spread(envelopes)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     )
     routed.sortWithinPartitions("outcome", "table_name").write.mode("errorifexists").partitionBy(
