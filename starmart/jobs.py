@@ -169,9 +169,10 @@ def deduplicate_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partition_facts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite the fact table partitioned by appointment month; return the dataset read back."""
-    target = new_run_dir(spark, "facts_by_month")
-    return facts.write_partitioned_by_month(spark, tables.facts(spark, tables_dir), target)
+    """Rewrite the fact table partitioned by appointment month as a new version behind the view
+    ``fact_appointments_by_month``; return it read back."""
+    location = new_run_dir(spark, "facts_by_month")
+    return facts.publish_partitioned_by_month(spark, tables.facts(spark, tables_dir), "fact_appointments_by_month", location)
 
 
 def export_facts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,15 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, location: str |
     """Write ``df`` as Parquet to a new folder and point table ``name`` at it; returns the table."""
     location = location or new_run_dir(spark, f"tables/{name}")
     df.write.mode("errorifexists").parquet(location)
+    return point_table_at(spark, name, location)
+
+
+def point_table_at(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Make catalog table ``name`` read the Parquet dataset at ``location`` (created if missing).
+
+    Folders named ``column=value`` inside are discovered as partitions on read, so filters on such
+    a column still skip the other folders. The previous location is left as it was.
+    """
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)

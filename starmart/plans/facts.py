@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.calendar import year_month
+from starmart.operators.publish import register_parquet_view
 from starmart.schemas import FACT_COLUMNS, FACT_SCHEMA
 
 
@@ -59,22 +60,29 @@ def with_year_month(facts: DataFrame) -> DataFrame:
 
 
 def write_partitioned_by_month(spark: SparkSession, facts: DataFrame, target: str) -> DataFrame:
-    """Rewrite the facts under ``target`` with one folder per ``year_month`` (NULL dates apart).
+    """Write the facts to the new folder ``target`` with one folder per ``year_month`` (NULL dates
+    in a folder of their own) and read them back.
 
-    The target is replaced whole. Rows are only sorted within each task before writing, so each
-    task writes one file per month it holds, in turn, and nothing is shuffled: a busy month spreads
-    over as many files as tasks hold it instead of piling into one writer.
+    Rows are only sorted within each task before writing, so each task writes one file per month it
+    holds, in turn, and nothing is shuffled: a busy month spreads over as many files as tasks hold
+    it instead of piling into one writer. To replace a published dataset whole, write a new folder
+    and repoint its table (``publish_partitioned_by_month``).
     """
-    (
-        with_year_month(facts)
-        .sortWithinPartitions("year_month")
-        .write.mode("overwrite")
-        .partitionBy("year_month")
-        .parquet(target)
-    )
+    with_year_month(facts).sortWithinPartitions("year_month").write.mode("errorifexists").partitionBy(
+        "year_month"
+    ).parquet(target)
     return read_partitioned_by_month(spark, target)
 
 
+def publish_partitioned_by_month(spark: SparkSession, facts: DataFrame, table: str, location: str) -> DataFrame:
+    """Write a new month-partitioned version at ``location`` and point the view ``table`` at it, so
+    readers switch from the old version to the new one whole; returns the view. The view reads the
+    folders by partition discovery, so a month filter reads only that month's folder."""
+    write_partitioned_by_month(spark, facts, location)
+    register_parquet_view(spark, table, location)
+    return spark.table(table).select(*FACT_COLUMNS, "year_month")
+
+
 def read_partitioned_by_month(spark: SparkSession, target: str, month: str | None = None) -> DataFrame:
     """The month-partitioned facts; with ``month``, only that month's folder is read."""
     schema = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField("year_month", T.StringType())])
@@ -85,13 +93,14 @@ def read_partitioned_by_month(spark: SparkSession, target: str, month: str | Non
 
 
 def export_csv(facts: DataFrame, target: str) -> None:
-    """Write the facts as UTF-8 CSV with a header, in the fixed column order, replacing ``target``.
+    """Write the facts as UTF-8 CSV with a header, in the fixed column order, to the new folder
+    ``target`` (each export gets a folder of its own; nothing existing is deleted).
 
     Dates are ISO ``yyyy-MM-dd``, amounts plain decimals and NULL an empty field.
     """
     (
         facts.select(*FACT_COLUMNS)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("encoding", "UTF-8")

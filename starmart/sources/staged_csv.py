@@ -19,12 +19,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.csvtext import clean_line, parse_amount, parse_iso_date, parse_long, split_fields
 from starmart.operators.joins import broadcast_if_small, spread
-from starmart.schemas import AMOUNT_COLUMNS, FACT_COLUMNS, ID_COLUMNS
+from starmart.schemas import AMOUNT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, ID_COLUMNS
 
 LOADED_COLUMNS = ["file_name", "line_no"] + FACT_COLUMNS
+LOADED_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())] + list(FACT_SCHEMA.fields)
+)
 
 
 def cleaned(lines: DataFrame) -> DataFrame:

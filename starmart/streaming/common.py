@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -29,24 +32,61 @@ def start(writer, checkpoint: str, processing_time: str | None = None) -> Stream
     return writer.trigger(availableNow=True).start()
 
 
-def batch_ids(spark: SparkSession, root: str, prefix: str = "batch_id=") -> list[int]:
-    """Batch ids of the ``<root>/<prefix><id>`` folders that exist (driver-side listing only)."""
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            ids.append(int(name[len(prefix):]))
-    return sorted(ids)
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _committed(fs, jvm, folder, nested: bool) -> bool:
+    if not nested:
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+    subs = [s for s in fs.listStatus(folder) if s.isDirectory()]
+    return bool(subs) and all(fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")) for s in subs)
+
+
+def committed_attempt(spark: SparkSession, batch_dir: str, nested: bool = False) -> str | None:
+    """The first ``attempt-*`` folder of a batch whose write committed: it holds ``_SUCCESS``, or
+    with ``nested`` every folder inside it does."""
+    jvm, p, fs = _fs(spark, batch_dir)
+    if not fs.exists(p):
+        return None
+    done = sorted(
+        s.getPath().toString()
+        for s in fs.listStatus(p)
+        if s.isDirectory() and s.getPath().getName().startswith("attempt-") and _committed(fs, jvm, s.getPath(), nested)
+    )
+    return done[0] if done else None
+
+
+def write_batch_once(spark: SparkSession, batch_dir: str, write: Callable[[str], None], nested: bool = False) -> str:
+    """Write a micro-batch's output once: reuse a committed attempt (a replayed batch), otherwise
+    call ``write`` with a new attempt folder. Nothing is deleted; an attempt that failed before its
+    commit is simply never read."""
+    done = committed_attempt(spark, batch_dir, nested)
+    if done is not None:
+        return done
+    path = f"{batch_dir}/attempt-{uuid.uuid4().hex[:12]}"
+    write(path)
+    return path
+
+
+def committed_batches(spark: SparkSession, root: str, nested: bool = False) -> dict[int, str]:
+    """Batch id -> committed attempt folder, for every ``<root>/batch_id=<n>``."""
+    jvm, p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return {}
+    out = {}
+    for s in fs.listStatus(p):
+        name = s.getPath().getName()
+        if s.isDirectory() and name.startswith("batch_id="):
+            done = committed_attempt(spark, s.getPath().toString(), nested)
+            if done is not None:
+                out[int(name[len("batch_id="):])] = done
+    return dict(sorted(out.items()))

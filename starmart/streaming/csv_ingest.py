@@ -1,9 +1,9 @@
 """Ingesting staged CSV files as they arrive, by header name, each file all or nothing.
 
 Files arrive whole (all lines of a CSV file in one landed Parquet file). Each micro-batch binds and
-validates its lines and writes the rows of its fully valid files to ``<target>/batch_id=<id>``,
-replacing that folder: a batch replayed after a failure rewrites the same rows, and the stream's
-checkpoint makes sure no file is taken into two batches.
+validates its lines and writes the rows of its fully valid files under ``<target>/batch_id=<id>``.
+A batch replayed after a failure finds its committed output and writes nothing again, and the
+stream's checkpoint makes sure no file is taken into two batches.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import LINES_SCHEMA
 from starmart.sources import staged_csv
-from starmart.streaming.common import read_parquet_stream, start
+from starmart.streaming.common import committed_batches, read_parquet_stream, start, write_batch_once
 
 
-def load_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
     loaded = staged_csv.accepted_rows(staged_csv.bind_by_name(batch))
-    loaded.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+    write_batch_once(spark, f"{target}/batch_id={batch_id}", lambda path: loaded.write.parquet(path))
 
 
 def run(
@@ -30,9 +30,13 @@ def run(
 ):
     """Start the ingest from landed line files under ``source``; returns the streaming query."""
     stream = read_parquet_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, batch_id: load_batch(df, batch_id, target))
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: load_batch(spark, df, batch_id, target))
     return start(writer, checkpoint, processing_time)
 
 
 def read_result(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*staged_csv.LOADED_COLUMNS)
+    """Every committed batch's loaded rows."""
+    paths = list(committed_batches(spark, target).values())
+    if not paths:
+        return spark.createDataFrame([], staged_csv.LOADED_SCHEMA)
+    return spark.read.schema(staged_csv.LOADED_SCHEMA).parquet(*paths).select(*staged_csv.LOADED_COLUMNS)

@@ -2,10 +2,11 @@
 
 The keyed table is the stream's state. Batch ``n`` reads the table left by the latest earlier batch
 (the stored table before the first), applies its accepted sensor puts with last-write-wins and
-writes ``<state>/batch_id=<n>``; then it exports that whole table as a JSON Lines snapshot under
-``<snapshots>/batch_id=<n>/``. Both are named by batch and replaced on a replay, and the snapshot's
-stamp is the batch's latest put time, so a replayed batch rewrites the same output. Since the highest
-seq wins, the final table does not depend on how the puts fall into batches.
+writes it under ``<state>/batch_id=<n>``; then it exports that whole table as a JSON Lines snapshot
+under ``<snapshots>/batch_id=<n>``. Both are named by batch, and a batch replayed after a failure
+reuses what it already committed (the snapshot's stamp is the batch's latest put time, so the output
+is the same either way). Since the highest seq wins, the final table does not depend on how the
+puts fall into batches.
 """
 
 from __future__ import annotations
@@ -18,17 +19,17 @@ from starmart.plans import keyed
 from starmart.operators.upsert import last_write_wins
 from starmart.schemas import ENVELOPE_SCHEMA, SENSOR_STATE_SCHEMA
 from starmart.sources.snapshots import decimals_as_floats, snapshot_name
-from starmart.streaming.common import batch_ids, read_parquet_stream, start
+from starmart.streaming.common import committed_batches, read_parquet_stream, start, write_batch_once
 
 SENSOR_COLUMNS = ["ID", "Timestamp", "SensorValue", "Status", "seq"]
 SNAPSHOT_SCHEMA = "ID string, Timestamp bigint, SensorValue double, Status string, seq bigint"
 
 
 def previous_state(spark: SparkSession, state_root: str, batch_id: int, initial: DataFrame) -> DataFrame:
-    earlier = [b for b in batch_ids(spark, state_root) if b < batch_id]
+    earlier = [path for b, path in committed_batches(spark, state_root).items() if b < batch_id]
     if not earlier:
         return initial
-    return spark.read.schema(SENSOR_STATE_SCHEMA).parquet(f"{state_root}/batch_id={earlier[-1]}")
+    return spark.read.schema(SENSOR_STATE_SCHEMA).parquet(earlier[-1])
 
 
 def apply_batch(
@@ -45,11 +46,15 @@ def apply_batch(
     puts = routing.sensor_puts(batch).select(*SENSOR_COLUMNS)
     current = previous_state(spark, state_root, batch_id, initial).select(*SENSOR_COLUMNS)
     new_state = last_write_wins(puts, "ID", current)
-    state_path = f"{state_root}/batch_id={batch_id}"
-    new_state.write.mode("overwrite").parquet(state_path)
+    state_path = write_batch_once(spark, f"{state_root}/batch_id={batch_id}", lambda p: new_state.write.parquet(p))
     table = spark.read.schema(SENSOR_STATE_SCHEMA).parquet(state_path)
-    snapshot_dir = f"{snapshot_root}/batch_id={batch_id}/{snapshot_name(routing.SNAPSHOT_TABLE_NAMES['sensor'], as_of)}"
-    decimals_as_floats(table).write.mode("overwrite").option("ignoreNullFields", False).json(snapshot_dir)
+    name = snapshot_name(routing.SNAPSHOT_TABLE_NAMES["sensor"], as_of)
+    write_batch_once(
+        spark,
+        f"{snapshot_root}/batch_id={batch_id}",
+        lambda p: decimals_as_floats(table).write.option("ignoreNullFields", False).json(f"{p}/{name}"),
+        nested=True,
+    )
 
 
 def run(
@@ -75,24 +80,11 @@ def run(
 
 
 def last_snapshot(spark: SparkSession, snapshot_root: str) -> DataFrame:
-    """The latest batch's snapshot read back (empty when no batch ran)."""
-    ids = _snapshot_batches(spark, snapshot_root)
-    if not ids:
+    """The latest committed batch's snapshot read back (empty when no batch ran)."""
+    done = committed_batches(spark, snapshot_root, nested=True)
+    if not done:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    return spark.read.schema(SNAPSHOT_SCHEMA).json(f"{snapshot_root}/batch_id={ids[-1]}/*")
-
-
-def _snapshot_batches(spark: SparkSession, snapshot_root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(snapshot_root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(
-        int(s.getPath().getName()[len("batch_id="):])
-        for s in fs.listStatus(path)
-        if s.isDirectory() and s.getPath().getName().startswith("batch_id=")
-    )
+    return spark.read.schema(SNAPSHOT_SCHEMA).json(f"{list(done.values())[-1]}/*")
 
 
 # Reference SQL (DuckDB, over ``store_envelopes`` and ``sensor_state``): the last snapshot equals the

@@ -115,3 +115,16 @@ def test_month_partition_reads_only_its_rows(spark, sf001, scratch_dir):
     expected = fx.where(F.date_format("appointment_date", "yyyy-MM") == "2024-03").count()
     assert month.count() == expected
     assert "PartitionFilters: [isnotnull(year_month" in month._jdf.queryExecution().executedPlan().toString()
+
+
+def test_month_table_is_replaced_whole_and_pruned(spark, sf001, scratch_dir):
+    fx = jobs.tables.facts(spark, sf001)
+    first = facts.publish_partitioned_by_month(spark, fx, "months_test", os.path.join(scratch_dir, "v1"))
+    assert first.count() == fx.count()
+    smaller = fx.where(F.col("appointment_date") < F.lit(dt.date(2024, 1, 1)))
+    second = facts.publish_partitioned_by_month(spark, smaller, "months_test", os.path.join(scratch_dir, "v2"))
+    assert second.count() == smaller.count()
+    assert os.path.isdir(os.path.join(scratch_dir, "v1"))
+    month = spark.table("months_test").where(F.col("year_month") == "2023-03")
+    assert "PartitionFilters: [isnotnull(year_month" in month._jdf.queryExecution().executedPlan().toString()
+    assert month.count() == smaller.where(F.date_format("appointment_date", "yyyy-MM") == "2023-03").count()

@@ -75,3 +75,12 @@ def test_periodic_snapshot_ends_equal_to_batch_upsert(spark, sf01, scratch_dir):
         "SensorValue", F.col("SensorValue").cast("double")
     )
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_replayed_csv_batch_writes_nothing_new(spark, sf001, scratch_dir):
+    lines = tables.csv_lines(spark, sf001)
+    target = os.path.join(scratch_dir, "facts")
+    csv_ingest.load_batch(spark, lines, 0, target)
+    csv_ingest.load_batch(spark, lines, 0, target)
+    assert len(os.listdir(os.path.join(target, "batch_id=0"))) == 1
+    assert csv_ingest.read_result(spark, target).count() == staged_csv.accepted_rows(staged_csv.bind_by_name(lines)).count()
