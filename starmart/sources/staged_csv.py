@@ -74,11 +74,13 @@ def _equals(value: str):
     return lambda x: x == F.lit(value)
 
 
-def headers(clean: DataFrame) -> DataFrame:
-    """One row per file with a header line: lower-cased names, each fact column's position, and
-    whether the header is complete (every fact column named exactly once)."""
-    names = F.transform(F.col("fields"), lambda x: F.lower(x))
-    h = clean.where(F.col("line_no") == 1).select("file_name", names.alias("names"))
+def headers(lines: DataFrame) -> DataFrame:
+    """One row per file with a non-empty header line: lower-cased names, each fact column's
+    position, and whether the header is complete (every fact column named exactly once). Reads
+    only the first line of each file."""
+    first = lines.where(F.col("line_no") == 1).select("file_name", clean_line(F.col("line")).alias("text"))
+    names = F.transform(split_fields(F.col("text")), lambda x: F.lower(x))
+    h = first.where(F.col("text") != "").select("file_name", names.alias("names"))
     positions = [F.array_position(F.col("names"), c).cast("int").alias(f"pos_{c}") for c in FACT_COLUMNS]
     complete = F.lit(True)
     for c in FACT_COLUMNS:
@@ -90,9 +92,8 @@ def bind_by_name(lines: DataFrame) -> DataFrame:
     """Every data line bound by header name: file_name, line_no, line (raw, carriage return removed),
     ``reason`` (NULL when valid; ``header`` if the file's header is incomplete, else ``field_count``,
     else ``bad_value``) and the eight typed fact columns."""
-    clean = cleaned(lines)
-    data = clean.where(F.col("line_no") > 1)
-    bound = data.join(broadcast_if_small(headers(clean)), "file_name", "left")
+    data = cleaned(lines.where(F.col("line_no") > 1))
+    bound = data.join(broadcast_if_small(headers(lines)), "file_name", "left")
     texts = {c: F.element_at(F.col("fields"), F.greatest(F.col(f"pos_{c}"), F.lit(1))) for c in FACT_COLUMNS}
     header_ok = F.coalesce(F.col("header_complete"), F.lit(False))
     shape_ok = F.size("fields") == F.col("n_header_fields")
@@ -101,7 +102,7 @@ def bind_by_name(lines: DataFrame) -> DataFrame:
 
 def bind_by_position(lines: DataFrame) -> DataFrame:
     """Every data line bound by position (the header ignored): exactly eight fields in fact order."""
-    data = cleaned(lines).where(F.col("line_no") > 1)
+    data = cleaned(lines.where(F.col("line_no") > 1))
     texts = {c: F.element_at(F.col("fields"), i + 1) for i, c in enumerate(FACT_COLUMNS)}
     return _bound(data, texts, F.size("fields") == len(FACT_COLUMNS), F.lit(True))
 

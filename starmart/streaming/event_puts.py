@@ -2,7 +2,7 @@
 
 Every micro-batch parses its accepted event puts and appends only the seqs the dataset does not hold
 yet. The dataset is partitioned by the UTC month of put_time; a retried put is a copy with the same
-put_time, so the check reads only the months the batch touches (dynamic partition pruning), and the
+put_time, so the check reads only the months the batch touches (partition pruning), and the
 dataset itself is the de-duplication state: a replayed batch finds its rows already written.
 """
 
@@ -37,7 +37,9 @@ def append_new(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Append the batch's parsed puts whose seq the target does not hold yet."""
     new = parsed_puts(batch)
     if path_exists(spark, target):
-        held = spark.read.parquet(target).select("put_month", "seq")
+        # The months a batch spans are few; naming them prunes the sink to those folders.
+        months = [r[0] for r in new.select("put_month").distinct().collect()]
+        held = spark.read.parquet(target).where(F.col("put_month").isin(months)).select("put_month", "seq")
         new = new.join(held, ["put_month", "seq"], "left_anti")
     new.sortWithinPartitions("put_month").write.mode("append").partitionBy("put_month").parquet(target)
 
