@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.schemas import FACT_COLUMNS
 from starmart.sources import staged_csv
+from starmart.sources.text_files import numbered_lines
 
 BINDINGS = {"position": staged_csv.bind_by_position, "name": staged_csv.bind_by_name}
 
@@ -58,3 +59,14 @@ def convert_to_parquet(spark: SparkSession, lines: DataFrame, target: str) -> Da
 def loaded_per_file(report: DataFrame) -> DataFrame:
     """Rows appended per loaded file."""
     return report.where(F.col("status") == "loaded").select("file_name", F.col("n_lines").alias("rows_loaded"))
+
+
+def load_csv_files(
+    spark: SparkSession,
+    path: str,
+    fact_path: str,
+    work_dir: str,
+    binding: str = "name",
+) -> LoadResult:
+    """``load_staged_csv`` over CSV files under ``path`` (read as numbered lines)."""
+    return load_staged_csv(spark, numbered_lines(spark, path), fact_path, work_dir, binding)
