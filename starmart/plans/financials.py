@@ -71,15 +71,24 @@ def financials_default_calendar(spark: SparkSession, facts: DataFrame) -> DataFr
     return appointment_financials(facts, dimensions.dim_date(spark), default_calendar_days())
 
 
-def span_days(facts: DataFrame, date_col: str = "appointment_date") -> int:
-    """Number of days from the smallest to the largest date (0 when there is none); one small job."""
-    row = facts.agg(F.datediff(F.max(date_col), F.min(date_col)).alias("n")).first()
-    return 0 if row is None or row["n"] is None else int(row["n"]) + 1
+def date_bounds(facts: DataFrame, date_col: str = "appointment_date"):
+    """(smallest, largest) non-NULL date, or (None, None); one small aggregation job."""
+    row = facts.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
+    return (None, None) if row is None else (row["lo"], row["hi"])
+
+
+def span_calendar(spark: SparkSession, facts: DataFrame) -> tuple[DataFrame, int]:
+    """The calendar over the fact table's own dates and its day count (empty when no date)."""
+    lo, hi = date_bounds(facts)
+    if lo is None:
+        return dimensions.dim_date_span(facts.limit(0)), 0
+    return dimensions.dim_date(spark, lo, hi), (hi - lo).days + 1
 
 
 def financials_fact_span(facts: DataFrame) -> DataFrame:
     """The KPI view with the calendar spanning the fact table's own dates."""
-    return appointment_financials(facts, dimensions.dim_date_span(facts), span_days(facts))
+    calendar, days = span_calendar(facts.sparkSession, facts)
+    return appointment_financials(facts, calendar, days)
 
 
 def financials_view_sql(fact_source: str, calendar_source: str, broadcast_calendar: bool = True) -> str:

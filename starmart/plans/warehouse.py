@@ -33,8 +33,8 @@ def refresh(spark: SparkSession, fact_path: str, out_dir: str, seed: int = dimen
     """Publish the five relations over the facts at ``fact_path``, check them, return row counts."""
     register_parquet_view(spark, "fact_appointments", fact_path)
     facts = spark.read.schema(FACT_SCHEMA).parquet(fact_path)
-    days = financials.span_days(facts)
-    publish_table(spark, dimensions.dim_date_span(facts), "dim_date", f"{out_dir}/dim_date")
+    calendar, days = financials.span_calendar(spark, facts)
+    publish_table(spark, calendar, "dim_date", f"{out_dir}/dim_date")
     publish_table(spark, dimensions.dim_dentist(facts), "dim_dentist", f"{out_dir}/dim_dentist")
     publish_table(spark, dimensions.dim_patient(facts, seed), "dim_patient", f"{out_dir}/dim_patient")
     publish_table(spark, dimensions.dim_treatment(facts, seed), "dim_treatment", f"{out_dir}/dim_treatment")
