@@ -7,22 +7,19 @@ published, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import checks
+from starmart.operators import checks, routing
 from starmart.operators.publish import publish_table, register_parquet_view
-import datetime as dt
-
-from starmart.operators import routing
 from starmart.plans import dimensions, facts, financials, ingest, keyed, warehouse
-from starmart.schemas import SENSOR_ITEM
-from starmart.session import new_run_dir, output_root, table_path
+from starmart.session import new_run_dir, table_path
 from starmart.sources import export_lines, snapshots, staged_csv, tables
 from starmart.streaming import csv_ingest, event_puts, snapshots as periodic
 from starmart.streaming.common import stored_table_glob
 
+# The sensor statuses the put log may carry.
 SENSOR_STATUSES = ["OK", "WARNING", "ERROR"]
 
 # ---------------------------------------------------------------------------------------------
