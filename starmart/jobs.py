@@ -8,6 +8,7 @@ published, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ from starmart.sources import export_lines, snapshots, staged_csv, tables
 from starmart.streaming import csv_ingest, event_puts, snapshots as periodic
 from starmart.streaming.common import stored_table_glob
 
+log = logging.getLogger("starmart")
+
 # The sensor statuses the put log may carry.
 SENSOR_STATUSES = ["OK", "WARNING", "ERROR"]
 
@@ -277,6 +280,7 @@ def snapshot_export(spark: SparkSession, tables_dir: str, as_of: dt.datetime | N
     count, path = snapshots.export_snapshot(
         tables.sensor_state(spark, tables_dir), prefix, routing.SNAPSHOT_TABLE_NAMES["sensor"], as_of
     )
+    log.info("snapshot_export: %d items exported to %s", count, path)
     if path is None:
         return spark.createDataFrame([], SENSOR_SNAPSHOT_SCHEMA)
     return snapshots.read_snapshot(spark, path, SENSOR_SNAPSHOT_SCHEMA)
@@ -288,6 +292,7 @@ def snapshot_export_configs(spark: SparkSession, tables_dir: str, as_of: dt.date
     prefix = new_run_dir(spark, "keyvalue")
     configs = keyed.upsert_configs(tables.envelopes(spark, tables_dir))
     count, path = snapshots.export_snapshot(configs, prefix, routing.SNAPSHOT_TABLE_NAMES["config"], as_of)
+    log.info("snapshot_export_configs: %d items exported to %s", count, path)
     if path is None:
         return spark.createDataFrame([], CONFIG_SNAPSHOT_SCHEMA)
     return snapshots.read_snapshot(spark, path, CONFIG_SNAPSHOT_SCHEMA)
@@ -341,6 +346,8 @@ def _load(spark: SparkSession, tables_dir: str, binding: str) -> DataFrame:
     result = ingest.load_staged_csv(
         spark, tables.csv_lines(spark, tables_dir), f"{run}/fact_appointments", run, binding
     )
+    for row in ingest.loaded_per_file(result.report).collect():
+        log.info("loaded %d rows from %s", row["rows_loaded"], row["file_name"])
     return result.loaded
 
 
