@@ -11,6 +11,7 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import checks, routing
 from starmart.operators.publish import publish_table, register_parquet_view
@@ -346,8 +347,10 @@ def _load(spark: SparkSession, tables_dir: str, binding: str) -> DataFrame:
     result = ingest.load_staged_csv(
         spark, tables.csv_lines(spark, tables_dir), f"{run}/fact_appointments", run, binding
     )
-    for row in ingest.loaded_per_file(result.report).collect():
-        log.info("loaded %d rows from %s", row["rows_loaded"], row["file_name"])
+    summary = ingest.loaded_per_file(result.report).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("rows_loaded").alias("rows")
+    ).first()
+    log.info("loaded %s rows from %s files; per-file report in %s/report", summary["rows"], summary["files"], run)
     return result.loaded
 
 
