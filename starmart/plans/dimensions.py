@@ -108,7 +108,7 @@ def dim_treatment(facts: DataFrame, seed: int = DEFAULT_SEED, one_draw_per_treat
     )
 
 
-# Reference SQL (DuckDB, over the stored ``appointments`` table) for the deterministic dimensions.
+# The same result in DuckDB SQL, over the stored ``appointments`` table for the deterministic dimensions.
 DIM_DATE_SPAN_SQL = """
 WITH b AS (SELECT min(appointment_date) AS lo, max(appointment_date) AS hi FROM appointments),
 d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_day FROM b WHERE lo IS NOT NULL)

@@ -120,7 +120,7 @@ def read_csv_export(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the stored ``appointments`` table).
+# The same result in DuckDB SQL, over the stored ``appointments`` table.
 DUPLICATE_APPOINTMENTS_SQL = """
 SELECT appointment_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_versions, count(*) = 1 AS exact_copies
 FROM (SELECT appointment_id, patient_id, treatment_id, dentist_id, appointment_date, total_cost,

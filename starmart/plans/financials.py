@@ -260,7 +260,7 @@ def patient_visit_summary(facts: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the stored ``appointments`` table). DuckDB divides decimals as
+# The same result in DuckDB SQL, over the stored ``appointments`` table. DuckDB divides decimals as
 # doubles, so the percentages are computed in whole cents with explicit half-up rounding.
 
 

@@ -144,7 +144,7 @@ def route_rejects(routed: DataFrame) -> DataFrame:
     return routed.where(F.col("reason").isNotNull()).select("table_name", "seq", "reason")
 
 
-# Reference SQL (DuckDB, over ``store_envelopes`` and ``sensor_state``).
+# The same result in DuckDB SQL, over ``store_envelopes`` and ``sensor_state``.
 _DUCK_SENSOR_PUTS = """(SELECT DISTINCT ON (seq) seq, put_time, structured.ID AS ID, structured.Timestamp AS Timestamp,
        structured.SensorValue AS SensorValue, structured.Status AS Status
   FROM store_envelopes WHERE target IN ('all', 'structured') AND structured IS NOT NULL

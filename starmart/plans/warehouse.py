@@ -51,7 +51,7 @@ def refresh(spark: SparkSession, fact_path: str, out_dir: str, seed: int = dimen
     return result
 
 
-# Reference SQL (DuckDB, over the stored ``appointments`` table).
+# The same result in DuckDB SQL, over the stored ``appointments`` table.
 WAREHOUSE_REFRESH_SQL = """
 SELECT 'dim_date' AS relation, CAST(coalesce(max(appointment_date) - min(appointment_date) + 1, 0) AS BIGINT) AS n_rows FROM appointments
 UNION ALL SELECT 'dim_dentist', count(*) FROM (SELECT DISTINCT dentist_id FROM appointments)

@@ -62,5 +62,5 @@ def read_result(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*OUTPUT_COLUMNS)
 
 
-# Reference SQL (DuckDB, over ``store_envelopes``): the stream ends equal to the batch parse.
+# The same result in DuckDB SQL, over ``store_envelopes``: the stream ends equal to the batch parse.
 STREAM_EVENT_PUTS_SQL = keyed.PARSE_EVENT_PUTS_SQL

@@ -87,7 +87,7 @@ def last_snapshot(spark: SparkSession, snapshot_root: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).json(f"{list(done.values())[-1]}/*")
 
 
-# Reference SQL (DuckDB, over ``store_envelopes`` and ``sensor_state``): the last snapshot equals the
+# The same result in DuckDB SQL, over ``store_envelopes`` and ``sensor_state``: the last snapshot equals the
 # batch upsert of all puts, with SensorValue as a double.
 PERIODIC_SNAPSHOT_SQL = f"""
 SELECT ID, Timestamp, CAST(SensorValue AS DOUBLE) AS SensorValue, Status, seq FROM ({keyed.UPSERT_SENSOR_ITEMS_SQL})

@@ -9,7 +9,7 @@ from starmart import jobs
 from starmart.operators import checks
 from starmart.plans import facts, warehouse
 from starmart.schemas import FACT_SCHEMA
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 D = Decimal
 
@@ -75,7 +75,7 @@ def test_matches_sql(spark, sf001, name, sql):
 
 
 def test_default_checks_match_sql(spark, sf01):
-    from tests.oracle import duckdb_rows
+    from tests.sql_check import duckdb_rows
 
     got = sorted(tuple(r) for r in jobs.check_unique(spark, sf01).collect())
     _, want = duckdb_rows(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart import jobs
 from starmart.plans import dimensions, financials
 from starmart.schemas import FACT_SCHEMA
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 D = Decimal
 

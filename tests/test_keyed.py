@@ -12,7 +12,7 @@ from starmart.operators.upsert import last_write_wins
 from starmart.plans import keyed
 from starmart.schemas import ENVELOPE_SCHEMA, SENSOR_STATE_SCHEMA
 from starmart.sources import export_lines, snapshots
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 D = Decimal
 T0 = dt.datetime(2025, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -87,7 +87,7 @@ def test_previous_in_key_splits_a_hot_key(spark):
             assert po == o - 1 and pv == (o - 1) * 10 if k == "hot" else pv == -(o - 1)
 
 
-def test_route_rejects_judge_each_item_alone(spark):
+def test_route_rejects_each_item_on_its_own(spark):
     envs = spark.createDataFrame(
         [
             _env(1, "all", {"ID": "", "Timestamp": 1, "SensorValue": None, "Status": None},

@@ -6,7 +6,7 @@ import pytest
 from starmart import jobs
 from starmart.schemas import LINES_SCHEMA
 from starmart.sources import staged_csv
-from tests import csv_reference as ref
+from tests import csv_rules as ref
 
 # Made-up staged files covering byte-order marks, carriage returns, permuted and upper-case headers,
 # a ninth quoted column, quoted numbers, bad values, missing fields and an incomplete header.
@@ -55,7 +55,7 @@ def odd_lines(spark):
 
 
 @pytest.mark.parametrize("by_name", [True, False])
-def test_binding_matches_reference_on_odd_rows(spark, odd_lines, by_name):
+def test_binding_matches_plain_python_on_odd_rows(spark, odd_lines, by_name):
     bind = staged_csv.bind_by_name if by_name else staged_csv.bind_by_position
     assert _spark_bound(bind(odd_lines)) == _ref_view(ref.bind(ODD_ROWS, by_name))
 
@@ -72,7 +72,7 @@ def test_odd_rows_reasons(odd_lines):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("by_name", [True, False])
-def test_whole_table_matches_reference(spark, data_root, folder, by_name):
+def test_whole_table_matches_plain_python(spark, data_root, folder, by_name):
     tables_dir = os.path.join(data_root, folder)
     rows = _rows(os.path.join(tables_dir, "appointment_csv_lines.parquet"))
     expected = ref.bind(rows, by_name)

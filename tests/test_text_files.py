@@ -2,7 +2,7 @@ import os
 
 from starmart.sources import staged_csv
 from starmart.sources.text_files import numbered_lines
-from tests import csv_reference as ref
+from tests import csv_rules as ref
 
 
 def test_lines_are_numbered_across_blocks(spark, scratch_dir):
