@@ -73,38 +73,47 @@ def dim_treatment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of KPI rows: volume, billed, covered and paid sums, mean patient share, weekend volume."""
     return financials.monthly_kpis(tables.facts(spark, tables_dir))
 
 
 def weekend_vs_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekend against weekday KPI rows: volume, billed sum and mean patient share."""
     return financials.weekend_vs_weekday(tables.facts(spark, tables_dir))
 
 
 def dentist_patient_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dentist: specialization, KPI-row volume, patient payments and mean patient share."""
     return financials.dentist_patient_share(tables.facts(spark, tables_dir))
 
 
 def treatment_volume_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per treatment and month: KPI-row count and billed sum."""
     return financials.treatment_volume_by_month(tables.facts(spark, tables_dir))
 
 
 def top_patients_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 patients who paid most over KPI rows, ranked (ties to the smaller id)."""
     return financials.top_patients_by_payment(tables.facts(spark, tables_dir))
 
 
 def underpaid_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPI rows whose coverage plus payment falls short of the billed cost."""
     return financials.underpaid_appointments(tables.facts(spark, tables_dir))
 
 
 def unmatched_calendar_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates of KPI rows outside the default calendar, with the rows each affects."""
     return financials.unmatched_calendar_dates(tables.facts(spark, tables_dir))
 
 
 def dentist_weekday_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appointments per dentist and day of week."""
     return financials.dentist_weekday_load(tables.facts(spark, tables_dir))
 
 
 def patient_visit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per patient: rows, distinct days, first and last visit, total paid."""
     return financials.patient_visit_summary(tables.facts(spark, tables_dir))
 
 
@@ -157,10 +166,12 @@ def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appointment ids loaded more than once, telling exact re-loads from conflicting rows."""
     return facts.duplicate_appointments(tables.facts(spark, tables_dir))
 
 
 def coverage_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows whose coverage plus payment differs from the cost, with the difference."""
     return facts.coverage_mismatch(tables.facts(spark, tables_dir))
 
 
@@ -236,34 +247,42 @@ def upsert_config_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sensor items the logged puts insert, update or leave unchanged."""
     return keyed.sensor_state_changes(tables.envelopes(spark, tables_dir), tables.sensor_state(spark, tables_dir))
 
 
 def late_puts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor puts overwriting an item whose reading time is newer than their own."""
     return keyed.late_puts(tables.envelopes(spark, tables_dir), tables.sensor_state(spark, tables_dir))
 
 
 def duplicate_puts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Puts delivered more than once in the put log."""
     return keyed.duplicate_puts(tables.envelopes(spark, tables_dir))
 
 
 def sensor_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted sensor puts per UTC day of put time and status."""
     return keyed.sensor_status_by_day(tables.envelopes(spark, tables_dir))
 
 
 def sensor_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor id: puts, puts with a value, and min, max and mean value."""
     return keyed.sensor_value_stats(tables.envelopes(spark, tables_dir))
 
 
 def config_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per config key: puts, distinct values and the latest value."""
     return keyed.config_version_history(tables.envelopes(spark, tables_dir))
 
 
 def parse_event_puts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted event put once, with its JSON payload parsed into user, action and time."""
     return keyed.parse_event_puts(tables.envelopes(spark, tables_dir))
 
 
 def event_actions_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event puts with a parsable payload per user and action."""
     return keyed.event_actions_by_user(tables.envelopes(spark, tables_dir))
 
 
