@@ -40,6 +40,7 @@ def _env(seq, target, sensor=None, event=None, config=None, put_time=T0):
         ("event_actions_by_user", keyed.EVENT_ACTIONS_BY_USER_SQL),
         ("convert_sensor_exports_to_parquet", export_lines.CONVERT_SENSOR_EXPORTS_SQL),
         ("convert_config_exports_to_parquet", export_lines.CONVERT_CONFIG_EXPORTS_SQL),
+        ("convert_event_exports_to_parquet", export_lines.CONVERT_EVENT_EXPORTS_SQL),
         ("export_line_rejects", export_lines.EXPORT_LINE_REJECTS_SQL),
         ("latest_exported_sensor_items", export_lines.LATEST_EXPORTED_SENSOR_ITEMS_SQL),
     ],
