@@ -6,6 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# English day names, Monday first, as ``weekday`` numbers them (Monday 0 .. Sunday 6).
+WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def month_start(d: Column) -> Column:
+    """First day of the date's month: a cheap grouping key that ``year_month`` labels afterwards."""
+    return F.trunc(d, "month")
+
+
+def weekday_name_of(weekday_number: Column) -> Column:
+    """Day name for a ``weekday`` number (Monday 0)."""
+    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), weekday_number + 1)
+
+
 def year_month(d: Column) -> Column:
     """Month label such as ``2022-01``."""
     return F.date_format(d, "yyyy-MM")

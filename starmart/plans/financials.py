@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.calendar import is_weekend, weekday_name, weekday_type, year_month
+from starmart.functions.calendar import is_weekend, month_start, weekday_name_of, year_month
 from starmart.functions.money import mean, money_sum
 from starmart.plans import dimensions
 from starmart.schemas import FACT_COLUMNS
@@ -127,7 +127,8 @@ def publish_financials_view(
 
 
 # ---------------------------------------------------------------------------------------------
-# Reports over KPI rows. The calendar attributes they need are derived from the date itself.
+# Reports over KPI rows. The calendar attributes they need are derived from the date itself, and
+# rows are grouped on cheap keys (month start, weekday number); labels are formatted per group.
 
 
 def _dated_kpis(facts: DataFrame) -> DataFrame:
@@ -137,9 +138,9 @@ def _dated_kpis(facts: DataFrame) -> DataFrame:
 def monthly_kpis(facts: DataFrame) -> DataFrame:
     """Per month: volume, billed, covered, paid, average patient share, weekend volume."""
     d = F.col("appointment_date")
-    return (
+    per_month = (
         _dated_kpis(facts)
-        .groupBy(year_month(d).alias("year_month"))
+        .groupBy(month_start(d).alias("month"))
         .agg(
             F.count(F.lit(1)).alias("n_appointments"),
             money_sum(F.col("total_cost")).alias("total_cost_sum"),
@@ -149,19 +150,22 @@ def monthly_kpis(facts: DataFrame) -> DataFrame:
             F.count(F.when(is_weekend(d), F.lit(1))).alias("weekend_appointments"),
         )
     )
+    return per_month.select(year_month(F.col("month")).alias("year_month"), *per_month.columns[1:])
 
 
 def weekend_vs_weekday(facts: DataFrame) -> DataFrame:
     """Weekend against weekday: volume, billed amount and average patient share."""
-    return (
+    per_kind = (
         _dated_kpis(facts)
-        .groupBy(weekday_type(F.col("appointment_date")).alias("weekday_type"))
+        .groupBy(is_weekend(F.col("appointment_date")).alias("weekend"))
         .agg(
             F.count(F.lit(1)).alias("n_appointments"),
             money_sum(F.col("total_cost")).alias("total_cost_sum"),
             mean(F.col("patient_share_percent")).alias("avg_patient_share"),
         )
     )
+    label = F.when(F.col("weekend"), F.lit("Weekend")).otherwise(F.lit("Weekday"))
+    return per_kind.select(label.alias("weekday_type"), "n_appointments", "total_cost_sum", "avg_patient_share")
 
 
 def dentist_patient_share(facts: DataFrame) -> DataFrame:
@@ -187,12 +191,15 @@ def dentist_patient_share(facts: DataFrame) -> DataFrame:
 
 def treatment_volume_by_month(facts: DataFrame) -> DataFrame:
     """Per treatment and month: appointment count and billed amount."""
-    return (
+    per_month = (
         _dated_kpis(facts)
         .where(F.col("treatment_id").isNotNull())
-        .groupBy("treatment_id", year_month(F.col("appointment_date")).alias("year_month"))
+        .groupBy("treatment_id", month_start(F.col("appointment_date")).alias("month"))
         .agg(F.count(F.lit(1)).alias("n_appointments"), money_sum(F.col("total_cost")).alias("total_cost_sum"))
     )
+    return per_month.select(
+        "treatment_id", year_month(F.col("month")).alias("year_month"), "n_appointments", "total_cost_sum"
+    )
 
 
 def top_patients_by_payment(facts: DataFrame, k: int = 100) -> DataFrame:
@@ -237,11 +244,12 @@ def unmatched_calendar_dates(
 
 def dentist_weekday_load(facts: DataFrame) -> DataFrame:
     """Appointments per dentist and day of week, over all rows with a dentist and a date."""
-    return (
+    per_day = (
         facts.where(F.col("dentist_id").isNotNull() & F.col("appointment_date").isNotNull())
-        .groupBy("dentist_id", weekday_name(F.col("appointment_date")).alias("weekday_name"))
+        .groupBy("dentist_id", F.weekday("appointment_date").alias("weekday"))
         .agg(F.count(F.lit(1)).alias("n_appointments"))
     )
+    return per_day.select("dentist_id", weekday_name_of(F.col("weekday")).alias("weekday_name"), "n_appointments")
 
 
 def patient_visit_summary(facts: DataFrame) -> DataFrame:
