@@ -73,23 +73,26 @@ def accepted_items(envelopes: DataFrame, table: str) -> DataFrame:
 
 
 def distinct_puts(puts: DataFrame) -> DataFrame:
-    """Each put once: rows with the same seq are copies of one retried put."""
-    return puts.dropDuplicates(["seq"])
+    """Each put once. Rows with the same seq are copies of one retried put, so a distinct over the
+    projected put (seq, put_time and one table's fields) keeps one per seq; it plans as a hash
+    aggregation that drops copies map-side (no sort), so a put retried many times never reaches one
+    task in bulk, and only that table's columns are read."""
+    return puts.distinct()
 
 
 def sensor_puts(envelopes: DataFrame) -> DataFrame:
     """Accepted sensor puts, each seq once: seq, put_time and the item's fields."""
-    return distinct_puts(accepted_items(envelopes, "sensor")).select("seq", "put_time", "structured.*")
+    return distinct_puts(accepted_items(envelopes, "sensor").select("seq", "put_time", "structured.*"))
 
 
 def event_puts(envelopes: DataFrame) -> DataFrame:
     """Accepted event puts, each seq once: seq, put_time, PK and Data."""
-    return distinct_puts(accepted_items(envelopes, "event")).select("seq", "put_time", "json.*")
+    return distinct_puts(accepted_items(envelopes, "event").select("seq", "put_time", "json.*"))
 
 
 def config_puts(envelopes: DataFrame) -> DataFrame:
     """Accepted config puts, each seq once: seq, put_time, Key and Value."""
-    return distinct_puts(accepted_items(envelopes, "config")).select("seq", "put_time", "kv.*")
+    return distinct_puts(accepted_items(envelopes, "config").select("seq", "put_time", "kv.*"))
 
 
 def write_routed(envelopes: DataFrame, target: str) -> None:

@@ -27,10 +27,8 @@ def _utc_month(ts):
 
 def parsed_puts(envelopes: DataFrame) -> DataFrame:
     """Accepted event puts of a batch, each seq once, parsed, with their put month."""
-    puts = routing.distinct_puts(routing.accepted_items(envelopes, "event"))
-    return puts.select(
-        "seq", F.col("json.PK").alias("PK"), *event_payload(F.col("json.Data")), _utc_month(F.col("put_time")).alias("put_month")
-    )
+    puts = routing.event_puts(envelopes)
+    return puts.select("seq", "PK", *event_payload(F.col("Data")), _utc_month(F.col("put_time")).alias("put_month"))
 
 
 def append_new(spark: SparkSession, batch: DataFrame, target: str) -> None:
