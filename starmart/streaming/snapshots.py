@@ -11,6 +11,8 @@ puts fall into batches.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +42,10 @@ def apply_batch(
     state_root: str,
     snapshot_root: str,
 ) -> None:
-    as_of = batch.agg(F.max("put_time")).first()[0]
-    if as_of is None:
+    latest = batch.agg(F.unix_seconds(F.max("put_time"))).first()[0]
+    if latest is None:
         return
+    as_of = dt.datetime.fromtimestamp(latest, tz=dt.timezone.utc)
     puts = routing.sensor_puts(batch).select(*SENSOR_COLUMNS)
     current = previous_state(spark, state_root, batch_id, initial).select(*SENSOR_COLUMNS)
     new_state = last_write_wins(puts, "ID", current)

@@ -109,3 +109,10 @@ def test_binding_mismatch(spark, sf01):
                 expected[f] = (",".join(names), len(names))
     got = {r.file_name: (r.header, r.n_columns) for r in jobs.csv_binding_mismatch(spark, sf01).collect()}
     assert got == expected
+
+
+def test_binding_does_not_depend_on_partitioning(spark, sf001):
+    lines = jobs.tables.csv_lines(spark, sf001)
+    one = {tuple(r) for r in staged_csv.bind_by_name(lines).collect()}
+    other = {tuple(r) for r in staged_csv.bind_by_name(lines.repartition(7)).collect()}
+    assert one == other
