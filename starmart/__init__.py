@@ -6,5 +6,3 @@ sensor, event and config tables current with last-write-wins upserts, and export
 snapshots, once or periodically with Structured Streaming. Everything is built from DataFrame and SQL
 operations so that Catalyst plans it and the work spreads over the cluster.
 """
-
-__all__ = ["schemas"]

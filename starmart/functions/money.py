@@ -5,17 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.schemas import PERCENT
-
-def percent_of(part: Column, whole: Column) -> Column:
-    """``100 * part / whole`` rounded half up to two places, as decimal(20,2).
-
-    Multiplying before dividing keeps the quotient exact to 15 places, which is closer than any
-    quotient of two-place amounts can come to a rounding tie, so the rounding is exact. NULL when an
-    operand is NULL; the caller keeps ``whole`` positive.
-    """
-    return F.round((F.lit(100).cast("decimal(3,0)") * part) / whole, 2).cast(PERCENT)
-
 
 def money_sum(c: Column) -> Column:
     """Sum of two-place amounts as decimal(22,2); NULLs ignored, NULL when all are NULL."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import is_weekend, month_start, weekday_name_of, year_month
 from starmart.functions.money import mean, money_sum
+from starmart.operators.publish import publish_view
 from starmart.plans import dimensions
 from starmart.schemas import FACT_COLUMNS
 
@@ -122,8 +123,7 @@ def publish_financials_view(
 ) -> DataFrame:
     """Create or replace the KPI view as a session view and return it as a DataFrame."""
     broadcast = calendar_days is not None and calendar_days <= MAX_BROADCAST_DAYS
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view_name} AS {financials_view_sql(fact_source, calendar_source, broadcast)}")
-    return spark.table(view_name)
+    return publish_view(spark, view_name, financials_view_sql(fact_source, calendar_source, broadcast))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -63,10 +63,5 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path, for tests and local tools."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
