@@ -1,4 +1,4 @@
-"""Exact decimal arithmetic for money and percentages."""
+"""Aggregates of money amounts and percentages."""
 
 from __future__ import annotations
 

@@ -72,6 +72,12 @@ def dim_treatment(spark: SparkSession, tables_dir: str) -> DataFrame:
 # KPI reports
 
 
+def specialization_treatment_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per dentist specialization and treatment: KPI rows joined with the two dimensions."""
+    fx = tables.facts(spark, tables_dir)
+    return financials.specialization_treatment_revenue(fx, dimensions.dim_dentist(fx), dimensions.dim_treatment(fx))
+
+
 def monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month of KPI rows: volume, billed, covered and paid sums, mean patient share, weekend volume."""
     return financials.monthly_kpis(tables.facts(spark, tables_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import is_weekend, month_start, weekday_name_of, year_month
 from starmart.functions.money import mean, money_sum
+from starmart.operators.joins import broadcast_if_small
 from starmart.operators.publish import publish_view
 from starmart.plans import dimensions
 from starmart.schemas import FACT_COLUMNS
@@ -369,3 +370,36 @@ SELECT patient_id, count(*) AS n_rows, count(DISTINCT appointment_date) AS n_day
        CAST(sum(patient_payment) AS DECIMAL(22,2)) AS payment_sum
 FROM appointments WHERE patient_id IS NOT NULL GROUP BY patient_id
 """
+
+
+def specialization_treatment_revenue(facts: DataFrame, dim_dentist: DataFrame, dim_treatment: DataFrame) -> DataFrame:
+    """Star join of KPI rows with the dentist and treatment dimensions: per specialization and
+    treatment name, appointment volume, billed and paid sums and mean patient share.
+
+    KPI rows without a dentist or treatment id, or whose id the dimension lacks, are left out. The
+    dimensions (one row per id) are broadcast when a count shows them small; otherwise they shuffle.
+    """
+    rows = kpi_rows(facts).where(F.col("dentist_id").isNotNull() & F.col("treatment_id").isNotNull())
+    dentists = broadcast_if_small(dim_dentist.where(F.col("dentist_id").isNotNull()).select("dentist_id", "specialization"))
+    treatments = broadcast_if_small(
+        dim_treatment.where(F.col("treatment_id").isNotNull()).select("treatment_id", "treatment_name")
+    )
+    joined = rows.join(dentists, "dentist_id").join(treatments, "treatment_id")
+    return joined.groupBy("specialization", "treatment_name").agg(
+        F.count(F.lit(1)).alias("n_appointments"),
+        money_sum(F.col("total_cost")).alias("total_cost_sum"),
+        money_sum(F.col("patient_payment")).alias("payment_sum"),
+        mean(F.col("patient_share_percent")).alias("avg_patient_share"),
+    )
+
+
+SPECIALIZATION_TREATMENT_REVENUE_SQL = f"""
+SELECT CASE WHEN dentist_id % 3 = 0 THEN 'implantologist' WHEN dentist_id % 3 = 1 THEN 'orthodontist'
+            ELSE 'general dentist' END AS specialization,
+       'Behandlung ' || CAST(treatment_id AS VARCHAR) AS treatment_name,
+       count(*) AS n_appointments,
+       CAST(sum(total_cost) AS DECIMAL(22,2)) AS total_cost_sum,
+       CAST(sum(patient_payment) AS DECIMAL(22,2)) AS payment_sum,
+       avg(CAST(patient_share_percent AS DOUBLE)) AS avg_patient_share
+FROM ({_DUCK_KPI}) k WHERE dentist_id IS NOT NULL AND treatment_id IS NOT NULL GROUP BY 1, 2
+"""

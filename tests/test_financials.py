@@ -92,6 +92,7 @@ def test_dim_date_counts(spark):
         ("unmatched_calendar_dates", financials.UNMATCHED_CALENDAR_DATES_SQL),
         ("dentist_weekday_load", financials.DENTIST_WEEKDAY_LOAD_SQL),
         ("patient_visit_summary", financials.PATIENT_VISIT_SUMMARY_SQL),
+        ("specialization_treatment_revenue", financials.SPECIALIZATION_TREATMENT_REVENUE_SQL),
     ],
 )
 def test_matches_sql(spark, sf01, name, sql):
