@@ -11,8 +11,9 @@ columns are ignored, and a line needs as many fields as its header.
 
 Every step is a per-line expression, a join of lines to their file's header, or a per-file count
 that Spark combines map-side; no file is ever gathered into one task. The header side of the join
-holds one row per file: it is broadcast when a count shows it small, and otherwise the join
-shuffles, with adaptive execution splitting a very large file's lines across tasks (skew join).
+holds one row per file, computed once (checkpointed) from the files' first lines: it is broadcast
+when a count shows it small, and otherwise the join shuffles, with adaptive execution splitting a
+very large file's lines across tasks (skew join).
 """
 
 from __future__ import annotations
@@ -93,7 +94,7 @@ def bind_by_name(lines: DataFrame) -> DataFrame:
     ``reason`` (NULL when valid; ``header`` if the file's header is incomplete, else ``field_count``,
     else ``bad_value``) and the eight typed fact columns."""
     data = cleaned(lines.where(F.col("line_no") > 1))
-    bound = data.join(broadcast_if_small(headers(lines)), "file_name", "left")
+    bound = data.join(broadcast_if_small(headers(lines), materialize=True), "file_name", "left")
     texts = {c: F.element_at(F.col("fields"), F.greatest(F.col(f"pos_{c}"), F.lit(1))) for c in FACT_COLUMNS}
     header_ok = F.coalesce(F.col("header_complete"), F.lit(False))
     shape_ok = F.size("fields") == F.col("n_header_fields")
