@@ -10,6 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
+# A backlog is taken in micro-batches of at most this many files (``availableNow`` still drains it).
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+
+
 def stored_table_glob(tables_dir: str, name: str) -> str:
     """A glob naming one stored table's file(s), usable as a file stream source."""
     return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import LINES_SCHEMA
 from starmart.sources import staged_csv
-from starmart.streaming.common import committed_batches, read_parquet_stream, start, write_batch_once
+from starmart.streaming.common import DEFAULT_MAX_FILES_PER_TRIGGER, committed_batches, read_parquet_stream, start, write_batch_once
 
 
 def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
@@ -26,7 +26,7 @@ def run(
     target: str,
     checkpoint: str,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ):
     """Start the ingest from landed line files under ``source``; returns the streaming query."""
     stream = read_parquet_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)

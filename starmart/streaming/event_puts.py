@@ -15,7 +15,7 @@ from starmart.operators import routing
 from starmart.plans import keyed
 from starmart.schemas import ENVELOPE_SCHEMA
 from starmart.sources.export_lines import event_payload
-from starmart.streaming.common import path_exists, read_parquet_stream, start
+from starmart.streaming.common import DEFAULT_MAX_FILES_PER_TRIGGER, path_exists, read_parquet_stream, start
 
 OUTPUT_COLUMNS = ["seq", "PK", "data_ok", "user_name", "action", "event_time"]
 
@@ -48,7 +48,7 @@ def run(
     target: str,
     checkpoint: str,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ):
     """Start the stream from put-log files under ``source``; returns the streaming query."""
     stream = read_parquet_stream(spark, source, ENVELOPE_SCHEMA, max_files_per_trigger)
