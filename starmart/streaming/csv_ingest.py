@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import LINES_SCHEMA
 from starmart.sources import staged_csv
-from starmart.streaming.common import DEFAULT_MAX_FILES_PER_TRIGGER, committed_batches, read_parquet_stream, start, write_batch_once
+from starmart.streaming.common import (
+    DEFAULT_MAX_FILES_PER_TRIGGER,
+    committed_batches,
+    read_parquet_stream,
+    start,
+    write_batch_once,
+)
 
 
 def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:

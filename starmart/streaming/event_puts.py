@@ -15,7 +15,12 @@ from starmart.operators import routing
 from starmart.plans import keyed
 from starmart.schemas import ENVELOPE_SCHEMA
 from starmart.sources.export_lines import event_payload
-from starmart.streaming.common import DEFAULT_MAX_FILES_PER_TRIGGER, path_exists, read_parquet_stream, start
+from starmart.streaming.common import (
+    DEFAULT_MAX_FILES_PER_TRIGGER,
+    path_exists,
+    read_parquet_stream,
+    start,
+)
 
 OUTPUT_COLUMNS = ["seq", "PK", "data_ok", "user_name", "action", "event_time"]
 

@@ -21,7 +21,13 @@ from starmart.plans import keyed
 from starmart.operators.upsert import last_write_wins
 from starmart.schemas import ENVELOPE_SCHEMA, SENSOR_STATE_SCHEMA
 from starmart.sources.snapshots import decimals_as_floats, snapshot_name
-from starmart.streaming.common import DEFAULT_MAX_FILES_PER_TRIGGER, committed_batches, read_parquet_stream, start, write_batch_once
+from starmart.streaming.common import (
+    DEFAULT_MAX_FILES_PER_TRIGGER,
+    committed_batches,
+    read_parquet_stream,
+    start,
+    write_batch_once,
+)
 
 SENSOR_COLUMNS = ["ID", "Timestamp", "SensorValue", "Status", "seq"]
 SNAPSHOT_SCHEMA = "ID string, Timestamp bigint, SensorValue double, Status string, seq bigint"
