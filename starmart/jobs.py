@@ -425,7 +425,8 @@ def stream_event_puts_to_parquet(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream staged CSV line files into the fact table, each file all or nothing; return what loaded."""
     run = new_run_dir(spark, "stream_csv_ingest")
-    query = csv_ingest.run(spark, stored_table_glob(tables_dir, "appointment_csv_lines"), f"{run}/facts", f"{run}/checkpoint")
+    source = stored_table_glob(tables_dir, "appointment_csv_lines")
+    query = csv_ingest.run(spark, source, f"{run}/facts", f"{run}/checkpoint")
     query.awaitTermination()
     return csv_ingest.read_result(spark, f"{run}/facts")
 

@@ -151,10 +151,10 @@ def violation_rows(relations: dict[str, DataFrame], checks: list[Check] = WAREHO
     for c in checks:
         v = c.violations(relations)
         if c.kind == "not_null":
-            part = v.select(F.lit(c.name).alias("check"), F.lit(None).cast("string").alias("value"), F.lit(1).cast("bigint").alias("n_records"))
+            value, n = F.lit(None).cast("string"), F.lit(1).cast("bigint")
         else:
-            part = v.select(F.lit(c.name).alias("check"), F.col(v.columns[0]).cast("string").alias("value"), F.col("n_records").cast("bigint"))
-        parts.append(part)
+            value, n = F.col(v.columns[0]).cast("string"), F.col("n_records").cast("bigint")
+        parts.append(v.select(F.lit(c.name).alias("check"), value.alias("value"), n.alias("n_records")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -36,7 +36,13 @@ def cleaned(lines: DataFrame) -> DataFrame:
     """Non-empty lines with the byte-order mark and carriage return removed, plus their fields."""
     text = clean_line(F.col("line"))
     return (
-        spread(lines).select("file_name", "line_no", F.regexp_replace(F.col("line"), "\r$", "").alias("raw"), text.alias("text"))
+        spread(lines)
+        .select(
+            "file_name",
+            "line_no",
+            F.regexp_replace(F.col("line"), "\r$", "").alias("raw"),
+            text.alias("text"),
+        )
         .where(F.col("text") != "")
         .withColumn("fields", split_fields(F.col("text")))
     )

@@ -19,7 +19,9 @@ def stored_table_glob(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def read_parquet_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_parquet_stream(
+    spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Parquet files arriving under ``source`` (a folder or a glob) as a stream, oldest first."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
