@@ -156,3 +156,83 @@ def binding_mismatches(lines: DataFrame) -> DataFrame:
     return header.where(joined != ",".join(FACT_COLUMNS)).select(
         "file_name", joined.alias("header"), F.size("names").cast("int").alias("n_columns")
     )
+
+
+# The same results in DuckDB SQL, over the stored ``appointment_csv_lines`` table.
+_DUCK_FIELD = """CASE WHEN length(trim(f)) >= 2 AND starts_with(trim(f), '"') AND ends_with(trim(f), '"')
+     THEN trim(replace(substr(trim(f), 2, length(trim(f)) - 2), '""', '"')) ELSE trim(f) END"""
+_DUCK_SPLIT = (
+    "list_transform(regexp_extract_all(text, '(?:^|,)((?:[^,\"]+|\"(?:[^\"]+|\"\")*(?:\"|$))*)', 1), "
+    f"lambda f: {_DUCK_FIELD})"
+)
+_DUCK_LINES = f"""
+WITH l AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS raw,
+         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\\r$', '') AS text
+  FROM appointment_csv_lines),
+c AS (SELECT *, {_DUCK_SPLIT} AS fields FROM l WHERE text <> ''),
+h AS (SELECT file_name, list_transform(fields, lambda x: lower(x)) AS names FROM c WHERE line_no = 1),
+hp AS (SELECT file_name, len(names) AS n_header,
+  {", ".join(f"list_position(names, '{c}') AS p_{c}" for c in FACT_COLUMNS)},
+  {" AND ".join(f"len(list_filter(names, lambda x: x = '{c}')) = 1" for c in FACT_COLUMNS)} AS complete
+  FROM h),
+d AS (SELECT c.*, hp.* EXCLUDE (file_name) FROM c LEFT JOIN hp USING (file_name) WHERE c.line_no > 1),
+t AS (SELECT file_name, line_no, raw, fields, coalesce(complete, false) AS complete,
+  len(fields) = n_header AS count_ok,
+  {", ".join(f"fields[p_{c}] AS v_{c}" for c in FACT_COLUMNS)},
+  len(fields) = 8 AS pos_count_ok,
+  {", ".join(f"fields[{i + 1}] AS w_{c}" for i, c in enumerate(FACT_COLUMNS))}
+  FROM d)
+"""
+
+
+def _duck_parse(c: str, v: str) -> str:
+    if c in ID_COLUMNS:
+        return f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END"
+    if c in AMOUNT_COLUMNS:
+        return (
+            f"CASE WHEN regexp_full_match({v}, '[+-]?([0-9]+([.][0-9]{{0,2}})?|[.][0-9]{{1,2}})') "
+            f"THEN TRY_CAST({v} AS DECIMAL(12,2)) END"
+        )
+    return f"CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(TRY_STRPTIME({v}, '%Y-%m-%d') AS DATE) END"
+
+
+def _duck_bound(prefix: str, count_ok: str, complete: str) -> str:
+    typed = ", ".join(f"{_duck_parse(c, prefix + c)} AS {c}" for c in FACT_COLUMNS)
+    valid = " AND ".join(f"({_duck_parse(c, prefix + c)}) IS NOT NULL" for c in FACT_COLUMNS)
+    return f"""{_DUCK_LINES},
+b AS (SELECT file_name, line_no, raw AS line, {typed},
+  CASE WHEN NOT {complete} THEN 'header' WHEN NOT coalesce({count_ok}, false) THEN 'field_count'
+       WHEN NOT coalesce({valid}, false) THEN 'bad_value' END AS reason
+  FROM t)"""
+
+
+_DUCK_BY_NAME = _duck_bound("v_", "count_ok", "complete")
+_DUCK_BY_POSITION = _duck_bound("w_", "pos_count_ok", "true")
+_LOADED = ", ".join(["file_name", "line_no"] + FACT_COLUMNS)
+
+LOAD_BY_NAME_SQL = f"""{_DUCK_BY_NAME}
+SELECT {_LOADED} FROM b WHERE file_name NOT IN (SELECT file_name FROM b WHERE reason IS NOT NULL)"""
+
+LOAD_BY_POSITION_SQL = f"""{_DUCK_BY_POSITION}
+SELECT {_LOADED} FROM b WHERE file_name NOT IN (SELECT file_name FROM b WHERE reason IS NOT NULL)"""
+
+LINE_REJECTS_SQL = f"""{_DUCK_BY_NAME}
+SELECT file_name, line_no, line, reason FROM b WHERE reason IS NOT NULL"""
+
+CONVERT_TO_PARQUET_SQL = f"""{_DUCK_BY_NAME}
+SELECT {_LOADED} FROM b WHERE reason IS NULL"""
+
+FILE_REPORT_SQL = f"""{_DUCK_BY_NAME},
+f AS (SELECT DISTINCT file_name FROM appointment_csv_lines),
+r AS (SELECT file_name, count(*) AS n_lines, count(reason) AS n_invalid FROM b GROUP BY file_name)
+SELECT f.file_name, coalesce(n_lines, 0) AS n_lines, coalesce(n_invalid, 0) AS n_invalid,
+       CASE WHEN coalesce(n_lines, 0) > 0 AND coalesce(n_invalid, 0) = 0 THEN 'loaded' ELSE 'rejected' END AS status
+FROM f LEFT JOIN r USING (file_name)"""
+
+BINDING_MISMATCH_SQL = f"""
+SELECT file_name, array_to_string(names, ',') AS header, CAST(len(names) AS INTEGER) AS n_columns FROM (
+  SELECT file_name, list_transform(string_split(regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\\r$', ''), ','),
+                                   lambda x: lower(trim(x))) AS names
+  FROM appointment_csv_lines WHERE line_no = 1)
+WHERE array_to_string(names, ',') <> '{",".join(FACT_COLUMNS)}'"""

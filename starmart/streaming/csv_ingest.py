@@ -46,3 +46,8 @@ def read_result(spark: SparkSession, target: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], staged_csv.LOADED_SCHEMA)
     return spark.read.schema(staged_csv.LOADED_SCHEMA).parquet(*paths).select(*staged_csv.LOADED_COLUMNS)
+
+
+# The same result in DuckDB SQL, over ``appointment_csv_lines``: the stream ends equal to the
+# by-name batch load.
+STREAM_CSV_INGEST_SQL = staged_csv.LOAD_BY_NAME_SQL

@@ -116,3 +116,22 @@ def test_binding_does_not_depend_on_partitioning(spark, sf001):
     one = {tuple(r) for r in staged_csv.bind_by_name(lines).collect()}
     other = {tuple(r) for r in staged_csv.bind_by_name(lines.repartition(7)).collect()}
     assert one == other
+
+
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("load_appointment_csv", staged_csv.LOAD_BY_POSITION_SQL),
+        ("load_appointment_csv_by_name", staged_csv.LOAD_BY_NAME_SQL),
+        ("csv_line_rejects", staged_csv.LINE_REJECTS_SQL),
+        ("csv_file_report", staged_csv.FILE_REPORT_SQL),
+        ("convert_staged_csv_to_parquet", staged_csv.CONVERT_TO_PARQUET_SQL),
+        ("csv_binding_mismatch", staged_csv.BINDING_MISMATCH_SQL),
+    ],
+)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_sql(spark, data_root, folder, name, sql):
+    from tests.sql_check import assert_same_rows
+
+    tables_dir = os.path.join(data_root, folder)
+    assert_same_rows(getattr(jobs, name)(spark, tables_dir), tables_dir, sql)
