@@ -187,3 +187,23 @@ def write_check_results(
     )
     report.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
+
+
+# The same results in DuckDB SQL for the default checks: the KPI rows' appointment_id (rows of
+# ``appointments`` with total_cost > 0) and the put log's sensor Status.
+CHECK_NOT_NULL_SQL = "SELECT appointment_id FROM appointments WHERE total_cost > 0 AND appointment_id IS NULL"
+
+CHECK_UNIQUE_SQL = """
+SELECT appointment_id AS unique_field, count(*) AS n_records FROM appointments
+WHERE total_cost > 0 AND appointment_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT structured.Status AS value_field, count(*) AS n_records FROM store_envelopes
+WHERE structured.Status IS NOT NULL AND structured.Status NOT IN ('OK', 'WARNING', 'ERROR') GROUP BY 1
+"""
+
+CHECK_ACCEPTED_VALUES_CASE_BLIND_SQL = """
+SELECT lower(structured.Status) AS value_field, count(*) AS n_records FROM store_envelopes
+WHERE structured.Status IS NOT NULL AND lower(structured.Status) NOT IN ('ok', 'warning', 'error') GROUP BY 1
+"""

@@ -68,6 +68,10 @@ def test_check_report_sees_planted_faults(spark):
         ("partition_facts_by_month", facts.PARTITION_FACTS_BY_MONTH_SQL),
         ("export_facts_csv", facts.EXPORT_FACTS_CSV_SQL),
         ("value_frequencies", facts.VALUE_FREQUENCIES_SQL),
+        ("check_not_null", checks.CHECK_NOT_NULL_SQL),
+        ("check_unique", checks.CHECK_UNIQUE_SQL),
+        ("check_accepted_values", checks.CHECK_ACCEPTED_VALUES_SQL),
+        ("check_accepted_values_case_blind", checks.CHECK_ACCEPTED_VALUES_CASE_BLIND_SQL),
     ],
 )
 def test_matches_sql(spark, sf001, name, sql):
