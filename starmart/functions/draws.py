@@ -29,3 +29,12 @@ def uniform_cents(seed: int, salt: str, row_id: Column, low: int, high: int) ->
     """An amount from ``low`` to ``high`` (whole units, both included) with two places."""
     cents = F.floor(uniform(seed, salt, row_id) * ((high - low) * 100) + F.lit(0.5))
     return ((F.lit(low * 100) + cents).cast("decimal(14,0)") / F.lit(100)).cast("decimal(12,2)")
+
+
+def portable_uniform(seed: int, salt: str, row_id: Column) -> Column:
+    """A double in [0, 1) from the first 32 bits of ``md5("<seed>:<salt>:<row_id>")`` (``null`` for
+    a NULL id). Slower than ``uniform`` but reproducible in any engine with MD5, so use it where a
+    draw is taken once per key rather than per row."""
+    token = F.concat(F.lit(f"{int(seed)}:{salt}:"), F.coalesce(row_id.cast("string"), F.lit("null")))
+    first32 = F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("bigint")
+    return first32.cast("double") / F.lit(float(1 << 32))

@@ -75,16 +75,20 @@ def gender(patient_id: Column) -> Column:
     return F.when(patient_id % 2 == 0, F.lit("female")).otherwise(F.lit("male"))
 
 
-def dim_patient(facts: DataFrame, seed: int = DEFAULT_SEED, one_draw_per_patient: bool = False) -> DataFrame:
+def dim_patient(facts: DataFrame, seed: int = DEFAULT_SEED, per_row_minimum: bool = False) -> DataFrame:
     """One row per distinct patient_id with name, an assigned age (18 to 77) and gender.
 
-    As in the original model, age is the smallest of one draw per appointment row, so it is the same
-    for a given seed and table whatever the partitioning. ``one_draw_per_patient`` draws once per
-    patient instead, which removes the pull towards 18 for patients with many visits.
+    The age is drawn once per patient from a seeded hash of the id, after the distinct, so it is the
+    same for a given seed whatever the partitioning and costs one hash per patient.
+    ``per_row_minimum`` instead keeps the original model's rule, the smallest of one draw per
+    appointment row, which pulls patients with many visits towards 18.
     """
-    row_id = F.col("patient_id") if one_draw_per_patient else F.col("appointment_id")
-    age = draws.uniform_int(seed, "age", row_id, 18, 77)
-    grouped = facts.groupBy("patient_id").agg(F.min(age).alias("age"))
+    if per_row_minimum:
+        age = draws.uniform_int(seed, "age", F.col("appointment_id"), 18, 77)
+        grouped = facts.groupBy("patient_id").agg(F.min(age).alias("age"))
+    else:
+        ids = facts.select("patient_id").distinct()
+        grouped = ids.select("patient_id", _draw_int(seed, "age", F.col("patient_id"), 18, 77).alias("age"))
     return grouped.select(
         "patient_id",
         F.concat(F.lit("Patient "), F.col("patient_id").cast("string")).alias("patient_name"),
@@ -93,14 +97,16 @@ def dim_patient(facts: DataFrame, seed: int = DEFAULT_SEED, one_draw_per_patient
     )
 
 
-def dim_treatment(facts: DataFrame, seed: int = DEFAULT_SEED, one_draw_per_treatment: bool = False) -> DataFrame:
-    """One row per distinct treatment_id with a name and an assigned base cost (50.00 to 200.00).
-
-    The base cost is the smallest of one draw per appointment row, unrelated to the billed cost.
-    """
-    row_id = F.col("treatment_id") if one_draw_per_treatment else F.col("appointment_id")
-    cost = draws.uniform_cents(seed, "base_cost", row_id, 50, 200)
-    grouped = facts.groupBy("treatment_id").agg(F.min(cost).alias("base_cost"))
+def dim_treatment(facts: DataFrame, seed: int = DEFAULT_SEED, per_row_minimum: bool = False) -> DataFrame:
+    """One row per distinct treatment_id with a name and an assigned base cost (50.00 to 200.00),
+    unrelated to the billed cost; drawn once per treatment (or, with ``per_row_minimum``, the
+    smallest of one draw per appointment row)."""
+    if per_row_minimum:
+        cost = draws.uniform_cents(seed, "base_cost", F.col("appointment_id"), 50, 200)
+        grouped = facts.groupBy("treatment_id").agg(F.min(cost).alias("base_cost"))
+    else:
+        ids = facts.select("treatment_id").distinct()
+        grouped = ids.select("treatment_id", _draw_cents(seed, "base_cost", F.col("treatment_id"), 50, 200).alias("base_cost"))
     return grouped.select(
         "treatment_id",
         F.concat(F.lit("Behandlung "), F.col("treatment_id").cast("string")).alias("treatment_name"),
@@ -108,6 +114,15 @@ def dim_treatment(facts: DataFrame, seed: int = DEFAULT_SEED, one_draw_per_treat
     )
 
 
+def _draw_int(seed: int, salt: str, key: Column, low: int, high: int) -> Column:
+    return (F.lit(low) + F.floor(draws.portable_uniform(seed, salt, key) * (high - low + 1))).cast("int")
+
+
+def _draw_cents(seed: int, salt: str, key: Column, low: int, high: int) -> Column:
+    cents = F.floor(draws.portable_uniform(seed, salt, key) * ((high - low) * 100) + F.lit(0.5))
+    return ((F.lit(low * 100) + cents).cast("decimal(14,0)") / F.lit(100)).cast("decimal(12,2)")
+
+
 # The same result in DuckDB SQL, over the stored ``appointments`` table for the deterministic dimensions.
 DIM_DATE_SPAN_SQL = """
 WITH b AS (SELECT min(appointment_date) AS lo, max(appointment_date) AS hi FROM appointments),
@@ -131,3 +146,19 @@ SELECT dentist_id,
             ELSE 'general dentist' END AS specialization
 FROM (SELECT DISTINCT dentist_id FROM appointments)
 """
+
+_DUCK_U = "CAST(('0x' || substr(md5('{seed}:{salt}:' || coalesce(CAST({key} AS VARCHAR), 'null')), 1, 8)) AS BIGINT) / 4294967296.0"
+
+DIM_PATIENT_SQL = f"""
+SELECT patient_id, 'Patient ' || CAST(patient_id AS VARCHAR) AS patient_name,
+       CAST(18 + floor({_DUCK_U.format(seed=DEFAULT_SEED, salt="age", key="patient_id")} * 60) AS INTEGER) AS age,
+       CASE WHEN patient_id % 2 = 0 THEN 'female' ELSE 'male' END AS gender
+FROM (SELECT DISTINCT patient_id FROM appointments)
+"""
+
+DIM_TREATMENT_SQL = f"""
+SELECT treatment_id, 'Behandlung ' || CAST(treatment_id AS VARCHAR) AS treatment_name,
+       CAST((5000 + floor({_DUCK_U.format(seed=DEFAULT_SEED, salt="base_cost", key="treatment_id")} * 15000 + 0.5)) / 100.0
+            AS DECIMAL(12,2)) AS base_cost
+FROM (SELECT DISTINCT treatment_id FROM appointments)
+"""

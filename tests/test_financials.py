@@ -83,6 +83,8 @@ def test_dim_date_counts(spark):
         ("appointment_financials_fact_span", financials.APPOINTMENT_FINANCIALS_FACT_SPAN_SQL),
         ("dim_date_fact_span", dimensions.DIM_DATE_SPAN_SQL),
         ("dim_dentist", dimensions.DIM_DENTIST_SQL),
+        ("dim_patient", dimensions.DIM_PATIENT_SQL),
+        ("dim_treatment", dimensions.DIM_TREATMENT_SQL),
         ("monthly_kpis", financials.MONTHLY_KPIS_SQL),
         ("weekend_vs_weekday", financials.WEEKEND_VS_WEEKDAY_SQL),
         ("dentist_patient_share", financials.DENTIST_PATIENT_SHARE_SQL),
@@ -126,3 +128,9 @@ def test_patient_and_treatment_draws_are_repeatable(spark, sf001):
     assert t1 == t2
     assert all(D("50.00") <= r[2] <= D("200.00") for r in t1)
     assert dimensions.dim_patient(facts, seed=7).collect() != dimensions.dim_patient(facts).collect()
+    # the original rule: the smallest of one draw per appointment row
+    m1 = {tuple(r) for r in dimensions.dim_patient(facts, per_row_minimum=True).collect()}
+    m2 = {tuple(r) for r in dimensions.dim_patient(facts.repartition(3), per_row_minimum=True).collect()}
+    assert m1 == m2 and all(18 <= r[2] <= 77 for r in m1)
+    t3 = {tuple(r) for r in dimensions.dim_treatment(facts, per_row_minimum=True).collect()}
+    assert all(D("50.00") <= r[2] <= D("200.00") for r in t3)
