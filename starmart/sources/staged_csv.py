@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.csvtext import clean_line, parse_amount, parse_iso_date, parse_long, split_fields
-from starmart.operators.joins import broadcast_if_small, spread
+from starmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small, spread
 from starmart.schemas import AMOUNT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, ID_COLUMNS
 
 LOADED_COLUMNS = ["file_name", "line_no"] + FACT_COLUMNS
@@ -95,12 +95,13 @@ def headers(lines: DataFrame) -> DataFrame:
     return h.select("file_name", F.size("names").alias("n_header_fields"), *positions, complete.alias("header_complete"))
 
 
-def bind_by_name(lines: DataFrame) -> DataFrame:
+def bind_by_name(lines: DataFrame, max_broadcast_files: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Every data line bound by header name: file_name, line_no, line (raw, carriage return removed),
     ``reason`` (NULL when valid; ``header`` if the file's header is incomplete, else ``field_count``,
     else ``bad_value``) and the eight typed fact columns."""
     data = cleaned(lines.where(F.col("line_no") > 1))
-    bound = data.join(broadcast_if_small(headers(lines), materialize=True), "file_name", "left")
+    header_side = broadcast_if_small(headers(lines), max_broadcast_files, materialize=True)
+    bound = data.join(header_side, "file_name", "left")
     texts = {c: F.element_at(F.col("fields"), F.greatest(F.col(f"pos_{c}"), F.lit(1))) for c in FACT_COLUMNS}
     header_ok = F.coalesce(F.col("header_complete"), F.lit(False))
     shape_ok = F.size("fields") == F.col("n_header_fields")

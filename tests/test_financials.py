@@ -134,3 +134,22 @@ def test_patient_and_treatment_draws_are_repeatable(spark, sf001):
     assert m1 == m2 and all(18 <= r[2] <= 77 for r in m1)
     t3 = {tuple(r) for r in dimensions.dim_treatment(facts, per_row_minimum=True).collect()}
     assert all(D("50.00") <= r[2] <= D("200.00") for r in t3)
+
+
+def test_shuffled_calendar_join_gives_the_same_rows(spark, sf001):
+    from starmart.sources import tables
+
+    facts = tables.facts(spark, sf001)
+    cal = dimensions.dim_date(spark)
+    from collections import Counter
+
+    broadcast = Counter(tuple(r) for r in financials.appointment_financials(facts, cal, 730).collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled_df = financials.appointment_financials(facts, cal, None)
+        shuffled = Counter(tuple(r) for r in shuffled_df.collect())
+        plan = shuffled_df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastExchange" not in plan
+    assert broadcast == shuffled

@@ -135,3 +135,17 @@ def test_matches_sql(spark, data_root, folder, name, sql):
 
     tables_dir = os.path.join(data_root, folder)
     assert_same_rows(getattr(jobs, name)(spark, tables_dir), tables_dir, sql)
+
+
+def test_shuffled_header_join_gives_the_same_rows(spark, sf01):
+    lines = jobs.tables.csv_lines(spark, sf01)
+    broadcast = {tuple(r) for r in staged_csv.bind_by_name(lines).collect()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled_df = staged_csv.bind_by_name(lines, max_broadcast_files=0)
+        shuffled = {tuple(r) for r in shuffled_df.collect()}
+        plan = shuffled_df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastExchange" not in plan
+    assert broadcast == shuffled
