@@ -1,7 +1,8 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m starmart monthly_kpis <tables_dir> <out_dir>
     python -m starmart --list
+    spark-submit --py-files starmart.zip --conf spark.checkpoint.dir=<shared folder> \
+        starmart/__main__.py monthly_kpis <tables_dir> <out_dir>
 """
 
 from __future__ import annotations
