@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.draws import uniform, uniform_int
 
-# Value lists of the generated records, as the producer scripts define them.
+# Value lists of the generated records: sensor statuses and event actions as the keyed tables use
+# them, and three made-up user names.
 SENSOR_STATUSES = ["OK", "WARNING", "ERROR"]
-EVENT_USERS = ["Vadim", "Alice", "Bob"]
+EVENT_USERS = ["Alice", "Bob", "Carol"]
 EVENT_ACTIONS = ["Login", "Logout", "Upload", "Download"]
 
 
