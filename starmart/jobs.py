@@ -194,10 +194,10 @@ def partition_facts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_facts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the fact table as CSV with a header; return the files read back."""
-    target = new_run_dir(spark, "facts_csv")
-    facts.export_csv(tables.facts(spark, tables_dir), target)
-    return facts.read_csv_export(spark, target)
+    """Export the fact table as CSV with a header as a new version of the CSV table
+    ``fact_appointments_csv``; return it read back."""
+    location = new_run_dir(spark, "facts_csv")
+    return facts.publish_csv_export(spark, tables.facts(spark, tables_dir), "fact_appointments_csv", location)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -109,6 +109,23 @@ def export_csv(facts: DataFrame, target: str) -> None:
     )
 
 
+def publish_csv_export(spark: SparkSession, facts: DataFrame, table: str, location: str) -> DataFrame:
+    """Export the facts as CSV to the new folder ``location`` and point the CSV catalog table
+    ``table`` at it, so its readers switch to the new export whole; returns the table. The header
+    is checked against the fact columns when the files are read."""
+    export_csv(facts, location)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
+        spark.sql(
+            f"CREATE TABLE {table} ({cols}) USING csv "
+            f"OPTIONS (header 'true', enforceSchema 'false', mode 'FAILFAST') LOCATION '{location}'"
+        )
+    return spark.table(table)
+
+
 def read_csv_export(spark: SparkSession, target: str) -> DataFrame:
     """Read exported fact CSV; the header must name the fact columns in order (checked, not assumed)."""
     return (

@@ -132,3 +132,14 @@ def test_month_table_is_replaced_whole_and_pruned(spark, sf001, scratch_dir):
     month = spark.table("months_test").where(F.col("year_month") == "2023-03")
     assert "PartitionFilters: [isnotnull(year_month" in month._jdf.queryExecution().executedPlan().toString()
     assert month.count() == smaller.where(F.date_format("appointment_date", "yyyy-MM") == "2023-03").count()
+
+
+def test_csv_export_table_is_replaced_whole(spark, sf001, scratch_dir):
+    fx = jobs.tables.facts(spark, sf001)
+    first = facts.publish_csv_export(spark, fx, "csv_export_test", os.path.join(scratch_dir, "v1"))
+    assert first.exceptAll(fx).count() == 0 and fx.exceptAll(first).count() == 0
+    part = fx.where(F.col("treatment_id") == 3)
+    second = facts.publish_csv_export(spark, part, "csv_export_test", os.path.join(scratch_dir, "v2"))
+    assert second.count() == part.count()
+    with open(os.path.join(scratch_dir, "v2", [f for f in os.listdir(os.path.join(scratch_dir, "v2")) if f.endswith(".csv")][0])) as fh:
+        assert fh.readline().strip() == ",".join(jobs.facts.FACT_COLUMNS)
