@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions import jsontext
 from starmart.operators import routing
 from starmart.operators.sequence import previous_in_key
 from starmart.operators.upsert import last_write_wins
@@ -124,8 +125,8 @@ def config_version_history(envelopes: DataFrame) -> DataFrame:
 
 def parse_event_puts(envelopes: DataFrame) -> DataFrame:
     """Every accepted event put once, with its JSON payload parsed into user, action and time."""
-    puts = routing.event_puts(envelopes)
-    return puts.select("seq", "PK", *event_payload(F.col("Data")))
+    puts = jsontext.with_parsed_column(routing.event_puts(envelopes), "Data", "d")
+    return puts.select("seq", "PK", *event_payload(F.col("Data"), F.col("d")))
 
 
 def event_actions_by_user(envelopes: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import jsontext
 from starmart.operators import routing
 from starmart.plans import keyed
 from starmart.schemas import ENVELOPE_SCHEMA
@@ -32,8 +33,10 @@ def _utc_month(ts):
 
 def parsed_puts(envelopes: DataFrame) -> DataFrame:
     """Accepted event puts of a batch, each seq once, parsed, with their put month."""
-    puts = routing.event_puts(envelopes)
-    return puts.select("seq", "PK", *event_payload(F.col("Data")), _utc_month(F.col("put_time")).alias("put_month"))
+    puts = jsontext.with_parsed_column(routing.event_puts(envelopes), "Data", "d")
+    return puts.select(
+        "seq", "PK", *event_payload(F.col("Data"), F.col("d")), _utc_month(F.col("put_time")).alias("put_month")
+    )
 
 
 def append_new(spark: SparkSession, batch: DataFrame, target: str) -> None:
