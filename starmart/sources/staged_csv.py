@@ -57,24 +57,28 @@ def _parse(column: str, text: Column) -> Column:
 
 
 def _bound(rows: DataFrame, texts: dict[str, Column], shape_ok: Column, header_ok: Column) -> DataFrame:
-    """Typed fact columns and the reject ``reason`` (NULL when valid) of each data line."""
-    typed = {c: _parse(c, t) for c, t in texts.items()}
+    """Typed fact columns and the reject ``reason`` (NULL when valid) of each data line.
+
+    Each field is parsed once, behind a one-row generator; the reason is then read off the parsed
+    values, so a later filter on it does not parse the fields again. Fields are only looked at when
+    the header and the field count allow it.
+    """
+    keep = header_ok & shape_ok
+    parsed = F.struct(
+        header_ok.alias("_header_ok"),
+        shape_ok.alias("_shape_ok"),
+        *[F.when(keep, _parse(c, t)).alias(c) for c, t in texts.items()],
+    )
+    typed = rows.select("file_name", "line_no", F.col("raw").alias("line"), F.inline(F.array(parsed)))
     all_valid = F.lit(True)
-    for v in typed.values():
-        all_valid = all_valid & v.isNotNull()
+    for c in FACT_COLUMNS:
+        all_valid = all_valid & F.col(c).isNotNull()
     reason = (
-        F.when(~header_ok, F.lit("header"))
-        .when(~shape_ok, F.lit("field_count"))
-        .when(~F.coalesce(all_valid, F.lit(False)), F.lit("bad_value"))
-    )
-    keep = header_ok & shape_ok
-    return rows.select(
-        "file_name",
-        "line_no",
-        F.col("raw").alias("line"),
-        reason.alias("reason"),
-        *[F.when(keep, typed[c]).alias(c) for c in FACT_COLUMNS],
+        F.when(~F.col("_header_ok"), F.lit("header"))
+        .when(~F.coalesce(F.col("_shape_ok"), F.lit(False)), F.lit("field_count"))
+        .when(~all_valid, F.lit("bad_value"))
     )
+    return typed.select("file_name", "line_no", "line", reason.alias("reason"), *FACT_COLUMNS)
 
 
 def _equals(value: str):
