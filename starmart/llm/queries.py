@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm import (
+    embedding_dedup,
     exact_dedup,
+    html_text,
     mixing,
     near_dedup,
     packing,
@@ -27,6 +29,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its number of near-duplicates and its group."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of identical texts and whether it stays."""
     return exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents"))
@@ -37,6 +44,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_main_text(_table(spark, tables_dir, "pages"))
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its shard and its place there, after a uniform shuffle."""
     return sharding.shard_documents(_table(spark, tables_dir, "documents"))
