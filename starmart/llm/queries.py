@@ -8,6 +8,7 @@ from starmart.llm import (
     embedding_dedup,
     exact_dedup,
     html_text,
+    lm_scoring,
     mixing,
     near_dedup,
     packing,
@@ -39,6 +40,11 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents"))
 
 
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of every document under a word model and an attention model."""
+    return lm_scoring.score_likelihood(_table(spark, tables_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near-identical texts and whether it stays."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
