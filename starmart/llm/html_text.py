@@ -97,7 +97,7 @@ def main_container(elements: pd.DataFrame) -> str:
 
 def _template(rows: pd.DataFrame) -> pd.DataFrame:
     elements = rows[rows["text_id"].isna() & (rows["path"] != "")]
-    texts = rows["text_id"].dropna().astype("int64").tolist()
+    texts = [int(text_id) for text_id in rows["text_id"].dropna()]
     return pd.DataFrame(
         {"host": [rows["host"].iloc[0]], "main": [main_container(elements)], "fixed": [texts]}
     )
@@ -171,6 +171,8 @@ def extract_main_text(
         counted.join(whole, "host")
         .filter(common.otherwise(F.col("pages") >= ELEMENT_SHARE * F.col("of")))
         .drop("of", "pages")
+        # As text, since pandas would round whole numbers beside nulls.
+        .withColumn("text_id", F.col("text_id").cast("string"))
         .groupBy("host")
         .applyInPandas(_template, "host string, main string, fixed array<long>"),
         "page-templates",

@@ -151,7 +151,9 @@ def mix_sources(
         F.coalesce("cut", F.lit(-1.0)).alias("cut"),
     )
     again = (F.col("order") < F.col("below")) | (F.col("order") <= F.col("cut"))
-    shuffled = F.when(F.col("pass") == F.col("whole"), F.col("order")).otherwise(
+    # A partial pass takes up as much of the mix as it holds of a whole one.
+    part = F.col("order") / F.greatest("below", "cut") * (F.col("times") - F.col("whole"))
+    shuffled = F.when(F.col("pass") == F.col("whole"), part).otherwise(
         unit_hash("order", "pass", seed=seed)
     )
     return (
