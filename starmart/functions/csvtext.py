@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: text up to the next comma outside double quotes. A quoted part runs to its
-# closing quote (a doubled quote inside stays part of it) or, if never closed, to the line's end.
+# One field per match, each behind a comma (the line gets one in front, so that an empty first field
+# has its own): text up to the next comma outside double quotes. A quoted part runs to its closing quote (a doubled quote inside stays part of it) or, if never closed, to the line's end.
 # Possessive quantifiers keep long quoted notes from backtracking.
-FIELD_PATTERN = r'(?:^|,)((?:[^,"]++|"(?:[^"]++|"")*+(?:"|$))*+)'
+FIELD_PATTERN = r',((?:[^,"]++|"(?:[^"]++|"")*+(?:"|$))*+)'
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
@@ -22,7 +22,7 @@ def clean_line(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The line's fields, trimmed and unquoted, as an array of strings."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, _unquote_field)
 
 

@@ -123,6 +123,11 @@ def patient_visit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return financials.patient_visit_summary(tables.facts(spark, tables_dir))
 
 
+def patient_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first visit, how many of its patients came again in each later month."""
+    return financials.patient_cohort_retention(tables.facts(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Data checks
 
@@ -216,8 +221,7 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _routed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route the put log once, writing each table's puts and the rejects; return all routed items."""
     target = new_run_dir(spark, "routed_puts")
-    routing.write_routed(tables.envelopes(spark, tables_dir), target)
-    return spark.read.parquet(target)
+    return routing.write_routed(tables.envelopes(spark, tables_dir), target)
 
 
 def route_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,6 +328,31 @@ def snapshot_export_configs(spark: SparkSession, tables_dir: str, as_of: dt.date
     return snapshots.read_snapshot(spark, path, CONFIG_SNAPSHOT_SCHEMA)
 
 
+def snapshot_export_events(
+    spark: SparkSession,
+    tables_dir: str,
+    table: str = "event",
+    as_of: dt.datetime | None = None,
+    prefix: str | None = None,
+) -> DataFrame:
+    """Build a keyed table (event, sensor or config) from the put log and export it as one snapshot
+    under ``prefix``; return it read back."""
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    envelopes = tables.envelopes(spark, tables_dir)
+    items = {
+        "event": lambda: keyed.upsert_events(envelopes),
+        "config": lambda: keyed.upsert_configs(envelopes),
+        "sensor": lambda: keyed.upsert_sensors(envelopes, tables.sensor_state(spark, tables_dir)),
+    }[table]()
+    count, path = snapshots.export_snapshot(
+        items, prefix or new_run_dir(spark, "keyvalue"), routing.SNAPSHOT_TABLE_NAMES[table], as_of
+    )
+    log.info("snapshot_export_events: %d items exported to %s", count, path)
+    if path is None:
+        return spark.createDataFrame([], items.schema)
+    return snapshots.read_snapshot(spark, path, items.schema)
+
+
 def snapshot_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first three stored sensor items by key, as the export logs them (a top-3 by ID)."""
     return tables.sensor_state(spark, tables_dir).orderBy("ID").limit(3)

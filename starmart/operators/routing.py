@@ -95,10 +95,11 @@ def config_puts(envelopes: DataFrame) -> DataFrame:
     return distinct_puts(accepted_items(envelopes, "config").select("seq", "put_time", "kv.*"))
 
 
-def write_routed(envelopes: DataFrame, target: str) -> None:
+def write_routed(envelopes: DataFrame, target: str) -> DataFrame:
     """Write every routed item once, under ``outcome=accepted|rejected/table_name=...`` folders.
 
     Each table's puts (with seq) and the quarantined rejects (with a reason) come from one scan.
+    Returns what was written, read back.
     """
     routed = routed_items(spread(envelopes)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
@@ -106,3 +107,4 @@ def write_routed(envelopes: DataFrame, target: str) -> None:
     routed.sortWithinPartitions("outcome", "table_name").write.mode("errorifexists").partitionBy(
         "outcome", "table_name"
     ).parquet(target)
+    return envelopes.sparkSession.read.schema(routed.schema).parquet(target)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.calendar import year_month
-from starmart.operators.publish import register_parquet_view
 from starmart.schemas import FACT_COLUMNS, FACT_SCHEMA
 
 
@@ -63,12 +62,12 @@ def write_partitioned_by_month(spark: SparkSession, facts: DataFrame, target: st
     """Write the facts to the new folder ``target`` with one folder per ``year_month`` (NULL dates
     in a folder of their own) and read them back.
 
-    Rows are only sorted within each task before writing, so each task writes one file per month it
-    holds, in turn, and nothing is shuffled: a busy month spreads over as many files as tasks hold
-    it instead of piling into one writer. To replace a published dataset whole, write a new folder
+    Rows are first gathered by month, where adaptive execution splits busy months over several tasks,
+    so the number of files follows the data and not the number of tasks times months. To replace a published dataset whole, write a new folder
     and repoint its table (``publish_partitioned_by_month``).
     """
-    with_year_month(facts).sortWithinPartitions("year_month").write.mode("errorifexists").partitionBy(
+    gathered = with_year_month(facts).hint("rebalance", "year_month")
+    gathered.sortWithinPartitions("year_month").write.mode("errorifexists").partitionBy(
         "year_month"
     ).parquet(target)
     return read_partitioned_by_month(spark, target)
@@ -79,7 +78,7 @@ def publish_partitioned_by_month(spark: SparkSession, facts: DataFrame, table: s
     readers switch from the old version to the new one whole; returns the view. The view reads the
     folders by partition discovery, so a month filter reads only that month's folder."""
     write_partitioned_by_month(spark, facts, location)
-    register_parquet_view(spark, table, location)
+    read_partitioned_by_month(spark, location).createOrReplaceTempView(table)
     return spark.table(table).select(*FACT_COLUMNS, "year_month")
 
 

@@ -268,6 +268,42 @@ def patient_visit_summary(facts: DataFrame) -> DataFrame:
     )
 
 
+def patient_cohort_retention(facts: DataFrame) -> DataFrame:
+    """Per month of first visit, how many of its patients came again in each later month.
+
+    A patient's rows first shrink to one per month, so the window holds a patient's months and no more.
+    """
+    month = F.year("appointment_date") * 12 + F.month("appointment_date") - 1
+    visits = facts.select("patient_id", month.alias("month")).dropna().distinct()
+    first = F.min("month").over(Window.partitionBy("patient_id"))
+    counts = (
+        visits.withColumn("cohort", first)
+        .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
+        .agg(F.count("*").alias("n_patients"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_patients"))).over(Window.partitionBy("cohort"))
+    year, number = F.floor(F.col("cohort") / 12).cast("int"), F.pmod("cohort", F.lit(12)) + 1
+    return counts.withColumn("cohort_size", size).select(
+        F.format_string("%04d-%02d", year, number).alias("cohort_month"),
+        "months_since",
+        "n_patients",
+        "cohort_size",
+        (F.col("n_patients") / F.col("cohort_size")).alias("share"),
+    )
+
+
+# Patients per month of first visit and months since, in DuckDB SQL over ``appointments``.
+PATIENT_COHORT_RETENTION_SQL = """
+WITH v AS (SELECT DISTINCT patient_id, year(appointment_date) * 12 + month(appointment_date) AS m
+           FROM appointments WHERE patient_id IS NOT NULL AND appointment_date IS NOT NULL),
+f AS (SELECT patient_id, min(m) AS c FROM v GROUP BY patient_id),
+s AS (SELECT c, count(*) AS n FROM f GROUP BY c)
+SELECT printf('%04d-%02d', (c - 1) // 12, (c - 1) % 12 + 1) AS cohort_month, CAST(m - c AS INT) AS months_since,
+       count(*) AS n_patients, any_value(n) AS cohort_size, count(*) / any_value(n) AS share
+FROM v JOIN f USING (patient_id) JOIN s USING (c) GROUP BY c, m
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # The same result in DuckDB SQL, over the stored ``appointments`` table. DuckDB divides decimals as
 # doubles, so the percentages are computed in whole cents with explicit half-up rounding.

@@ -22,18 +22,18 @@ _LOWEST = -(2**63)
 
 def upsert_sensors(envelopes: DataFrame, current: DataFrame) -> DataFrame:
     """The sensor table after all logged sensor puts: one row per ID, the highest seq winning."""
-    puts = routing.sensor_puts(envelopes).select(*SENSOR_COLUMNS)
+    puts = routing.accepted_items(envelopes, "sensor").select("structured.*", "seq").select(*SENSOR_COLUMNS)
     return last_write_wins(puts, "ID", current.select(*SENSOR_COLUMNS))
 
 
 def upsert_events(envelopes: DataFrame) -> DataFrame:
     """The event table built from logged event puts: PK, Data (text) and seq of the winner."""
-    return last_write_wins(routing.event_puts(envelopes).select("PK", "Data", "seq"), "PK")
+    return last_write_wins(routing.accepted_items(envelopes, "event").select("json.*", "seq"), "PK")
 
 
 def upsert_configs(envelopes: DataFrame) -> DataFrame:
     """The config table built from logged config puts: Key, Value (as given) and seq of the winner."""
-    return last_write_wins(routing.config_puts(envelopes).select("Key", "Value", "seq"), "Key")
+    return last_write_wins(routing.accepted_items(envelopes, "config").select("kv.*", "seq"), "Key")
 
 
 def sensor_state_changes(envelopes: DataFrame, current: DataFrame) -> DataFrame:
@@ -248,4 +248,6 @@ SNAPSHOT_EXPORT_SQL = "SELECT ID, Timestamp, CAST(SensorValue AS DOUBLE) AS Sens
 
 SNAPSHOT_EXPORT_CONFIGS_SQL = UPSERT_CONFIG_ITEMS_SQL
 
+SNAPSHOT_EXPORT_EVENTS_SQL = UPSERT_EVENT_ITEMS_SQL
+
 SNAPSHOT_PREVIEW_SQL = "SELECT * FROM sensor_state ORDER BY ID LIMIT 3"

@@ -167,7 +167,7 @@ def binding_mismatches(lines: DataFrame) -> DataFrame:
 _DUCK_FIELD = """CASE WHEN length(trim(f)) >= 2 AND starts_with(trim(f), '"') AND ends_with(trim(f), '"')
      THEN trim(replace(substr(trim(f), 2, length(trim(f)) - 2), '""', '"')) ELSE trim(f) END"""
 _DUCK_SPLIT = (
-    "list_transform(regexp_extract_all(text, '(?:^|,)((?:[^,\"]+|\"(?:[^\"]+|\"\")*(?:\"|$))*)', 1), "
+    "list_transform(regexp_extract_all(',' || text, ',((?:[^,\"]+|\"(?:[^\"]+|\"\")*(?:\"|$))*)', 1), "
     f"lambda f: {_DUCK_FIELD})"
 )
 _DUCK_LINES = f"""

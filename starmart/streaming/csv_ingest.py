@@ -1,7 +1,8 @@
 """Ingesting staged CSV files as they arrive, by header name, each file all or nothing.
 
-Files arrive whole (all lines of a CSV file in one landed Parquet file). Each micro-batch binds and
-validates its lines and writes the rows of its fully valid files under ``<target>/batch_id=<id>``.
+A CSV file's lines may be spread over several landed Parquet files, which must arrive together: a
+micro-batch takes everything that has arrived, and fails if it gets a file's later lines without its
+first. Each micro-batch binds and validates its lines and writes the rows of its fully valid files under ``<target>/batch_id=<id>``.
 A batch replayed after a failure finds its committed output and writes nothing again, and the
 stream's checkpoint makes sure no file is taken into two batches.
 """
@@ -9,11 +10,12 @@ stream's checkpoint makes sure no file is taken into two batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.schemas import LINES_SCHEMA
 from starmart.sources import staged_csv
 from starmart.streaming.common import (
-    DEFAULT_MAX_FILES_PER_TRIGGER,
+    committed_attempt,
     committed_batches,
     read_parquet_stream,
     start,
@@ -21,7 +23,20 @@ from starmart.streaming.common import (
 )
 
 
+def require_first_lines(batch: DataFrame) -> None:
+    """Raises if an earlier batch took the first lines of one of these files."""
+    starts = batch.groupBy("file_name").agg(F.min("line_no").alias("first_line"))
+    cut = starts.where("first_line > 1").limit(1).collect()
+    if cut:
+        raise ValueError(
+            f"{cut[0].file_name} starts at line {cut[0].first_line}: its first lines came in an earlier batch"
+        )
+
+
 def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
+    if committed_attempt(spark, f"{target}/batch_id={batch_id}") is not None:
+        return
+    require_first_lines(batch)
     loaded = staged_csv.accepted_rows(staged_csv.bind_by_name(batch))
     write_batch_once(spark, f"{target}/batch_id={batch_id}", lambda path: loaded.write.parquet(path))
 
@@ -32,7 +47,7 @@ def run(
     target: str,
     checkpoint: str,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
 ):
     """Start the ingest from landed line files under ``source``; returns the streaming query."""
     stream = read_parquet_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)

@@ -24,6 +24,11 @@ from starmart.streaming.common import (
 )
 
 OUTPUT_COLUMNS = ["seq", "PK", "data_ok", "user_name", "action", "event_time"]
+# Named on every read: a dataset that holds no put yet has no file to infer it from.
+SINK_SCHEMA = (
+    "seq bigint, PK string, data_ok boolean, user_name string, action string, event_time timestamp, "
+    "put_month string"
+)
 
 
 def _utc_month(ts):
@@ -45,7 +50,7 @@ def append_new(spark: SparkSession, batch: DataFrame, target: str) -> None:
     if path_exists(spark, target):
         # The months a batch spans are few; naming them prunes the sink to those folders.
         months = [r[0] for r in new.select("put_month").distinct().collect()]
-        held = spark.read.parquet(target).where(F.col("put_month").isin(months)).select("put_month", "seq")
+        held = spark.read.schema(SINK_SCHEMA).parquet(target).where(F.col("put_month").isin(months)).select("put_month", "seq")
         new = new.join(held, ["put_month", "seq"], "left_anti")
     new.sortWithinPartitions("put_month").write.mode("append").partitionBy("put_month").parquet(target)
 
@@ -65,7 +70,7 @@ def run(
 
 
 def read_result(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*OUTPUT_COLUMNS)
+    return spark.read.schema(SINK_SCHEMA).parquet(target).select(*OUTPUT_COLUMNS)
 
 
 # The same result in DuckDB SQL, over ``store_envelopes``: the stream ends equal to the batch parse.

@@ -94,6 +94,7 @@ def test_dim_date_counts(spark):
         ("unmatched_calendar_dates", financials.UNMATCHED_CALENDAR_DATES_SQL),
         ("dentist_weekday_load", financials.DENTIST_WEEKDAY_LOAD_SQL),
         ("patient_visit_summary", financials.PATIENT_VISIT_SUMMARY_SQL),
+        ("patient_cohort_retention", financials.PATIENT_COHORT_RETENTION_SQL),
         ("specialization_treatment_revenue", financials.SPECIALIZATION_TREATMENT_REVENUE_SQL),
     ],
 )

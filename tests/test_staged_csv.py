@@ -12,6 +12,11 @@ from tests import csv_rules as ref
 # a ninth quoted column, quoted numbers, bad values, missing fields and an incomplete header.
 HEADER = ",".join(ref.FACT)
 ODD_ROWS = [
+    ("lead.csv", 1, "," + HEADER),
+    ("lead.csv", 2, "0,21,1000,1,1,2024-01-05,100.0,60.5,39.5"),
+    ("lead.csv", 3, ",22,1000,1,1,2024-01-05,100.0,60.5,39.5"),
+    ("none.csv", 1, HEADER),
+    ("none.csv", 2, ",1000,1,1,2024-01-05,100.0,60.5,39.5"),
     ("a.csv", 1, "﻿" + HEADER + "\r"),
     ("a.csv", 2, "1,1000,1,1,2024-01-05,100.0,60.5,39.5\r"),
     ("a.csv", 3, ' 2 , 1001 ,"3",1,2024-01-06, 99.99 ,0,99.99,'),
@@ -62,6 +67,8 @@ def test_binding_matches_plain_python_on_odd_rows(spark, odd_lines, by_name):
 
 def test_odd_rows_reasons(odd_lines):
     got = {(r.file_name, r.line_no): r.reason for r in staged_csv.bind_by_name(odd_lines).collect()}
+    assert got[("lead.csv", 2)] is None and got[("lead.csv", 3)] is None
+    assert got[("none.csv", 2)] == "bad_value"
     assert got[("a.csv", 2)] is None and got[("a.csv", 3)] == "field_count"
     assert got[("b.csv", 2)] is None and got[("b.csv", 3)] == "bad_value"
     assert got[("c.csv", 2)] == "bad_value" and got[("c.csv", 3)] == "field_count"

@@ -1,10 +1,13 @@
 import os
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+import pytest
+
 from starmart.plans import keyed
 from starmart.sources import staged_csv, tables
 from starmart.streaming import csv_ingest, event_puts, snapshots
@@ -57,6 +60,40 @@ def test_csv_stream_loads_each_file_once(spark, sf01, scratch_dir):
     assert got.exceptAll(expected).count() == 0
 
 
+def _land_lines(spark, rows, landing):
+    spark.createDataFrame(rows, csv_ingest.LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+
+HEADER = "appointment_id,patient_id,treatment_id,dentist_id,appointment_date,total_cost,insurance_coverage,patient_payment"
+
+
+def test_csv_file_spread_over_landed_files_loads_whole_or_not_at_all(spark, scratch_dir):
+    landing, target, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "facts", "ckpt"))
+    good = "1,1000,1,1,2024-01-05,100.0,60.5,39.5"
+    _land_lines(spark, [("a.csv", 1, HEADER), ("a.csv", 2, good), ("b.csv", 1, HEADER)], landing)
+    _land_lines(spark, [("a.csv", 3, "n/a,1,1,1,2024-01-05,1,1,1"), ("b.csv", 2, good)], landing)
+    csv_ingest.run(spark, landing, target, ckpt).awaitTermination()
+    assert csv_ingest.read_result(spark, target).count() == 1
+    _land_lines(spark, [("b.csv", 3, good)], landing)
+    with pytest.raises(Exception, match="b.csv starts at line 3"):
+        csv_ingest.run(spark, landing, target, ckpt).awaitTermination()
+
+
+def test_event_stream_goes_on_after_a_batch_without_event_puts(spark, sf01, scratch_dir):
+    env = pq.read_table(os.path.join(sf01, "store_envelopes.parquet"))
+    without = pc.equal(env.column("target"), "kv")
+    groups = [np.flatnonzero(without).tolist()[:50], np.flatnonzero(pc.invert(without)).tolist()[:500]]
+    landing, target, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "puts", "ckpt"))
+    _land(env, landing, groups[:1])
+    event_puts.run(spark, landing, target, ckpt).awaitTermination()
+    assert event_puts.read_result(spark, target).count() == 0
+    _land(env, landing, groups[1:], first=1)
+    event_puts.run(spark, landing, target, ckpt).awaitTermination()
+    expected = keyed.parse_event_puts(spark.read.parquet(landing))
+    assert event_puts.read_result(spark, target).exceptAll(expected).count() == 0
+    assert event_puts.read_result(spark, target).count() == expected.count() > 0
+
+
 def test_periodic_snapshot_ends_equal_to_batch_upsert(spark, sf01, scratch_dir):
     env = pq.read_table(os.path.join(sf01, "store_envelopes.parquet"))
     env = env.take(pc.sort_indices(env, sort_keys=[("run_id", "descending")]))
