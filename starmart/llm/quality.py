@@ -24,20 +24,27 @@ _RUN = re.compile(r"(.)\1+")
 _MULTIPLIERS = np.array([0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F], np.uint64)
 
 
+class _Shapes(dict):
+    """Per character what stands for it in a word's shape, for ``str.translate``."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        self[code] = found = "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
+        return found
+
+
 class _Words(dict):
-    """Per word a hash of its lower-cased letters and a hash of its shape, such as Aa or a!!."""
+    """Per word the hash of its lower-cased letters, above that of its shape, such as Aa or a!."""
 
-    def __missing__(self, word: str) -> tuple[int, int]:
-        if len(self) > 200_000:
+    def __missing__(self, word: str) -> int:
+        if len(self) > 400_000:
             self.clear()
-        shape = "".join(
-            "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word
-        )
-        shape = _RUN.sub(r"\1", shape)[:8]
-        self[word] = found = (zlib.crc32(word.lower().encode()), zlib.crc32(shape.encode()))
+        shape = _RUN.sub(r"\1", word[:64].translate(_shapes))[:8]
+        self[word] = found = zlib.crc32(word.lower().encode()) << 32 | zlib.crc32(shape.encode())
         return found
 
 
+_shapes = _Shapes()
 _words = _Words()
 
 
@@ -47,12 +54,11 @@ def ngram_indicators(text: str) -> np.ndarray:
     These are words, pairs of words, and runs of up to three word shapes, where a word that repeats
     the one before it has a shape of its own. Line ends count as a word.
     """
-    words = text.replace("\n", " \n ").split(" ")
-    both = np.array([_words[word] for word in words if word], np.uint64).reshape(-1, 2)
-    if not len(both):
+    words = [word for word in text.replace("\n", " \n ").split(" ") if word]
+    if not words:
         return np.zeros(1, np.int32)
-    word, shape = both.T
-    shape = shape.copy()
+    both = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
+    word, shape = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
     shape[1:][word[1:] == word[:-1]] = 7
     a, b, c = _MULTIPLIERS
     grams = [
@@ -64,7 +70,8 @@ def ngram_indicators(text: str) -> np.ndarray:
     ]
     hashed = np.concatenate(grams)
     hashed = (hashed ^ (hashed >> np.uint64(15))) * b >> np.uint64(13)
-    return np.unique(hashed % np.uint64(FEATURES - 1)).astype(np.int32) + 1
+    numbers = np.sort((hashed % np.uint64(FEATURES - 1)).astype(np.int32)) + np.int32(1)
+    return numbers[np.append(True, numbers[1:] != numbers[:-1])]
 
 
 @dataclass
