@@ -168,7 +168,9 @@ def extract_main_text(
     is_text = F.col("text_id").isNotNull()
     common = F.when(is_text, (F.col("of") >= TEXT_PAGES) & (F.col("pages") >= TEXT_SHARE * F.col("of")))
     templates = materialize(
-        counted.join(whole, "host")
+        # The pages' own texts go before the join, so a large host does not bring them all to one task.
+        counted.filter(~is_text | (F.col("pages") >= TEXT_SHARE * TEXT_PAGES))
+        .join(whole, "host")
         .filter(common.otherwise(F.col("pages") >= ELEMENT_SHARE * F.col("of")))
         .drop("of", "pages")
         # As text, since pandas would round whole numbers beside nulls.
