@@ -33,7 +33,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", nargs="?", help="folder holding the stored tables as <name>.parquet")
     parser.add_argument("out_dir", nargs="?", help="new folder for the result (Parquet)")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--append-csv", nargs=2, metavar=("CSV", "FACTS"), help="load CSV files into a stored fact table")
     args = parser.parse_args(argv)
+    if args.append_csv:
+        spark = SparkSession.builder.appName("starmart-append-csv").getOrCreate()
+        jobs.append_csv_files(spark, *args.append_csv).show(truncate=False)
+        return
     available = available_jobs()
     if args.list or not args.job:
         for name in sorted(available):

@@ -63,6 +63,12 @@ def dim_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(spark, dimensions.dim_patient(tables.facts(spark, tables_dir)), "dim_patient")
 
 
+def dim_patient_per_row_minimum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and publish the patient dimension whose ages are the smallest of one draw per visit."""
+    patients = dimensions.dim_patient(tables.facts(spark, tables_dir), per_row_minimum=True)
+    return publish_table(spark, patients, "dim_patient_per_row_minimum")
+
+
 def dim_treatment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and publish the treatment dimension table."""
     return publish_table(spark, dimensions.dim_treatment(tables.facts(spark, tables_dir)), "dim_treatment")
@@ -156,7 +162,7 @@ def check_accepted_values_case_blind(spark: SparkSession, tables_dir: str) -> Da
 
 def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the warehouse's twelve checks, write the report and failing rows, return the report."""
-    relations = warehouse.relations(spark, tables.facts(spark, tables_dir))
+    relations = warehouse.relations(tables.facts(spark, tables_dir))
     # The dimensions are small (one row per id) and each is checked two or three times.
     for name in ("dim_dentist", "dim_patient", "dim_treatment"):
         relations[name] = relations[name].persist()
@@ -296,6 +302,16 @@ def event_actions_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.event_actions_by_user(tables.envelopes(spark, tables_dir))
 
 
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's logins with the logout that ended the session and the number of puts in between."""
+    return keyed.user_sessions(tables.envelopes(spark, tables_dir))
+
+
+def sensor_error_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unbroken run of ERROR readings per sensor: when it began, how long it was, when it ended."""
+    return keyed.sensor_error_outages(tables.envelopes(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Keyed store: JSON Lines snapshots
 
@@ -392,6 +408,11 @@ def latest_exported_sensor_items(spark: SparkSession, tables_dir: str) -> DataFr
     return export_lines.latest_sensor_items(tables.export_lines(spark, tables_dir))
 
 
+def sensor_changes_between_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor items added, removed or changed from each exported snapshot to the next."""
+    return export_lines.sensor_changes(tables.export_lines(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Staged CSV files
 
@@ -418,6 +439,13 @@ def load_appointment_csv_by_name(spark: SparkSession, tables_dir: str) -> DataFr
     return _load(spark, tables_dir, "name")
 
 
+def append_csv_files(spark: SparkSession, csv_path: str, fact_path: str) -> DataFrame:
+    """Append the CSV files under ``csv_path`` to the fact table stored at ``fact_path``, each file all
+    or nothing and bound by header name; return the rows loaded per file."""
+    run = new_run_dir(spark, "csv_files")
+    return ingest.loaded_per_file(ingest.load_csv_files(spark, csv_path, fact_path, run).report)
+
+
 def csv_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine every staged data line that fails by-name validation, with the reason."""
     return ingest.write_line_rejects(spark, tables.csv_lines(spark, tables_dir), new_run_dir(spark, "quarantine/csv_lines"))

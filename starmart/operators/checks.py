@@ -110,51 +110,42 @@ WAREHOUSE_CHECKS = [
 ]
 
 
-def check_report(relations: dict[str, DataFrame], checks: list[Check] = WAREHOUSE_CHECKS) -> DataFrame:
-    """One row per check: ``check``, ``status`` (pass or fail) and ``failures`` (offending rows).
+def _violation(check: Check, value: Column, n_records: Column) -> Column:
+    return F.struct(
+        F.lit(check.name).alias("check"), value.cast("string").alias("value"), n_records.cast("bigint").alias("n_records")
+    )
+
+
+def _null_and_repeat_rows(df: DataFrame, nulls: list[Check], key: Check | None) -> DataFrame:
+    """Violations of a relation's not-null checks and of one unique check, from one aggregation."""
+    counts = df.groupBy(*([F.col(key.column).alias("_key")] if key else [])).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c.column).isNull()).alias(f"_nulls{i}") for i, c in enumerate(nulls)],
+    )
+    found = [_violation(c, F.lit(None), F.col(f"_nulls{i}")) for i, c in enumerate(nulls)]
+    if key:
+        repeated = F.col("_key").isNotNull() & (F.col("_rows") > 1)
+        found.append(_violation(key, F.col("_key"), F.when(repeated, F.col("_rows")).otherwise(F.lit(0))))
+    return counts.select(F.inline(F.filter(F.array(*found), lambda row: row["n_records"] > 0)))
+
+
+def violation_rows(relations: dict[str, DataFrame], checks: list[Check] = WAREHOUSE_CHECKS) -> DataFrame:
+    """The violations of every check in one table: ``check``, ``value`` (as text) and ``n_records``,
+    the rows that hold the value. NULLs are counted, in one row or several, with a NULL value.
 
-    All not-null checks of a relation share one pass over it (a conditional count per column);
-    each unique and accepted-values check is one grouped aggregation.
+    A relation's not-null checks and its first unique check share one pass over it.
     """
     parts = []
     for relation in dict.fromkeys(c.relation for c in checks):
-        df = relations[relation]
         mine = [c for c in checks if c.relation == relation]
         nulls = [c for c in mine if c.kind == "not_null"]
-        if nulls:
-            counts = df.agg(*[F.count_if(F.col(c.column).isNull()).alias(f"_{i}") for i, c in enumerate(nulls)])
-            rows = F.array(
-                *[F.struct(F.lit(c.name).alias("check"), F.col(f"_{i}").alias("failures")) for i, c in enumerate(nulls)]
-            )
-            parts.append(counts.select(F.inline(rows)))
+        key = next((c for c in mine if c.kind == "unique"), None)
+        if nulls or key:
+            parts.append(_null_and_repeat_rows(relations[relation], nulls, key))
         for c in mine:
-            if c.kind != "not_null":
-                parts.append(
-                    c.violations(relations).agg(F.count(F.lit(1)).alias("failures")).select(
-                        F.lit(c.name).alias("check"), "failures"
-                    )
-                )
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.select(
-        "check",
-        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
-        F.col("failures").cast("bigint").alias("failures"),
-    )
-
-
-def violation_rows(relations: dict[str, DataFrame], checks: list[Check] = WAREHOUSE_CHECKS) -> DataFrame:
-    """The offending rows of every check in one table: ``check``, ``value`` (as text; NULL for a
-    not-null violation) and ``n_records`` (1 per NULL row, else the value's row count)."""
-    parts = []
-    for c in checks:
-        v = c.violations(relations)
-        if c.kind == "not_null":
-            value, n = F.lit(None).cast("string"), F.lit(1).cast("bigint")
-        else:
-            value, n = F.col(v.columns[0]).cast("string"), F.col("n_records").cast("bigint")
-        parts.append(v.select(F.lit(c.name).alias("check"), value.alias("value"), n.alias("n_records")))
+            if c not in nulls and c != key:
+                v = c.violations(relations)
+                parts.append(v.select(F.inline(F.array(_violation(c, F.col(v.columns[0]), F.col("n_records"))))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -175,14 +166,16 @@ def write_check_results(
     failures_path = f"{out_dir}/failures"
     violation_rows(relations, checks).write.mode("errorifexists").partitionBy("check").parquet(failures_path)
     kept = spark.read.schema("value string, n_records bigint, check string").parquet(failures_path)
-    counts = kept.groupBy("check").agg(F.count(F.lit(1)).alias("n"))
-    names = spark.createDataFrame([(c.name, i) for i, c in enumerate(checks)], "check string, position int")
+    counts = kept.groupBy("check").agg(F.count(F.lit(1)).alias("n_values"), F.sum("n_records").alias("n_rows"))
+    names = spark.createDataFrame([(c.name, c.kind) for c in checks], "check string, kind string")
+    # A NULL offends by itself, a repeated or unexpected value once however many rows hold it.
+    failures = F.when(F.col("kind") == "not_null", F.col("n_rows")).otherwise(F.col("n_values"))
     report = (
         names.join(F.broadcast(counts), "check", "left")
         .select(
             "check",
-            F.when(F.col("n").isNull(), F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failures"),
+            F.when(F.col("n_values").isNull(), F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
+            F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"),
         )
     )
     report.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/report")

@@ -1,10 +1,10 @@
-"""The previous row of each row within its key, without putting a whole key in one task.
+"""Earlier rows of each row within its key, without putting a whole key in one task.
 
-A plain ``lag`` over ``Window.partitionBy(key)`` moves every row of a key into one task; a key
-holding a third of the table would then run in a single task. Here rows are range-partitioned on
-(key, order) instead, so a hot key is split over consecutive, evenly sized partitions. ``lag`` runs
-within each (partition, key) slice, and the first row of a slice takes the last row of the same key
-in the slice before it, looked up in a summary with at most one row per (partition, key).
+A plain ``lag`` or running sum over ``Window.partitionBy(key)`` moves every row of a key into one
+task; a key holding a third of the table would then run in a single task. Here rows are
+range-partitioned on (key, order) instead, so a hot key is split over consecutive, evenly sized
+partitions. The window runs within each (partition, key) slice, and what a slice needs from the ones
+before it is looked up in a summary with at most one row per (partition, key).
 
 Both steps must see the same slices, and range bounds come from sampling, so the sliced rows are
 checkpointed (to the session's shared checkpoint folder) and read by both; this also cuts the
@@ -13,12 +13,21 @@ lineage, so a lost executor does not recompute the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import shared_dir
 
 
+def _sliced(df: DataFrame, key: str, order: str, partitions: int | None) -> DataFrame:
+    """``df`` in the order of (key, order) over the partitions, each row with its ``_slice``."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    ranged = df.repartitionByRange(n, F.col(key), F.col(order))
+    return ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def previous_in_key(
     df: DataFrame,
     key: str,
@@ -29,15 +38,7 @@ def previous_in_key(
     """``df`` plus ``prev_<c>`` for every column in ``carried``: its value on the row with the same
     ``key`` and the next lower ``order`` (NULL for a key's first row). ``order`` must not be NULL and
     must not repeat within a key."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_dir(spark)
-    ranged = (
-        df.repartitionByRange(n, F.col(key), F.col(order))
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-
+    ranged = _sliced(df, key, order, partitions)
     in_slice = Window.partitionBy("_slice", key).orderBy(order)
     local = ranged.select(
         "*",
@@ -57,3 +58,21 @@ def previous_in_key(
         for c in carried
     ]
     return joined.select(*df.columns, *prev)
+
+
+def count_in_key(
+    df: DataFrame, key: str, order: str, condition: Column, name: str, partitions: int | None = None
+) -> DataFrame:
+    """``df`` plus ``name``: how many rows of the same ``key``, up to this one by ``order``, meet
+    ``condition``. Neither ``key`` nor ``order`` may be NULL, and ``order`` must not repeat in a key."""
+    ranged = _sliced(df.withColumn("_one", condition.cast("bigint")), key, order, partitions)
+    so_far = Window.partitionBy("_slice", key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_here", F.sum("_one").over(so_far))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        ranged.groupBy("_slice", key)
+        .agg(F.sum("_one").alias("_sum"))
+        .select("_slice", key, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    )
+    joined = local.join(before, ["_slice", key])
+    return joined.select(*df.columns, (F.col("_here") + F.col("_before")).alias(name))

@@ -84,8 +84,11 @@ def dim_patient(facts: DataFrame, seed: int = DEFAULT_SEED, per_row_minimum: boo
     appointment row, which pulls patients with many visits towards 18.
     """
     if per_row_minimum:
-        age = draws.uniform_int(seed, "age", F.col("appointment_id"), 18, 77)
-        grouped = facts.groupBy("patient_id").agg(F.min(age).alias("age"))
+        # The largest of n uniform numbers is distributed like the n-th root of one, so one draw per
+        # patient stands for those of all rows, repeated ones included, in any order.
+        visits = facts.groupBy("patient_id").agg(F.count(F.lit(1)).alias("visits"))
+        largest = F.pow(draws.portable_uniform(seed, "age", F.col("patient_id")), 1 / F.col("visits"))
+        grouped = visits.select("patient_id", (77 - F.least(F.floor(largest * 60), F.lit(59))).alias("age"))
     else:
         ids = facts.select("patient_id").distinct()
         grouped = ids.select("patient_id", _draw_int(seed, "age", F.col("patient_id"), 18, 77).alias("age"))

@@ -35,7 +35,7 @@ def load_staged_csv(
 ) -> LoadResult:
     """Validate all staged lines, then append the rows of fully valid files to ``fact_path``."""
     stage_path = f"{work_dir}/validated"
-    BINDINGS[binding](lines).write.mode("errorifexists").parquet(stage_path)
+    BINDINGS[binding](lines).drop("line").write.mode("errorifexists").parquet(stage_path)
     bound = spark.read.parquet(stage_path)
     report = staged_csv.file_report(lines, bound)
     report.write.mode("errorifexists").parquet(f"{work_dir}/report")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import jsontext
 from starmart.operators import routing
-from starmart.operators.sequence import previous_in_key
+from starmart.operators.sequence import count_in_key, previous_in_key
 from starmart.operators.upsert import last_write_wins
 from starmart.sources.export_lines import event_payload
 
@@ -135,6 +135,67 @@ def event_actions_by_user(envelopes: DataFrame) -> DataFrame:
     return parsed.groupBy("user_name", "action").agg(F.count(F.lit(1)).alias("n_puts"))
 
 
+def sensor_error_outages(envelopes: DataFrame) -> DataFrame:
+    """Each unbroken run of ERROR puts of a sensor: its first put, its length and the put that ended it.
+
+    A put's number of good puts so far tells the runs apart; the good put that ends a run is counted
+    with it. Runs are then grouped, so a sensor with most of the log is still spread over tasks.
+    """
+    is_error = F.coalesce(F.upper(F.trim("Status")) == "ERROR", F.lit(False))
+    puts = routing.sensor_puts(envelopes).select("ID", "seq", "put_time", is_error.alias("is_error"))
+    bad, put = F.col("is_error"), F.struct("seq", "put_time")
+    runs = (
+        count_in_key(puts, "ID", "seq", ~bad, "n_good")
+        .groupBy("ID", (F.col("n_good") - (~bad).cast("int")).alias("run"))
+        .agg(
+            F.min(F.when(bad, put)).alias("first"),
+            F.count_if(bad).alias("n_puts"),
+            F.max(F.when(~bad, put)).alias("after"),
+        )
+    )
+    return runs.where("n_puts > 0").select(
+        F.col("first.seq").alias("first_seq"),
+        "ID",
+        F.col("first.put_time").alias("started_at"),
+        "n_puts",
+        F.col("after.seq").alias("end_seq"),
+        F.col("after.put_time").alias("ended_at"),
+    )
+
+
+def user_sessions(envelopes: DataFrame) -> DataFrame:
+    """Each Login with the Logout that ended its session, if one did, and the user's puts in between.
+
+    A user's logins and logouts cut the log into stretches. Each of them opens one and closes the one
+    before, so it is counted with both, and every stretch that a login opened is a session.
+    """
+    kind = F.coalesce(F.lower("action"), F.lit("")).alias("kind")
+    puts = parse_event_puts(envelopes).where("data_ok AND user_name IS NOT NULL")
+    puts = puts.select("user_name", "seq", "event_time", kind)
+    cuts = F.col("kind").isin("login", "logout")
+    roles = F.when(cuts, F.array(F.lit("opens"), F.lit("closes"))).otherwise(F.array(F.lit("within")))
+    role, put = F.col("role"), F.struct("seq", "event_time", "kind")
+    stretches = (
+        count_in_key(puts, "user_name", "seq", cuts, "n_cuts")
+        .withColumn("role", F.explode(roles))
+        .groupBy("user_name", (F.col("n_cuts") - (role == "closes").cast("int")).alias("stretch"))
+        .agg(
+            F.max(F.when(role == "opens", put)).alias("opened"),
+            F.max(F.when(role == "closes", put)).alias("closed"),
+            F.count_if(role == "within").alias("n_actions"),
+        )
+    )
+    logged_out = F.col("closed.kind") == "logout"
+    return stretches.where(F.col("opened.kind") == "login").select(
+        F.col("opened.seq").alias("login_seq"),
+        "user_name",
+        F.col("opened.event_time").alias("login_time"),
+        F.when(logged_out, F.col("closed.seq")).alias("logout_seq"),
+        F.when(logged_out, F.col("closed.event_time")).alias("logout_time"),
+        "n_actions",
+    )
+
+
 def route_summary(routed: DataFrame) -> DataFrame:
     """Accepted routed items: table_name, item_key and seq."""
     return routed.where(F.col("reason").isNull()).select("table_name", "item_key", "seq")
@@ -244,6 +305,30 @@ EVENT_ACTIONS_BY_USER_SQL = f"""
 SELECT user_name, action, count(*) AS n_puts FROM ({PARSE_EVENT_PUTS_SQL}) WHERE data_ok GROUP BY 1, 2
 """
 
+SENSOR_ERROR_OUTAGES_SQL = f"""
+WITH p AS (SELECT *, coalesce(upper(trim(Status)) = 'ERROR', false) AS bad FROM {_DUCK_SENSOR_PUTS}),
+r AS (SELECT *, row_number() OVER (PARTITION BY ID ORDER BY seq) - row_number() OVER (PARTITION BY ID, bad ORDER BY seq) AS run,
+             lead(seq) OVER (PARTITION BY ID ORDER BY seq) AS next_seq,
+             lead(put_time) OVER (PARTITION BY ID ORDER BY seq) AS next_time FROM p)
+SELECT min(seq) AS first_seq, ID, min_by(put_time, seq) AS started_at, count(*) AS n_puts,
+       max_by(struct_pack(s := next_seq), seq).s AS end_seq, max_by(struct_pack(t := next_time), seq).t AS ended_at
+FROM r WHERE bad GROUP BY ID, run
+"""
+
+USER_SESSIONS_SQL = f"""
+WITH p AS (SELECT *, lower(action) AS kind, row_number() OVER (PARTITION BY user_name ORDER BY seq) AS place,
+                  count(*) OVER (PARTITION BY user_name) AS n_puts
+           FROM ({PARSE_EVENT_PUTS_SQL}) WHERE data_ok AND user_name IS NOT NULL),
+c AS (SELECT *, lead(kind) OVER w AS next_kind, lead(seq) OVER w AS next_seq, lead(event_time) OVER w AS next_time,
+             lead(place) OVER w AS next_place
+      FROM p WHERE kind IN ('login', 'logout') WINDOW w AS (PARTITION BY user_name ORDER BY seq))
+SELECT seq AS login_seq, user_name, event_time AS login_time,
+       CASE WHEN next_kind = 'logout' THEN next_seq END AS logout_seq,
+       CASE WHEN next_kind = 'logout' THEN next_time END AS logout_time,
+       coalesce(next_place, n_puts + 1) - place - 1 AS n_actions
+FROM c WHERE kind = 'login'
+"""
+
 SNAPSHOT_EXPORT_SQL = "SELECT ID, Timestamp, CAST(SensorValue AS DOUBLE) AS SensorValue, Status, seq FROM sensor_state"
 
 SNAPSHOT_EXPORT_CONFIGS_SQL = UPSERT_CONFIG_ITEMS_SQL

@@ -121,14 +121,11 @@ def bind_by_position(lines: DataFrame) -> DataFrame:
 
 def file_report(lines: DataFrame, bound: DataFrame) -> DataFrame:
     """Per file: data lines, invalid data lines, and ``loaded`` when it has lines and none invalid."""
-    per_file = bound.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count("reason").alias("n_invalid")
-    )
-    files = lines.select("file_name").distinct()
-    report = files.join(broadcast_if_small(per_file), "file_name", "left").select(
-        "file_name",
-        F.coalesce(F.col("n_lines"), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.col("n_invalid"), F.lit(0)).cast("bigint").alias("n_invalid"),
+    data = bound.select("file_name", F.lit(1).alias("line"), F.col("reason").isNotNull().cast("int").alias("invalid"))
+    # Every line adds a zero, so that files without data lines are listed too.
+    every = lines.select("file_name", F.lit(0).alias("line"), F.lit(0).alias("invalid"))
+    report = data.unionAll(every).groupBy("file_name").agg(
+        F.sum("line").alias("n_lines"), F.sum("invalid").alias("n_invalid")
     )
     status = F.when((F.col("n_lines") > 0) & (F.col("n_invalid") == 0), F.lit("loaded")).otherwise(F.lit("rejected"))
     return report.withColumn("status", status)

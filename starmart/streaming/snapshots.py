@@ -23,6 +23,7 @@ from starmart.schemas import ENVELOPE_SCHEMA, SENSOR_STATE_SCHEMA
 from starmart.sources.snapshots import decimals_as_floats, snapshot_name
 from starmart.streaming.common import (
     DEFAULT_MAX_FILES_PER_TRIGGER,
+    committed_attempt,
     committed_batches,
     read_parquet_stream,
     start,
@@ -34,10 +35,12 @@ SNAPSHOT_SCHEMA = "ID string, Timestamp bigint, SensorValue double, Status strin
 
 
 def previous_state(spark: SparkSession, state_root: str, batch_id: int, initial: DataFrame) -> DataFrame:
-    earlier = [path for b, path in committed_batches(spark, state_root).items() if b < batch_id]
-    if not earlier:
-        return initial
-    return spark.read.schema(SENSOR_STATE_SCHEMA).parquet(earlier[-1])
+    """The table that the latest earlier batch left, looked for from the current batch backwards."""
+    for earlier in range(batch_id - 1, -1, -1):
+        path = committed_attempt(spark, f"{state_root}/batch_id={earlier}")
+        if path is not None:
+            return spark.read.schema(SENSOR_STATE_SCHEMA).parquet(path)
+    return initial
 
 
 def apply_batch(

@@ -41,16 +41,18 @@ def test_accepted_values_on_struct_field_skips_null_struct(spark):
     assert blind == {("error ", 1)}
 
 
-def test_check_report_sees_planted_faults(spark):
+def test_check_report_sees_planted_faults(spark, scratch_dir):
     rows = [
         (1, 1000, 1, 1, dt.date(2022, 1, 1), D("10.00"), D("5.00"), D("5.00")),
         (1, 1000, 1, 1, dt.date(2022, 1, 1), D("10.00"), D("5.00"), D("5.00")),
         (None, None, None, None, None, D("10.00"), D("5.00"), D("5.00")),
+        (None, 1000, 1, 1, None, D("10.00"), D("5.00"), D("5.00")),
     ]
     fx = spark.createDataFrame(rows, FACT_SCHEMA)
-    report = {r.check: (r.status, r.failures) for r in checks.check_report(warehouse.relations(spark, fx)).collect()}
+    written = checks.write_check_results(spark, warehouse.relations(fx), os.path.join(scratch_dir, "checks"))
+    report = {r.check: (r.status, r.failures) for r in written.collect()}
     assert len(report) == 12
-    assert report["not_null_appointment_financials_appointment_id"] == ("fail", 1)
+    assert report["not_null_appointment_financials_appointment_id"] == ("fail", 2)
     assert report["unique_appointment_financials_appointment_id"] == ("fail", 1)
     assert report["not_null_dim_dentist_dentist_id"] == ("fail", 1)
     assert report["unique_dim_patient_patient_id"] == ("pass", 0)

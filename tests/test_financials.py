@@ -154,3 +154,12 @@ def test_shuffled_calendar_join_gives_the_same_rows(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastExchange" not in plan
     assert broadcast == shuffled
+
+
+def test_smallest_age_per_visit_has_the_right_distribution(spark):
+    # 4,000 patients with three visits each; the visits' own ids do not matter
+    visits = spark.range(12_000).selectExpr("id % 4000 AS patient_id", "CAST(NULL AS bigint) AS appointment_id")
+    ages = [r.age for r in dimensions.dim_patient(visits, per_row_minimum=True).collect()]
+    assert len(ages) == 4000 and min(ages) == 18 and max(ages) <= 77
+    for age in (20, 28, 38, 48):
+        assert abs(sum(a >= age for a in ages) / 4000 - ((78 - age) / 60) ** 3) < 0.03

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.operators.sequence import previous_in_key
+from starmart.operators.sequence import count_in_key, previous_in_key
 from starmart.operators.upsert import last_write_wins
 from starmart.plans import keyed
 from starmart.schemas import ENVELOPE_SCHEMA, SENSOR_STATE_SCHEMA
@@ -43,6 +43,9 @@ def _env(seq, target, sensor=None, event=None, config=None, put_time=T0):
         ("convert_event_exports_to_parquet", export_lines.CONVERT_EVENT_EXPORTS_SQL),
         ("export_line_rejects", export_lines.EXPORT_LINE_REJECTS_SQL),
         ("latest_exported_sensor_items", export_lines.LATEST_EXPORTED_SENSOR_ITEMS_SQL),
+        ("sensor_changes_between_exports", export_lines.SENSOR_CHANGES_SQL),
+        ("sensor_error_outages", keyed.SENSOR_ERROR_OUTAGES_SQL),
+        ("user_sessions", keyed.USER_SESSIONS_SQL),
     ],
 )
 def test_matches_sql(spark, sf01, name, sql):
@@ -88,6 +91,28 @@ def test_previous_in_key_splits_a_hot_key(spark):
             assert po == o - 1 and pv == (o - 1) * 10 if k == "hot" else pv == -(o - 1)
 
 
+def test_count_in_key_splits_a_hot_key(spark):
+    rows = [("hot", i) for i in range(2000)] + [("cold", i) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, o bigint")
+    counted = count_in_key(df, "k", "o", F.col("o") % 3 == 0, "n", partitions=7).collect()
+    assert len(counted) == 2005 and all(r.n == r.o // 3 + 1 for r in counted)
+
+
+def test_outages_and_sessions_of_a_short_log(spark):
+    def put(seq, status, action):
+        data = json.dumps({"User": "u", "Action": action, "Time": "2025-03-01T12:00:00Z"})
+        sensor = {"ID": "1", "Timestamp": seq, "SensorValue": None, "Status": status}
+        return _env(seq, "all", sensor, {"PK": str(seq), "Data": data})
+
+    # made-up puts; the second one is delivered twice
+    log = [(1, None, "Logout"), (2, " error ", "LOGIN"), (3, "ERROR", None), (4, "OK", "login"), (5, "ERROR", "x")]
+    envs = spark.createDataFrame([put(*row) for row in [*log, log[1], (6, "ERROR", "logout")]], ENVELOPE_SCHEMA)
+    outages = keyed.sensor_error_outages(envs).select("first_seq", "n_puts", "end_seq").collect()
+    assert {tuple(r) for r in outages} == {(2, 2, 4), (5, 2, None)}
+    sessions = keyed.user_sessions(envs).select("login_seq", "logout_seq", "n_actions").collect()
+    assert {tuple(r) for r in sessions} == {(2, None, 1), (4, 6, 1)}
+
+
 def test_route_rejects_each_item_on_its_own(spark):
     envs = spark.createDataFrame(
         [

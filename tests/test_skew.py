@@ -29,7 +29,7 @@ def test_hot_keys_aggregate_map_side(spark):
     assert plan.index("partial_count") > plan.index("Exchange hashpartitioning(dentist_id")
     visits = financials.patient_visit_summary(facts)
     assert visits.where("patient_id = 1000").first().n_rows == facts.where("patient_id = 1000").count()
-    assert "partial_min" in _plan(dimensions.dim_patient(facts, per_row_minimum=True))
+    assert "partial_count" in _plan(dimensions.dim_patient(facts, per_row_minimum=True))
 
 
 def test_hot_key_upsert_combines_before_the_shuffle(spark):
