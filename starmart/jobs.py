@@ -33,7 +33,7 @@ SENSOR_STATUSES = ["OK", "WARNING", "ERROR"]
 def appointment_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the KPI view over the fact table with the default calendar, and return it."""
     register_parquet_view(spark, "fact_appointments", table_path(tables_dir, "appointments"))
-    dimensions.dim_date(spark).createOrReplaceTempView("dim_date_default")
+    publish_table(spark, dimensions.dim_date(spark).coalesce(1), "dim_date_default")
     return financials.publish_financials_view(
         spark,
         "fact_appointments",
@@ -446,6 +446,13 @@ def append_csv_files(spark: SparkSession, csv_path: str, fact_path: str) -> Data
     return ingest.loaded_per_file(ingest.load_csv_files(spark, csv_path, fact_path, run).report)
 
 
+def refresh_from_csv_files(spark: SparkSession, csv_path: str, fact_path: str) -> DataFrame:
+    """Append CSV files to the stored fact table, rebuild and check the warehouse; return the KPI view."""
+    append_csv_files(spark, csv_path, fact_path)
+    warehouse.refresh(spark, fact_path, new_run_dir(spark, "warehouse"))
+    return spark.table("appointment_financials")
+
+
 def csv_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine every staged data line that fails by-name validation, with the reason."""
     return ingest.write_line_rejects(spark, tables.csv_lines(spark, tables_dir), new_run_dir(spark, "quarantine/csv_lines"))

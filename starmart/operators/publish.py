@@ -38,11 +38,12 @@ def point_table_at(spark: SparkSession, name: str, location: str) -> DataFrame:
 
 
 def register_parquet_view(spark: SparkSession, name: str, path: str) -> None:
-    """A session view over Parquet files at ``path``; files added there later are read too."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quote(name)} AS SELECT * FROM parquet.`{path}`")
+    """A catalog view over Parquet files at ``path``; files added there later are read too."""
+    publish_view(spark, name, f"SELECT * FROM parquet.`{path}`")
 
 
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """Create or replace a session view from SQL text and return it."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quote(name)} AS {sql}")
+    """Create or replace a catalog view from SQL text and return it. It outlives the session where the
+    catalog does, so its sources must be paths, tables or views of the catalog."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {sql}")
     return spark.table(name)

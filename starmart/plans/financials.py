@@ -122,7 +122,7 @@ def publish_financials_view(
     view_name: str = "appointment_financials",
     calendar_days: int | None = None,
 ) -> DataFrame:
-    """Create or replace the KPI view as a session view and return it as a DataFrame."""
+    """Create or replace the KPI view in the catalog and return it as a DataFrame."""
     broadcast = calendar_days is not None and calendar_days <= MAX_BROADCAST_DAYS
     return publish_view(spark, view_name, financials_view_sql(fact_source, calendar_source, broadcast))
 

@@ -51,10 +51,10 @@ def test_financials_edge_cases(spark):
 def test_financials_view_shows_appended_rows(spark, scratch_dir):
     path = os.path.join(scratch_dir, "facts")
     _facts(spark, EDGE_ROWS[:2]).write.parquet(path)
-    from starmart.operators.publish import register_parquet_view
+    from starmart.operators.publish import publish_table, register_parquet_view
 
     register_parquet_view(spark, "facts_for_view_test", path)
-    dimensions.dim_date(spark).createOrReplaceTempView("calendar_for_view_test")
+    publish_table(spark, dimensions.dim_date(spark), "calendar_for_view_test", os.path.join(scratch_dir, "calendar"))
     view = financials.publish_financials_view(spark, "facts_for_view_test", "calendar_for_view_test", "kpi_view_test", 730)
     assert view.count() == 2
     _facts(spark, EDGE_ROWS[2:4]).write.mode("append").parquet(path)

@@ -22,3 +22,5 @@ def test_view_reads_its_source_on_every_use(spark, scratch_dir):
     assert view.count() == 2
     spark.range(3).write.mode("append").parquet(path)
     assert spark.table("publish_view_test").count() == 5
+    assert not spark.catalog.getTable("publish_view_test").isTemporary
+    assert spark.newSession().table("publish_view_test").count() == 5
