@@ -19,6 +19,8 @@ WINDOW = 32
 CONTEXT = 6
 STEP = WINDOW - CONTEXT
 BATCH = 32
+# Windows scored at a time.
+TOGETHER = 128
 
 
 @dataclass
@@ -152,20 +154,32 @@ def score_texts(weights: dict, counts: Counts, texts: list[np.ndarray], end: int
     before = np.roll(ids, 1)
     before[0] = end
     classes, before_classes = counts.class_of[ids], counts.class_of[before]
+    rows = counts.row_of[before]
     logs = counts.log_share(before, ids).astype(np.float64)
     begins, used, first = windows(lengths)
-    places, ones = np.arange(WINDOW), np.ones(CLASSES, np.float32)
-    for start in range(0, len(begins), 128):
-        part = slice(start, start + 128)
+    places, ones = np.arange(WINDOW), np.ones((CLASSES, 1), np.float32)
+    # Products are taken a window at a time, since BLAS spends more on threads than on larger ones,
+    # and the large arrays are used again, since new memory costs more than the arithmetic.
+    held = np.zeros((TOGETHER, WINDOW, WIDTH), np.float32)
+    logits = np.zeros((TOGETHER, WINDOW, CLASSES), np.float32)
+    guesses = np.zeros((TOGETHER * WINDOW, CLASSES), np.float32)
+    done = 0
+    for start in range(0, len(begins), TOGETHER):
+        part = slice(start, start + TOGETHER)
         at = np.minimum(begins[part, None] + places, len(ids) - 1)
         heads = _attend(weights, before_classes[at])[-1]
-        scored = (places >= first[part, None]) & (places < used[part, None])
-        at = at[scored]
-        logits = heads[scored] @ weights["out"]
-        logits += counts.guess[counts.row_of[before[at]]]
-        own = logits[np.arange(len(at)), classes[at]]
-        np.exp(logits, out=logits)
-        logs[at] += own - np.log(logits @ ones)
+        # The places that are scored follow one another, from window to window and text to text.
+        heads = heads[(places >= first[part, None]) & (places < used[part, None])]
+        size = len(heads)
+        here = slice(done, done + size)
+        done += size
+        held.reshape(-1, WIDTH)[:size] = heads
+        np.matmul(held, weights["out"], out=logits)
+        by_id = logits.reshape(-1, CLASSES)[:size]
+        by_id += np.take(counts.guess, rows[here], axis=0, out=guesses[:size], mode="clip")
+        own = by_id[np.arange(size), classes[here]]
+        np.exp(by_id, out=by_id)
+        logs[here] += own - np.log((logits @ ones).reshape(-1)[:size])
     sums = np.concatenate([[0.0], np.cumsum(logs)])
     return (sums[last + 1] - sums[last + 1 - lengths]) / np.log(10)
 
@@ -188,8 +202,7 @@ def train(flat, counts: Counts, inputs: np.ndarray, targets: np.ndarray, rate: f
         p /= wanted.size
         change = np.zeros_like(flat)
         g = unpack(change)
-        flat_heads = heads.reshape(-1, WIDTH)
-        g["out"][:] = flat_heads.T @ p.reshape(-1, CLASSES)
+        g["out"][:] = (heads.transpose(0, 2, 1) @ p).sum(axis=0)
         d_heads = p @ weights["out"].T
         d_share = d_heads @ v.transpose(0, 2, 1)
         d_scores = share * (d_share - (d_share * share).sum(axis=2, keepdims=True))
