@@ -11,8 +11,7 @@ from starmart.llm.storage import text_or_empty
 
 ROWS_PER_BLOCK = 1_000_000
 LEAST_BLOCKS = 48
-
-
+# From so many rows on, numpy draws no hypergeometric numbers.
 EXACT_DRAW = 10**9
 
 

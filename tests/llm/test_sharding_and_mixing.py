@@ -1,10 +1,12 @@
 """Exact shard sizes, uniform places, and mixes that keep their weights."""
 
+import inspect
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 
+from starmart.llm import mixing, order, sharding, storage
 from starmart.llm.mixing import (
     entropy,
     find_exponent,
@@ -84,3 +86,10 @@ def test_mix_keeps_every_document_and_the_weights(spark):
     assert all(0 <= row.position <= 1.01 for row in rows)
     assert mix_sources(table).select("document.*").schema == table.schema
     assert mix_sources(table.limit(0)).count() == 0
+
+
+def test_shards_and_mixes_run_no_python_in_tasks():
+    for module in (mixing, order, sharding, storage):
+        source = inspect.getsource(module)
+        for marker in ("udf(", "InPandas", "InArrow", ".rdd", "mapPartitions"):
+            assert marker not in source, (module.__name__, marker)
