@@ -30,7 +30,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows over the cluster's cores when the input has fewer partitions.
 
     A CPU-heavy parse of a table stored in a few large row groups would otherwise run in a few
-    tasks. Inputs already split finer than the cluster are left alone (no extra shuffle).
+    tasks. Inputs already split finer than the cluster are left alone (no extra shuffle). Use it on a
+    table as read: counting the partitions of one that was shuffled would run its query.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:

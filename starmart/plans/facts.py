@@ -63,8 +63,9 @@ def write_partitioned_by_month(spark: SparkSession, facts: DataFrame, target: st
     in a folder of their own) and read them back.
 
     Rows are first gathered by month, where adaptive execution splits busy months over several tasks,
-    so the number of files follows the data and not the number of tasks times months. To replace a published dataset whole, write a new folder
-    and repoint its table (``publish_partitioned_by_month``).
+    so the number of files follows the data and not the number of tasks times months. To replace a
+    published dataset whole, write a new folder and repoint its view
+    (``publish_partitioned_by_month``).
     """
     gathered = with_year_month(facts).hint("rebalance", "year_month")
     gathered.sortWithinPartitions("year_month").write.mode("errorifexists").partitionBy(

@@ -92,20 +92,21 @@ def append_facts(
     url: str,
     table: str,
     properties: dict[str, str],
-    mode: str = "single_transaction",
+    mode: str = "staged",
 ) -> int:
     """Append the fact columns of ``rows`` to ``table``; returns the number of rows written.
 
-    ``single_transaction`` writes from one task in one transaction: all or nothing. ``staged``
-    writes in parallel into a new staging table, then moves the rows with one INSERT ... SELECT in
-    one transaction: all or nothing as well, at the cost of a second copy inside the database.
+    ``staged`` writes in parallel into a new staging table, then moves the rows with one
+    INSERT ... SELECT in one transaction: all or nothing, at the cost of a second copy inside the
+    database. ``single_transaction`` writes from one task in one transaction, which needs no staging
+    table but suits small loads only.
     ``parallel`` writes straight from every task, each task its own transaction, so a failure can
     leave part of the rows.
     """
     observed = Observation("jdbc_append")
     facts = rows.select(*FACT_COLUMNS).observe(observed, F.count(F.lit(1)).alias("rows"))
     if mode == "single_transaction":
-        facts.coalesce(1).write.jdbc(url, table, mode="append", properties=properties)
+        facts.repartition(1).write.jdbc(url, table, mode="append", properties=properties)
     elif mode == "parallel":
         facts.write.jdbc(url, table, mode="append", properties=properties)
     elif mode == "staged":

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.csvtext import clean_line, parse_amount, parse_iso_date, parse_long, split_fields
-from starmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small, spread
+from starmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from starmart.schemas import AMOUNT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, ID_COLUMNS
 
 LOADED_COLUMNS = ["file_name", "line_no"] + FACT_COLUMNS
@@ -36,8 +36,7 @@ def cleaned(lines: DataFrame) -> DataFrame:
     """Non-empty lines with the byte-order mark and carriage return removed, plus their fields."""
     text = clean_line(F.col("line"))
     return (
-        spread(lines)
-        .select(
+        lines.select(
             "file_name",
             "line_no",
             F.regexp_replace(F.col("line"), "\r$", "").alias("raw"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.joins import spread
 from starmart.schemas import TABLE_SCHEMAS
 from starmart.session import table_path
 
@@ -30,8 +31,10 @@ def sensor_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "appointment_csv_lines")
+    """Staged CSV lines, spread over the cluster since every job on them parses each line."""
+    return spread(read_table(spark, tables_dir, "appointment_csv_lines"))
 
 
 def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "export_lines")
+    """Lines of earlier exports, spread over the cluster since every job on them parses each line."""
+    return spread(read_table(spark, tables_dir, "export_lines"))

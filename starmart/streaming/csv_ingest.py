@@ -2,7 +2,8 @@
 
 A CSV file's lines may be spread over several landed Parquet files, which must arrive together: a
 micro-batch takes everything that has arrived, and fails if it gets a file's later lines without its
-first. Each micro-batch binds and validates its lines and writes the rows of its fully valid files under ``<target>/batch_id=<id>``.
+first. Each micro-batch binds and validates its lines and writes the rows of its fully valid files
+under ``<target>/batch_id=<id>``.
 A batch replayed after a failure finds its committed output and writes nothing again, and the
 stream's checkpoint makes sure no file is taken into two batches.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import spread
 from starmart.schemas import LINES_SCHEMA
 from starmart.sources import staged_csv
 from starmart.streaming.common import (
@@ -37,7 +39,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str
     if committed_attempt(spark, f"{target}/batch_id={batch_id}") is not None:
         return
     require_first_lines(batch)
-    loaded = staged_csv.accepted_rows(staged_csv.bind_by_name(batch))
+    loaded = staged_csv.accepted_rows(staged_csv.bind_by_name(spread(batch)))
     write_batch_once(spark, f"{target}/batch_id={batch_id}", lambda path: loaded.write.parquet(path))
 
 
