@@ -19,6 +19,8 @@ WINDOW = 32
 CONTEXT = 6
 STEP = WINDOW - CONTEXT
 BATCH = 32
+# So many imagined uses of a class after each subword are shared out by its subwords' frequencies.
+PRIOR = 2
 # Windows scored at a time.
 TOGETHER = 128
 
@@ -38,39 +40,68 @@ class Counts:
     @classmethod
     def from_pairs(cls, first, second, count, single_counts: np.ndarray) -> Counts:
         """``count[i]`` is how often ``second[i]`` follows ``first[i]``; ``single_counts`` is by id."""
+        class_of = classes(first, second, count, single_counts)
+        return cls.from_totals(
+            class_of, single_counts, (first, class_of[second], count), (first, second, count)
+        )
+
+    @classmethod
+    def from_totals(cls, class_of, single_counts: np.ndarray, totals, pairs) -> Counts:
+        """``totals`` are ids, classes after them and how often, over all pairs.
+
+        ``pairs`` are ids, the ids after them and how often; some may be left out, for whose counts
+        ``rare_pairs`` then asks.
+        """
         size = len(single_counts)
-        seen = np.flatnonzero(single_counts)
-        row_of = np.full(size, len(seen), np.int32)
-        row_of[seen] = np.arange(len(seen))
-        class_of = _classes(row_of, first, second, count, single_counts)
+        row_of = _rows(single_counts)
         smoothed = single_counts + 0.5
         class_total = np.bincount(class_of, smoothed, CLASSES)
-        rows = row_of[first]
-        in_class = np.zeros((len(seen) + 1, CLASSES), np.float32)
-        np.add.at(in_class, (rows, class_of[second]), count)
+        in_class = np.zeros((row_of.max(initial=0) + 2, CLASSES), np.float32)
+        np.add.at(in_class, (row_of[totals[0]], totals[1]), totals[2])
         overall = (class_total + 0.5) / (class_total + 0.5).sum()
         guess = in_class + 5 * overall
         guess = np.log(guess / guess.sum(axis=1, keepdims=True)).astype(np.float32)
-        keys = rows.astype(np.int64) * size + second
+        first, second, count = pairs
+        keys = row_of[first].astype(np.int64) * size + second
         order = np.argsort(keys)
         share = (smoothed / class_total[class_of]).astype(np.float32)
         return cls(
             row_of, class_of, share, keys[order], count[order].astype(np.float32), in_class, guess
         )
 
-    def log_share(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    def times(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """How often each id follows the id ``before``, 0 for pairs that are not held."""
+        if not len(self.pairs):
+            return np.zeros(len(ids), np.float32)
+        keys = self.row_of[before].astype(np.int64) * len(self.share) + ids
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == keys, self.pair_counts[at], np.float32(0))
+
+    def log_share(self, before: np.ndarray, ids: np.ndarray, found: np.ndarray) -> np.ndarray:
         """Logarithm of the share that each id has in its class after the id ``before``."""
-        rows = self.row_of[before]
-        found = np.zeros(len(ids), np.float32)
-        if len(self.pairs):
-            keys = rows.astype(np.int64) * len(self.share) + ids
-            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            found = np.where(self.pairs[at] == keys, self.pair_counts[at], 0)
-        return np.log((found + 2 * self.share[ids]) / (self.in_class[rows, self.class_of[ids]] + 2))
+        in_class = self.in_class[self.row_of[before], self.class_of[ids]]
+        return np.log((found + PRIOR * self.share[ids]) / (in_class + PRIOR))
+
+
+def _rows(single_counts: np.ndarray) -> np.ndarray:
+    """Rows of the ids seen, in order; all others share the row after them."""
+    seen = np.flatnonzero(single_counts)
+    row_of = np.full(len(single_counts), len(seen), np.int32)
+    row_of[seen] = np.arange(len(seen))
+    return row_of
 
 
-def _classes(row_of, first, second, count, single_counts) -> np.ndarray:
-    """The most frequent subwords are classes of their own; the rest join those used like them."""
+def most_frequent(single_counts: np.ndarray) -> np.ndarray:
+    """The ids that are classes of their own."""
+    return np.argsort(-single_counts, kind="stable")[:SINGLE]
+
+
+def classes(first, second, count, single_counts) -> np.ndarray:
+    """The most frequent subwords are classes of their own; the rest join those used like them.
+
+    Only pairs with one of the most frequent subwords matter.
+    """
+    row_of = _rows(single_counts)
     ranked = np.argsort(-single_counts, kind="stable")
     class_of = np.full(len(single_counts), CLASSES - 1, np.int32)
     class_of[ranked[:SINGLE]] = np.arange(min(SINGLE, len(ranked)))
@@ -146,8 +177,19 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begins, used, np.where(number > 0, CONTEXT, 0)
 
 
+def rare_pairs(of: np.ndarray, before: np.ndarray, ids: np.ndarray, size: int, texts: int):
+    """Distinct pairs (before * size + id) per text, how often each occurs, and where texts start."""
+    keys, times = np.unique((of * size + before) * size + ids, return_counts=True)
+    return keys % size**2, times, np.searchsorted(keys // size**2, np.arange(texts + 1))
+
+
 def score_texts(weights: dict, counts: Counts, texts: list[np.ndarray], end: int) -> np.ndarray:
     """Log10 probability of each text's ids and the end after them; every id is scored once."""
+    return score_and_rare(weights, counts, texts, end)[0]
+
+
+def score_and_rare(weights: dict, counts: Counts, texts: list[np.ndarray], end: int):
+    """The scores with pairs that ``counts`` doesn't hold taken as unseen, and those pairs."""
     lengths = np.array([len(text) + 1 for text in texts])
     last = np.cumsum(lengths) - 1
     ids = np.concatenate([part for text in texts for part in (text, [end])]).astype(np.int64)
@@ -155,7 +197,11 @@ def score_texts(weights: dict, counts: Counts, texts: list[np.ndarray], end: int
     before[0] = end
     classes, before_classes = counts.class_of[ids], counts.class_of[before]
     rows = counts.row_of[before]
-    logs = counts.log_share(before, ids).astype(np.float64)
+    found = counts.times(before, ids)
+    logs = counts.log_share(before, ids, found).astype(np.float64)
+    missing = np.flatnonzero(found == 0)
+    of = np.searchsorted(last, missing)
+    rare = rare_pairs(of, before[missing], ids[missing], len(counts.share), len(texts))
     begins, used, first = windows(lengths)
     places, ones = np.arange(WINDOW), np.ones((CLASSES, 1), np.float32)
     # Products are taken a window at a time, since BLAS spends more on threads than on larger ones,
@@ -181,7 +227,7 @@ def score_texts(weights: dict, counts: Counts, texts: list[np.ndarray], end: int
         np.exp(by_id, out=by_id)
         logs[here] += own - np.log((logits @ ones).reshape(-1)[:size])
     sums = np.concatenate([[0.0], np.cumsum(logs)])
-    return (sums[last + 1] - sums[last + 1 - lengths]) / np.log(10)
+    return (sums[last + 1] - sums[last + 1 - lengths]) / np.log(10), rare
 
 
 def train(flat, counts: Counts, inputs: np.ndarray, targets: np.ndarray, rate: float) -> np.ndarray:

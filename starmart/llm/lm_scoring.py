@@ -18,8 +18,7 @@ from starmart.llm.quality import held_out_fold
 from starmart.llm.storage import materialize, text_or_empty
 from starmart.llm.subwords import byte_batches, encoder
 
-# Words and pairs of subwords that tasks hold in memory at most; the rest is joined, or left to the
-# shares of single subwords.
+# Words and pairs of subwords that tasks hold in memory at most; the rest is joined to the texts.
 FREQUENT_WORDS = 200_000
 FREQUENT_PAIRS = 2_000_000
 # Of its windows every text gives one in so many to each round of training.
@@ -144,7 +143,43 @@ def _train_round(encoded: DataFrame, counts, weights: np.ndarray, number: int, e
     return _average(means)["weights"][0] if len(means) else weights
 
 
-def _score(shared, end: int):
+def _pair_counts(pairs: DataFrame, vocabulary: int) -> tuple[model.Counts, DataFrame]:
+    """What tasks hold of the pairs, and the rest with what each adds to a text's score.
+
+    Classes and their totals come from all pairs; what is collected is bounded by the vocabulary.
+    """
+    first, second = F.floor(F.col("pair") / vocabulary), F.col("pair") % vocabulary
+    single = np.zeros(vocabulary)
+    for row in pairs.groupBy(second.alias("id")).agg(F.sum("times").alias("times")).collect():
+        single[row.id] = row.times
+
+    def split(found: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = found.toPandas()
+        pair = rows["pair"].to_numpy(np.int64)
+        return pair // vocabulary, pair % vocabulary, rows["times"].to_numpy(np.float64)
+
+    common = model.most_frequent(single).tolist()
+    class_of = model.classes(*split(pairs.filter(first.isin(common) | second.isin(common))), single)
+    by_id = pd.DataFrame({"id": np.arange(vocabulary), "class": class_of.astype(np.int64)})
+    totals = (
+        pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(by_id)), second == F.col("id"))
+        .groupBy((first * vocabulary + F.col("class")).alias("pair"))
+        .agg(F.sum("times").alias("times"))
+    )
+    least = _least_count(pairs, FREQUENT_PAIRS)
+    counts = model.Counts.from_totals(
+        class_of, single, split(totals), split(pairs.filter(F.col("times") >= least))
+    )
+    by_id["unseen"] = model.PRIOR * counts.share.astype(np.float64)
+    rest = (
+        pairs.filter(F.col("times") < least)
+        .join(F.broadcast(pairs.sparkSession.createDataFrame(by_id)), second == F.col("id"))
+        .select("pair", F.log10(1 + F.col("times") / F.col("unseen")).alias("gain"))
+    )
+    return counts, rest
+
+
+def _score(shared, end: int, join_pairs: bool):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end_log, counts, flat = shared.value
         weights = model.unpack(flat)
@@ -160,6 +195,10 @@ def _score(shared, end: int):
                     sums.append(math.fsum(filter(None, logs)) + (end_log or 0.0))
                     rare.append(missing)
                 ids = [np.frombuffer(text.as_buffer(), "<i4") for text in here["ids"]]
+                scores, (pairs, times, starts) = model.score_and_rare(weights, counts, ids, end)
+                if not join_pairs:
+                    pairs, times, starts = pairs[:0], times[:0], starts * 0
+                pairs = pa.StructArray.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "uses"])
                 yield pa.RecordBatch.from_arrays(
                     [
                         here["row"],
@@ -168,9 +207,10 @@ def _score(shared, end: int):
                         pa.array(numbers, pa.int64()),
                         pa.array(sums, pa.float64()),
                         pa.array(rare, pa.list_(pa.binary())),
-                        pa.array(model.score_texts(weights, counts, ids, end), pa.float64()),
+                        pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pairs),
+                        pa.array(scores, pa.float64()),
                     ],
-                    names=["row", "doc_id", "held_out", "n_tokens", "common", "rare", "score"],
+                    names="row doc_id held_out n_tokens common rare rare_pairs score".split(),
                 )
 
     return score
@@ -190,8 +230,8 @@ def score_likelihood(
     Words and pairs of neighbouring subwords are counted over all texts learnt from. The attention
     model's classes and first guesses come from those pairs; its weights are trained where the texts
     lie, on windows of every text, and averaged after each round. Texts are then scored in
-    overlapping windows. The most frequent words' probabilities are held by each task, and those of
-    the others are joined to the texts.
+    overlapping windows. The most frequent words' probabilities and pairs' counts are held by each
+    task, and those of the others are joined to the texts.
 
     Returns one row per row of ``docs``: doc_id, held_out (not learnt from), n_tokens (words and one
     end), n_known (those seen in training), train_tokens, base_score (log10 probability under the
@@ -232,13 +272,7 @@ def score_likelihood(
         .agg(F.sum("times").alias("times")),
         "subword-pairs",
     )
-    single = np.zeros(vocabulary)
-    by_id = pairs.groupBy((F.col("pair") % vocabulary).alias("id")).agg(F.sum("times").alias("times"))
-    for row in by_id.collect():
-        single[row.id] = row.times
-    kept = pairs.filter(F.col("times") >= _least_count(pairs, FREQUENT_PAIRS)).toPandas()
-    pair, times = kept["pair"].to_numpy(np.int64), kept["times"].to_numpy(np.float64)
-    counts = model.Counts.from_pairs(pair // vocabulary, pair % vocabulary, times, single)
+    counts, other_pairs = _pair_counts(pairs, vocabulary)
     weights = model.first_weights()
     for number in range(len(RATES)):
         weights = _train_round(learnt, counts, weights, number, end_id)
@@ -246,9 +280,9 @@ def score_likelihood(
     shared = spark.sparkContext.broadcast((known, end_log, counts, weights))
     scored = materialize(
         encoded.mapInArrow(
-            _score(shared, end_id),
+            _score(shared, end_id, pairs.count() > len(counts.pairs)),
             f"row long, doc_id {id_type}, held_out boolean, n_tokens long, common double, "
-            "rare array<binary>, score double",
+            "rare array<binary>, rare_pairs array<struct<pair: long, uses: long>>, score double",
         ),
         "scored-texts",
     )
@@ -258,8 +292,14 @@ def score_likelihood(
         .groupBy("row")
         .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("times") + 0.5) - below).alias("logs"))
     )
+    gains = (
+        scored.select("row", F.inline("rare_pairs"))
+        .join(other_pairs, "pair")
+        .groupBy("row")
+        .agg(F.sum(F.col("uses") * F.col("gain")).alias("gains"))
+    )
     unseen = F.size("rare") - F.coalesce("found", F.lit(0))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(gains, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -268,5 +308,5 @@ def score_likelihood(
         (
             F.col("common") + F.coalesce("logs", F.lit(0.0)) + unseen * (math.log10(0.5) - below)
         ).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("gains", F.lit(0.0))).alias("score"),
     )

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from starmart.llm import lm_scoring
 from starmart.llm.attention_model import (
     SHAPES,
     WINDOW,
@@ -134,6 +135,17 @@ def test_word_model_matches_its_formula(spark):
     assert score_likelihood(table.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_many_pairs_a_task_holds(spark, monkeypatch):
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices("red green blue some many other words".split(), k=40)) for _ in range(60)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = {row.doc_id: row.score for row in score_likelihood(table).collect()}
+    for most in (0, 20):
+        monkeypatch.setattr(lm_scoring, "FREQUENT_PAIRS", most)
+        for row in score_likelihood(table).collect():
+            assert math.isclose(row.score, whole[row.doc_id], rel_tol=1e-4)
+
+
 # A page made up for the test; its article and the text around it are known.
 PAGE = """<!DOCTYPE html><html><head><title>T {n}</title><style>p{{}}</style></head><body>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
