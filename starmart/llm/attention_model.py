@@ -230,42 +230,57 @@ def score_and_rare(weights: dict, counts: Counts, texts: list[np.ndarray], end:
     return (sums[last + 1] - sums[last + 1 - lengths]) / np.log(10), rare
 
 
+class Learner:
+    """Adam over windows that come in portions."""
+
+    def __init__(self, flat: np.ndarray, rate: float) -> None:
+        self.flat, self.rate, self.steps = flat.copy(), rate, 0
+        self.mean, self.spread = np.zeros_like(flat), np.zeros_like(flat)
+
+    def learn(self, counts: Counts, inputs: np.ndarray, targets: np.ndarray) -> None:
+        """One pass over windows of ids (``inputs``) and the ids after them, negative past a text's end."""
+        flat, mean, spread = self.flat, self.mean, self.spread
+        weights = unpack(flat)
+        for start in range(0, len(inputs), BATCH):
+            self.steps += 1
+            part = slice(start, start + BATCH)
+            before, used = inputs[part], targets[part] >= 0
+            wanted = counts.class_of[np.maximum(targets[part], 0)]
+            classes = counts.class_of[before]
+            x, q, k, v, share, total, heads = _attend(weights, classes)
+            share /= total
+            logits = heads @ weights["out"] + counts.guess[counts.row_of[before]]
+            logits -= logits.max(axis=2, keepdims=True)
+            p = np.exp(logits)
+            p /= p.sum(axis=2, keepdims=True)
+            np.put_along_axis(p, wanted[..., None], np.take_along_axis(p, wanted[..., None], 2) - 1, 2)
+            p *= used[..., None] / np.float32(used.sum())
+            change = np.zeros_like(flat)
+            g = unpack(change)
+            g["out"][:] = (heads.transpose(0, 2, 1) @ p).sum(axis=0)
+            d_heads = p @ weights["out"].T
+            d_share = d_heads @ v.transpose(0, 2, 1)
+            d_scores = share * (d_share - (d_share * share).sum(axis=2, keepdims=True))
+            d_scores *= np.float32(WIDTH**-0.5)
+            sides = {
+                "query": d_scores @ k,
+                "key": d_scores.transpose(0, 2, 1) @ q,
+                "value": share.transpose(0, 2, 1) @ d_heads,
+            }
+            d_x = np.zeros_like(x)
+            for name, side in sides.items():
+                g[name][:] = x.reshape(-1, WIDTH).T @ side.reshape(-1, WIDTH)
+                d_x += side @ weights[name].T
+            np.add.at(g["embed"], classes, d_x)
+            g["place"][:] = d_x.sum(axis=0)
+            mean += 0.1 * (change - mean)
+            spread += 0.01 * (change * change - spread)
+            step = mean / (1 - 0.9**self.steps)
+            flat -= self.rate * step / (np.sqrt(spread / (1 - 0.99**self.steps)) + 1e-8)
+
+
 def train(flat, counts: Counts, inputs: np.ndarray, targets: np.ndarray, rate: float) -> np.ndarray:
-    """One pass of Adam over full windows of ids (``inputs``) and the ids after them."""
-    flat = flat.copy()
-    weights, mean, spread = unpack(flat), np.zeros_like(flat), np.zeros_like(flat)
-    for number, start in enumerate(range(0, len(inputs), BATCH), 1):
-        part = slice(start, start + BATCH)
-        before, wanted = inputs[part], counts.class_of[targets[part]]
-        classes = counts.class_of[before]
-        x, q, k, v, share, total, heads = _attend(weights, classes)
-        share /= total
-        logits = heads @ weights["out"] + counts.guess[counts.row_of[before]]
-        logits -= logits.max(axis=2, keepdims=True)
-        p = np.exp(logits)
-        p /= p.sum(axis=2, keepdims=True)
-        np.put_along_axis(p, wanted[..., None], np.take_along_axis(p, wanted[..., None], 2) - 1, 2)
-        p /= wanted.size
-        change = np.zeros_like(flat)
-        g = unpack(change)
-        g["out"][:] = (heads.transpose(0, 2, 1) @ p).sum(axis=0)
-        d_heads = p @ weights["out"].T
-        d_share = d_heads @ v.transpose(0, 2, 1)
-        d_scores = share * (d_share - (d_share * share).sum(axis=2, keepdims=True))
-        d_scores *= np.float32(WIDTH**-0.5)
-        sides = {
-            "query": d_scores @ k,
-            "key": d_scores.transpose(0, 2, 1) @ q,
-            "value": share.transpose(0, 2, 1) @ d_heads,
-        }
-        d_x = np.zeros_like(x)
-        for name, side in sides.items():
-            g[name][:] = x.reshape(-1, WIDTH).T @ side.reshape(-1, WIDTH)
-            d_x += side @ weights[name].T
-        np.add.at(g["embed"], classes, d_x)
-        g["place"][:] = d_x.sum(axis=0)
-        mean += 0.1 * (change - mean)
-        spread += 0.01 * (change * change - spread)
-        step = mean / (1 - 0.9**number)
-        flat -= rate * step / (np.sqrt(spread / (1 - 0.99**number)) + 1e-8)
-    return flat
+    """The weights after one pass over the windows."""
+    learner = Learner(flat, rate)
+    learner.learn(counts, inputs, targets)
+    return learner.flat

@@ -21,8 +21,7 @@ from starmart.llm.subwords import byte_batches, encoder
 # Words and pairs of subwords that tasks hold in memory at most; the rest is joined to the texts.
 FREQUENT_WORDS = 200_000
 FREQUENT_PAIRS = 2_000_000
-# Of its windows every text gives one in so many to each round of training.
-WINDOWS_PER_PICK = 32
+# Of each round of training, which share out every text's windows.
 RATES = (0.01, 0.005, 0.002)
 # Stands for the end of a text among the words, which are never empty.
 END_WORD = b""
@@ -106,39 +105,49 @@ def _average(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"windows": [rows["windows"].sum()], "weights": [weights.astype(np.float32)]})
 
 
+def training_windows(rows: np.ndarray, ids: pa.Array, number: int, end: int):
+    """Inputs and targets of the windows whose turn is in round ``number``; -1 fills partial ones.
+
+    A text's windows take turns from a round that depends on its row, so each has exactly one.
+    """
+    before, after, lengths = _joined(ids, end)
+    begins, used, _ = model.windows(lengths)
+    starts = np.cumsum(lengths) - lengths
+    of = np.searchsorted(starts, begins, "right") - 1
+    turn = (rows[of] + (begins - starts[of]) // model.STEP) % len(RATES) == number
+    places = np.arange(model.WINDOW)
+    at = np.minimum(begins[turn, None] + places, len(after) - 1)
+    return before[at], np.where(places < used[turn, None], after[at], -1)
+
+
 def _train_round(encoded: DataFrame, counts, weights: np.ndarray, number: int, end: int) -> np.ndarray:
     """Every task trains on its texts' windows from the same weights; the results are averaged."""
     shared = encoded.sparkSession.sparkContext.broadcast((counts, weights))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, inputs, targets = TaskContext.get().partitionId(), [], []
+        part, learner, seen = TaskContext.get().partitionId(), None, 0
         random = np.random.default_rng([number, part])
         for batch in batches:
-            if batch.num_rows:
-                before, after, lengths = _joined(batch.column(0), end)
-                begins, used, _ = model.windows(lengths)
-                picked = random.random(len(begins)) * WINDOWS_PER_PICK < 1
-                begins = begins[picked & (used == model.WINDOW)]
-                at = begins[:, None] + np.arange(model.WINDOW)
-                inputs.append(before[at].astype(np.int32))
-                targets.append(after[at].astype(np.int32))
-        if sum(map(len, inputs)):
-            order = random.permutation(sum(map(len, inputs)))
-            learnt, start = shared.value
-            learnt = model.train(
-                start, learnt, np.concatenate(inputs)[order], np.concatenate(targets)[order], RATES[number]
-            )
+            for start in range(0, batch.num_rows, 2048):
+                rows, ids = batch.slice(start, 2048).columns
+                inputs, targets = training_windows(rows.to_numpy(), ids, number, end)
+                learnt, first = shared.value
+                learner = learner or model.Learner(first, RATES[number])
+                order = random.permutation(len(inputs))
+                learner.learn(learnt, inputs[order], targets[order])
+                seen += len(inputs)
+        if seen:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([part % 64], pa.int32()),
-                    pa.array([len(order)], pa.int64()),
-                    pa.array([learnt], pa.list_(pa.float32())),
+                    pa.array([seen], pa.int64()),
+                    pa.array([learner.flat], pa.list_(pa.float32())),
                 ],
                 names=["slot", "windows", "weights"],
             )
 
     schema = "windows long, weights array<float>"
-    found = encoded.select("ids").mapInArrow(learn, f"slot int, {schema}")
+    found = encoded.select("row", "ids").mapInArrow(learn, f"slot int, {schema}")
     means = found.groupBy("slot").applyInPandas(_average, schema).toPandas()
     return _average(means)["weights"][0] if len(means) else weights
 
@@ -229,7 +238,7 @@ def score_likelihood(
 
     Words and pairs of neighbouring subwords are counted over all texts learnt from. The attention
     model's classes and first guesses come from those pairs; its weights are trained where the texts
-    lie, on windows of every text, and averaged after each round. Texts are then scored in
+    lie, on every window of every text, and averaged after each round. Texts are then scored in
     overlapping windows. The most frequent words' probabilities and pairs' counts are held by each
     task, and those of the others are joined to the texts.
 

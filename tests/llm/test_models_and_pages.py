@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from starmart.llm import lm_scoring
 from starmart.llm.attention_model import (
@@ -95,6 +96,29 @@ def test_training_learns_what_pairs_cannot_tell():
     assert score_texts(unpack(weights), counts, [ids[:4000]], 9)[0] > before + 100
 
 
+def test_every_place_is_trained_on():
+    texts = [list(range(length)) for length in (0, 3, WINDOW, 200)]
+    ids = pa.array([np.array(text, "<i4").tobytes() for text in texts], pa.binary())
+    seen = Counter()
+    for number in range(len(lm_scoring.RATES)):
+        inputs, targets = lm_scoring.training_windows(np.arange(4), ids, number, 999)
+        used = targets >= 0
+        seen.update(zip(inputs[used].tolist(), targets[used].tolist(), strict=True))
+    pairs = {pair for text in texts for pair in zip([999, *text], [*text, 999], strict=True)}
+    assert set(seen) == pairs
+
+
+def test_short_texts_train_the_layer():
+    counts, ids = attention_counts()
+    inputs, targets = ids[:640].reshape(20, WINDOW), ids[1:641].reshape(20, WINDOW).copy()
+    targets[:, 5:] = -1
+    weights = train(first_weights(), counts, inputs, targets, 0.02)
+    assert unpack(weights)["out"].any()
+    changed = inputs.copy()
+    changed[:, 5:] = 0
+    assert np.allclose(weights, train(first_weights(), counts, changed, targets, 0.02), atol=1e-5)
+
+
 def test_probabilities_of_the_next_id_sum_to_one():
     """The chance of each id after a text is that of the longer text without its end."""
     counts, _ = attention_counts()
