@@ -17,6 +17,7 @@ _TOKEN = re.compile(
 )
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
+_ARTICLE = re.compile(r"/(?:article|main)(?=[./]|$)")
 
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meta link "
@@ -51,6 +52,11 @@ class Page:
     elements: dict[str, int] = field(default_factory=dict)
 
 
+def in_article(path: str) -> bool:
+    """Whether the path is that of an article or main element, or leads through one."""
+    return _ARTICLE.search(path) is not None
+
+
 def _is_boilerplate(tag: str, words: list[str], path: str) -> bool:
     if tag in BOILERPLATE_TAGS or not BOILERPLATE_WORDS.isdisjoint(words):
         return tag not in ("html", "body", "article", "main")

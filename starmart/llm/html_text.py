@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.html_blocks import parse_page
+from starmart.llm.html_blocks import Page, in_article, parse_page
 from starmart.llm.storage import materialize, text_or_empty
 
 # An element belongs to a template if so many of the host's pages have it.
@@ -27,17 +27,25 @@ def _text_id(path: str, text: str) -> int:
     return np.uint64(xxhash.xxh3_64_intdigest(f"{path}\n{text}")).astype(np.int64).item()
 
 
+def _content_id(page: Page) -> int:
+    """Equal for pages of the same article, or of the same text if they have no article element."""
+    texts = [(in_article(block.path), block.text) for block in page.blocks if not block.boilerplate]
+    inside = [text for within, text in texts if within]
+    return _text_id("", "\n".join(inside or [text for _, text in texts]))
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per page, its elements and texts with their number; the empty path stands for the page."""
     for batch in batches:
-        rows: dict[str, list] = {name: [] for name in ("row", "path", "text_id", "times", "chars")}
+        rows: dict[str, list] = {name: [] for name in ("row", "page", "path", "text_id", "times", "chars")}
 
         def add(*values, rows=rows) -> None:
             for column, value in zip(rows.values(), values, strict=True):
                 column.append(value)
 
-        for i, source in enumerate(batch.column(2)):
+        for i, source in enumerate(batch.column(1)):
             page = parse_page(source.as_py())
+            content = _content_id(page)
             chars: dict[str, int] = {}
             texts: dict[tuple[str, int], int] = {}
             for block in page.blocks:
@@ -45,16 +53,16 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     chars[block.path] = chars.get(block.path, 0) + len(block.text) - block.linked
                     key = block.path, _text_id(block.path, block.text)
                     texts[key] = texts.get(key, 0) + 1
-            add(i, "", None, 1, chars.get("", 0))
+            add(i, content, "", None, 1, chars.get("", 0))
             for path, times in page.elements.items():
-                add(i, path, None, times, max(0, chars.get(path, 0)))
-            for (path, text_id), times in texts.items():
-                add(i, path, text_id, times, 0)
+                add(i, content, path, None, times, max(0, chars.get(path, 0)))
+            for (_, text_id), times in texts.items():
+                add(i, content, "", text_id, times, 0)
         of = pa.array(rows["row"], pa.int64())
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0).take(of),
-                batch.column(1).take(of),
+                pa.array(rows["page"], pa.int64()),
                 pa.array(rows["path"], pa.string()),
                 pa.array(rows["text_id"], pa.int64()),
                 pa.array(rows["times"], pa.int32()),
@@ -104,7 +112,10 @@ def _template(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def page_text(source: str, main: str | None, fixed: set[int]) -> str:
-    """The page's blocks in its main container, without boilerplate and the template's own texts."""
+    """The page's blocks in its main container, without boilerplate and the template's own texts.
+
+    Inside an article element repeated texts are the article's own.
+    """
     page = parse_page(source)
     main = main if main in page.elements else ""
     return "\n".join(
@@ -112,7 +123,7 @@ def page_text(source: str, main: str | None, fixed: set[int]) -> str:
         for block in page.blocks
         if not block.boilerplate
         and (not main or block.path == main or block.path.startswith(f"{main}/"))
-        and not (fixed and _text_id(block.path, block.text) in fixed)
+        and (in_article(block.path) or not fixed or _text_id(block.path, block.text) not in fixed)
     )
 
 
@@ -136,7 +147,7 @@ def extract_main_text(
     Elements and texts that the same pages of a host have equally often form classes; those that
     most pages share make up the host's template. Of its slots, the one that holds most of the pages'
     own text is extracted. Elements marked as menus, footers, adverts, comments and the like are left
-    out everywhere. Sums over pages stand for the occurrence vectors, so a host of any size combines
+    out. Pages of the same content count once. Sums over pages stand for the occurrence vectors, so a host of any size combines
     to one row per element and task.
 
     Returns one row per row of ``pages``: page_id, url, text (blocks joined by line ends) and n_chars.
@@ -148,13 +159,14 @@ def extract_main_text(
     kinds = [pages.schema[name].dataType.simpleString() for name in (id_column, url_column)]
     source = text_or_empty(html_column)
     counted = (
-        pages.select(
-            host.alias("host"), F.xxhash64(id_column, url_column, F.length(source)).alias("page"), source
-        )
+        pages.select(host.alias("host"), source)
         .mapInArrow(
             _occurrences,
             "host string, page long, path string, text_id long, times int, chars long",
         )
+        # Copies of a page count once, or a much copied article would pass for the template.
+        .groupBy("host", "page", "path", "text_id")
+        .agg(F.max("times").alias("times"), F.max("chars").alias("chars"))
         .groupBy("host", "path", "text_id")
         .agg(
             F.count("*").alias("pages"),

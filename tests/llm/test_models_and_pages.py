@@ -191,3 +191,17 @@ def test_article_of_pages(spark):
     assert (found[90].text, found[91].text, found[92].text) == ("", "", "plain text")
     assert found[93].text.startswith("cut off in a") and found[None].text == "a\nb"
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def main_texts(spark, sources: list[str]) -> list[str]:
+    rows = [(i, f"https://one.example/{i}", source) for i, source in enumerate(sources)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [row.text for row in found.orderBy("page_id").collect()]
+
+
+def test_copies_and_shared_paragraphs_stay(spark):
+    copy = "<body><div><p>Only story</p><p>Its end</p></div><script>session={n}</script>"
+    assert set(main_texts(spark, [copy.format(n=n) for n in range(20)])) == {"Only story\nIts end"}
+    shared = "<body><p>Slogan</p><article><p>News {n}</p><p>By our staff</p></article>"
+    found = main_texts(spark, [shared.format(n=n) for n in range(20)])
+    assert found == [f"News {n}\nBy our staff" for n in range(20)]
