@@ -24,7 +24,7 @@ INLINE = frozenset(
     "q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 BOILERPLATE_TAGS = frozenset("head nav footer aside form menu dialog".split())
-# Words in an element's class, id or role that mark what stands around an article.
+# Words in an element's class, id or role that mark what stands around an article, if it holds none.
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disclaimer footer menu modal nav navbar navigation "
@@ -57,15 +57,28 @@ def in_article(path: str) -> bool:
     return _ARTICLE.search(path) is not None
 
 
-def _is_boilerplate(tag: str, words: list[str], path: str) -> bool:
-    if tag in BOILERPLATE_TAGS or not BOILERPLATE_WORDS.isdisjoint(words):
-        return tag not in ("html", "body", "article", "main")
-    return tag == "header" and "/article" not in path and "/main" not in path
+def _is_boilerplate(tag: str, path: str) -> bool:
+    return tag in BOILERPLATE_TAGS or (tag == "header" and not in_article(path))
+
+
+def _is_marked(tag: str, words: list[str], path: str) -> bool:
+    """Whether a word marks the element as boilerplate, should it hold no article."""
+    if tag in ("html", "body", "article", "main") or in_article(path):
+        return False
+    return not BOILERPLATE_WORDS.isdisjoint(words)
 
 
 def parse_page(source: str) -> Page:
-    """Reads ``source`` leniently: unclosed, misnested and cut-off elements are all accepted."""
-    page, stack = Page(), [("", "", False)]
+    """Reads ``source`` leniently: unclosed, misnested and cut-off elements are all accepted.
+
+    Words in names mark boilerplate only around articles: an element that holds an article or main
+    element, or lies in one, is never left out for its name.
+    """
+    page, stack = Page(), [("", "", False, ())]
+    # Marked elements by number, those of them that hold an article, and what lies in marked ones.
+    marked, holders = 0, set()
+    block_marks: list[tuple[int, ...]] = []
+    elements: list[tuple[str, tuple[int, ...]]] = []
     parts: list[str] = []
     links = linked = 0
 
@@ -74,6 +87,7 @@ def parse_page(source: str) -> Page:
         text = " ".join("".join(parts).split())
         if text:
             page.blocks.append(Block(stack[-1][1], text, stack[-1][2], linked))
+            block_marks.append(stack[-1][3])
         parts.clear()
         linked = 0
 
@@ -94,14 +108,14 @@ def parse_page(source: str) -> Page:
             flush()
             links = 0
             if token["end"]:
-                if any(name == tag for name, _, _ in stack):
+                if any(name == tag for name, *_ in stack):
                     while stack.pop()[0] != tag:
                         pass
                 continue
             if stack[-1][0] == "p":
                 stack.pop()
             if tag in _HOLDS_ONE:
-                inner = [name for name, _, _ in stack]
+                inner = [name for name, *_ in stack]
                 holder = max((i for i, n in enumerate(inner) if n in _HOLDS_ONE[tag].split()), default=0)
                 if tag in inner[holder:]:
                     del stack[holder + inner[holder:].index(tag) :]
@@ -109,11 +123,21 @@ def parse_page(source: str) -> Page:
                 continue
             label = " ".join(a or b or c for a, b, c in _LABEL.findall(token["attributes"])).lower()
             words = _WORDS.findall(label)
-            _, above, outside = stack[-1]
+            _, above, outside, marks = stack[-1]
             path = f"{above}/{'.'.join([tag, *words])}"
-            outside = outside or _is_boilerplate(tag, words, above)
-            stack.append((tag, path, outside))
+            outside = outside or _is_boilerplate(tag, above)
+            if _is_marked(tag, words, above):
+                marked += 1
+                marks = (*marks, marked)
+            elif tag in ("article", "main") and not outside:
+                holders.update(marks)
+            stack.append((tag, path, outside, marks))
             if not outside:
-                page.elements[path] = page.elements.get(path, 0) + 1
+                elements.append((path, marks))
     flush()
+    for block, marks in zip(page.blocks, block_marks, strict=True):
+        block.boilerplate = block.boilerplate or not holders.issuperset(marks)
+    for path, marks in elements:
+        if holders.issuperset(marks):
+            page.elements[path] = page.elements.get(path, 0) + 1
     return page

@@ -205,3 +205,11 @@ def test_copies_and_shared_paragraphs_stay(spark):
     shared = "<body><p>Slogan</p><article><p>News {n}</p><p>By our staff</p></article>"
     found = main_texts(spark, [shared.format(n=n) for n in range(20)])
     assert found == [f"News {n}\nBy our staff" for n in range(20)]
+
+
+def test_names_leave_out_nothing_of_an_article(spark):
+    page = """<body><div class="layout has-sidebar"><article><h2 id="search">How to search {n}</h2>
+    <section id="related-work"><p>Earlier work {n}</p></section></article>
+    <div class="sidebar"><p>Weather {n}</p></div></div>"""
+    found = main_texts(spark, [page.format(n=n) for n in range(12)])
+    assert found == [f"How to search {n}\nEarlier work {n}" for n in range(12)]
