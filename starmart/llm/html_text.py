@@ -37,7 +37,7 @@ def _content_id(page: Page) -> int:
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per page, its elements and texts with their number; the empty path stands for the page."""
     for batch in batches:
-        rows: dict[str, list] = {name: [] for name in ("row", "page", "path", "text_id", "times", "chars")}
+        rows: dict[str, list] = {name: [] for name in ("row", "page", "path", "text_id", "times", "chars", "own")}
 
         def add(*values, rows=rows) -> None:
             for column, value in zip(rows.values(), values, strict=True):
@@ -48,16 +48,19 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             content = _content_id(page)
             chars: dict[str, int] = {}
             texts: dict[tuple[str, int], int] = {}
+            own: dict[str, int] = {}
             for block in page.blocks:
                 if not block.boilerplate:
                     chars[block.path] = chars.get(block.path, 0) + len(block.text) - block.linked
                     key = block.path, _text_id(block.path, block.text)
                     texts[key] = texts.get(key, 0) + 1
-            add(i, content, "", None, 1, chars.get("", 0))
+                    if 2 * block.linked < len(block.text):
+                        own[block.path] = _text_id(str(own.get(block.path)), block.text)
+            add(i, content, "", None, 1, chars.get("", 0), own.get(""))
             for path, times in page.elements.items():
-                add(i, content, path, None, times, max(0, chars.get(path, 0)))
+                add(i, content, path, None, times, max(0, chars.get(path, 0)), own.get(path))
             for (_, text_id), times in texts.items():
-                add(i, content, "", text_id, times, 0)
+                add(i, content, "", text_id, times, 0, None)
         of = pa.array(rows["row"], pa.int64())
         yield pa.RecordBatch.from_arrays(
             [
@@ -67,18 +70,20 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(rows["text_id"], pa.int64()),
                 pa.array(rows["times"], pa.int32()),
                 pa.array(rows["chars"], pa.int64()),
+                pa.array(rows["own"], pa.int64()),
             ],
-            names=["host", "page", "path", "text_id", "times", "chars"],
+            names=["host", "page", "path", "text_id", "times", "chars", "own"],
         )
 
 
 def main_container(elements: pd.DataFrame) -> str:
     """The template element that holds the pages' own text.
 
-    ``elements`` has path, chars, once (never twice in a page) and vector (equal for elements that
-    the same pages have equally often). Elements of one vector form a class. From the page down,
+    ``elements`` has path, chars, once (never twice in a page), varies (its text differs between pages)
+    and vector (equal for elements that the same pages have equally often). Elements of one vector form a class. From the page down,
     the search enters the fullest single element of a class of two or more, while it holds most of
-    the text; it ends at an article.
+    the text; it ends at an article, and where text that varies stands beside the fullest element,
+    unless that leads to an article.
     """
     held = dict.fromkeys(["", *elements["path"]], 0)
     for path, chars in zip(elements["path"], elements["chars"], strict=True):
@@ -93,6 +98,7 @@ def main_container(elements: pd.DataFrame) -> str:
         for path in elements["path"][elements["once"] & shared]
         if path.rpartition("/")[2].split(".")[0] in CONTAINERS
     ]
+    varying = list(elements["path"][elements["varies"]])
     main = ""
     while True:
         tag = main.rpartition("/")[2].split(".")[0]
@@ -100,6 +106,10 @@ def main_container(elements: pd.DataFrame) -> str:
         fullest = max(inner, key=lambda path: (held[path], -len(path)), default=None)
         if tag in ("article", "main") or not fullest or held[fullest] < MAIN_SHARE * held[main]:
             return main
+        to_article = any(in_article(path) for path in single if f"{path}/".startswith(f"{fullest}/"))
+        beside = (path for path in varying if f"{path}/".startswith(f"{main}/"))
+        if not to_article and any(not f"{path}/".startswith(f"{fullest}/") for path in beside):
+            return main
         main = fullest
 
 
@@ -162,17 +172,19 @@ def extract_main_text(
         pages.select(host.alias("host"), source)
         .mapInArrow(
             _occurrences,
-            "host string, page long, path string, text_id long, times int, chars long",
+            "host string, page long, path string, text_id long, times int, chars long, own long",
         )
         # Copies of a page count once, or a much copied article would pass for the template.
         .groupBy("host", "page", "path", "text_id")
-        .agg(F.max("times").alias("times"), F.max("chars").alias("chars"))
+        .agg(F.max("times").alias("times"), F.max("chars").alias("chars"), F.max("own").alias("own"))
         .groupBy("host", "path", "text_id")
         .agg(
             F.count("*").alias("pages"),
             F.sum(F.xxhash64("page", "times").cast("decimal(38,0)")).cast("string").alias("vector"),
             (F.max("times") == 1).alias("once"),
             F.sum("chars").alias("chars"),
+            # A single page cannot tell its own text from a template's.
+            ((F.count("own") > 0) & ((F.count("*") == 1) | (F.min("own") != F.max("own")))).alias("varies"),
         )
     )
     counted = materialize(counted, "page-tokens")

@@ -213,3 +213,10 @@ def test_names_leave_out_nothing_of_an_article(spark):
     <div class="sidebar"><p>Weather {n}</p></div></div>"""
     found = main_texts(spark, [page.format(n=n) for n in range(12)])
     assert found == [f"How to search {n}\nEarlier work {n}" for n in range(12)]
+
+
+def test_lead_beside_the_story_stays(spark):
+    page = """<body><div class="top"><p>Slogan</p></div><div class="page"><div class="lead"><p>Lead {n}</p>
+    </div><div class="story"><p>The story {n} is longer than its lead</p></div></div>"""
+    found = main_texts(spark, [page.format(n=n) for n in range(12)])
+    assert found == [f"Lead {n}\nThe story {n} is longer than its lead" for n in range(12)]
