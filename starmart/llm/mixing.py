@@ -11,7 +11,6 @@ from starmart.llm.order import unit_hash
 from starmart.llm.storage import materialize, text_or_empty
 
 BLOCKS = 256
-MOST_SOURCES = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -19,11 +18,16 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\S+")).cast("long")
 
 
-def temperature_weights(tokens: dict, exponent: float) -> dict:
-    """Each source's share of ``tokens`` to the power ``exponent``, made to sum to 1."""
+def temperature_weights(tokens: dict, exponent: float, number: dict | None = None) -> dict:
+    """Each source's share of ``tokens`` to the power ``exponent``, made to sum to 1.
+
+    An entry can stand for several equal sources, as many as ``number`` says; its weight is that of
+    one of them.
+    """
     most = max(tokens.values())
     powers = {source: (count / most) ** exponent for source, count in tokens.items()}
-    return {source: power / sum(powers.values()) for source, power in powers.items()}
+    total = sum(power * (number[source] if number else 1) for source, power in powers.items())
+    return {source: power / total for source, power in powers.items()}
 
 
 def passes_needed(tokens: dict, weights: dict) -> dict:
@@ -32,12 +36,17 @@ def passes_needed(tokens: dict, weights: dict) -> dict:
     return {source: max(1.0, weights[source] * budget / tokens[source]) for source in tokens}
 
 
-def entropy(weights: dict) -> float:
-    return -sum(w * math.log(w) for w in weights.values() if w > 0)
+def entropy(weights: dict, number: dict | None = None) -> float:
+    return -sum(
+        w * math.log(w) * (number[source] if number else 1) for source, w in weights.items() if w > 0
+    )
 
 
 def find_exponent(
-    tokens: dict, most_passes: float | None = 2.0, target_entropy: float | None = None
+    tokens: dict,
+    most_passes: float | None = 2.0,
+    target_entropy: float | None = None,
+    number: dict | None = None,
 ) -> float:
     """The exponent in [0, 1] that meets the target, by bisection.
 
@@ -47,9 +56,9 @@ def find_exponent(
     """
 
     def too_even(exponent: float) -> bool:
-        weights = temperature_weights(tokens, exponent)
+        weights = temperature_weights(tokens, exponent, number)
         if target_entropy is not None:
-            return entropy(weights) > target_entropy
+            return entropy(weights, number) > target_entropy
         return max(passes_needed(tokens, weights).values()) > most_passes
 
     low, high = 0.0, 1.0
@@ -61,19 +70,23 @@ def find_exponent(
     return high
 
 
-def _source_plan(totals: dict, most_passes, target_entropy) -> list[tuple]:
-    """Per source: whole passes, words of its last partial pass, passes in all, weight."""
-    tokens = {source: words for source, words in totals.items() if words}
+def _plan_by_size(number: dict[int, int], most_passes, target_entropy) -> list[tuple]:
+    """Per size in words: whole passes, words of the last partial pass, passes in all, weight.
+
+    ``number`` is how many sources have each size. Sources of one size are treated alike.
+    """
+    tokens = {words: words for words in number if words}
     if not tokens:
-        return [(source, 1, 0, 1.0, 0.0) for source in totals]
-    weights = temperature_weights(tokens, find_exponent(tokens, most_passes, target_entropy))
+        return [(words, 1, 0, 1.0, 0.0) for words in number]
+    exponent = find_exponent(tokens, most_passes, target_entropy, number)
+    weights = temperature_weights(tokens, exponent, number)
     passes = passes_needed(tokens, weights)
     rows = []
-    for source, words in totals.items():
-        times = passes.get(source, 1.0)
+    for words in number:
+        times = passes.get(words, 1.0)
         whole = math.floor(times + 1e-9)
         part = round(max(0.0, times - whole) * words)
-        rows.append((source, whole, part, times, weights.get(source, 0.0)))
+        rows.append((words, whole, part, times, weights.get(words, 0.0)))
     return rows
 
 
@@ -98,7 +111,8 @@ def mix_sources(
     words, pass (from 0), weight (the source's share of the mix) and position (from 0 to 1; reading
     by it keeps the proportions all along). Null sources are a source of their own. A null or empty
     text has no words, and a source without words is read once. Repeated rows are taken together.
-    An empty table gives an empty result. More than 10,000 sources raise an error.
+    An empty table gives an empty result. There may be any number of sources: only their distinct
+    sizes are collected, of which n words allow no more than the square root of 2n.
     """
     spark = docs.sparkSession
     source = F.col(source_column)
@@ -109,21 +123,25 @@ def mix_sources(
         docs.groupBy(source.alias("source"), block.alias("block")).agg(F.sum(words).alias("words")),
         "source-blocks",
     )
-    found = blocks.groupBy("source").agg(F.sum("words")).limit(MOST_SOURCES + 1).collect()
-    if len(found) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    kind = docs.schema[source_column].dataType.simpleString()
-    plan = spark.createDataFrame(
-        _source_plan(dict(found), most_passes, target_entropy),
-        f"of {kind}, whole int, part long, times double, weight double",
+    sizes = blocks.groupBy("source").agg(F.sum("words").alias("size"))
+    number = dict(sizes.groupBy("size").agg(F.count("*")).collect())
+    by_size = spark.createDataFrame(
+        _plan_by_size(number, most_passes, target_entropy),
+        "size long, whole int, part long, times double, weight double",
+    )
+    # Stored tables have a known size, so Spark broadcasts them only if they are small.
+    plan = materialize(
+        sizes.join(by_size, "size").select(F.col("source").alias("of"), "whole", "part", "times", "weight"),
+        "source-plan",
     )
 
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    ends = (
+    ends = materialize(
         blocks.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-        .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))
+        .join(plan, F.col("source").eqNullSafe(F.col("of")))
         .filter("part > 0 AND before <= part AND before + words > part")
-        .select("of", F.col("block").alias("end_block"), (F.col("part") - F.col("before")).alias("left"))
+        .select("of", F.col("block").alias("end_block"), (F.col("part") - F.col("before")).alias("left")),
+        "last-blocks",
     )
     running = Window.partitionBy("of").orderBy("order")
     cuts = (
@@ -131,7 +149,7 @@ def mix_sources(
             source.alias("source"), order.alias("order"), block.alias("block"), F.col(text_column)
         )
         .join(
-            F.broadcast(ends),
+            ends,
             F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("end_block")),
         )
         .withColumn("used", F.sum(words).over(running))
@@ -140,7 +158,7 @@ def mix_sources(
         .withColumnRenamed("of", "cut_of")
     )
     # One row per source from here on.
-    last = plan.join(F.broadcast(cuts), F.col("of").eqNullSafe(F.col("cut_of")), "left").select(
+    last = plan.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")), "left").select(
         "of",
         "whole",
         "times",
@@ -150,6 +168,7 @@ def mix_sources(
         .alias("below"),
         F.coalesce("cut", F.lit(-1.0)).alias("cut"),
     )
+    last = materialize(last, "source-passes")
     again = (F.col("order") < F.col("below")) | (F.col("order") <= F.col("cut"))
     # A partial pass takes up as much of the mix as it holds of a whole one.
     part = F.col("order") / F.greatest("below", "cut") * (F.col("times") - F.col("whole"))
@@ -163,7 +182,7 @@ def mix_sources(
             source.alias("source"),
             order.alias("order"),
         )
-        .join(F.broadcast(last), F.col("source").eqNullSafe(F.col("of")))
+        .join(last, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("whole") - 1 + again.cast("int"))))
         .select(
             "document",

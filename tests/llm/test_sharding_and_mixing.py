@@ -88,6 +88,16 @@ def test_mix_keeps_every_document_and_the_weights(spark):
     assert mix_sources(table.limit(0)).count() == 0
 
 
+def test_mix_of_very_many_sources(spark):
+    table = spark.range(12_000).selectExpr(
+        "id doc_id", "repeat('word ', int(1 + id % 3)) text", "concat('host', id) source"
+    )
+    found = mix_sources(table, most_passes=1.5).select("document.doc_id", "mix.weight", "mix.pass")
+    once = found.filter("pass = 0").collect()
+    assert len(once) == len({row.doc_id for row in once}) == 12_000
+    assert abs(sum(row.weight for row in once) - 1) < 1e-9
+
+
 def test_shards_and_mixes_run_no_python_in_tasks():
     for module in (mixing, order, sharding, storage):
         source = inspect.getsource(module)
