@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm import (
     embedding_dedup,
@@ -12,10 +13,14 @@ from starmart.llm import (
     mixing,
     near_dedup,
     packing,
+    personal_data,
     quality,
     sharding,
+    token_alignment,
     token_counts,
+    whitening,
 )
+from starmart.llm.storage import materialize
 from starmart.session import table_path
 
 
@@ -74,3 +79,35 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences of 1,024 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, with a digest of their groups."""
+    aligned = token_alignment.align_tokens(_table(spark, tables_dir, "documents"))
+    has_tokens = F.col("n_a") > 0
+    digest = F.when(has_tokens, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    # A group closes where tokens of both sides end together, so each holds exactly one link.
+    groups = F.col("n_links").alias("n_groups")
+    links = aligned.select("doc_id", "n_a", "n_b", groups, "n_links", digest, "same_links", "other_links")
+    return token_alignment.with_link_statistics(materialize(links, "aligned-tokens"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's first eight whitened components, a row for each."""
+    whitened = whitening.whiten(_table(spark, tables_dir, "embeddings"))
+    place = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "of")
+    return whitened.select("vec_id", "n", "deviation", "identity_error", place).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "of.whitened",
+        "of.explained",
+        "identity_error",
+    )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in every document, with a digest of what the fixed formats find."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    return found.withColumn("base_sha256", F.sha2("fixed", 256)).drop("fixed")

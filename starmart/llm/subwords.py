@@ -60,10 +60,11 @@ class SubwordEncoder:
     """Encodes with ``<folder>/<name>.json`` and its rank file ``<folder>/<name>.tiktoken``.
 
     No begin or end tokens are added, nothing is truncated or padded, and special strings inside a
-    text become their special ids, which is the default of `tokenizers`.
+    text become their special ids, which is the default of `tokenizers`. Without ``special_strings``
+    they are encoded like any other text.
     """
 
-    def __init__(self, name: str, folder: str | None = None):
+    def __init__(self, name: str, folder: str | None = None, special_strings: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import tiktoken
         from tokenizers import Tokenizer
@@ -71,12 +72,19 @@ class SubwordEncoder:
         self._exact = Tokenizer.from_file(tokenizer_file(f"{name}.json", folder))
         self._exact.no_truncation()
         self._exact.no_padding()
+        self._exact.encode_special_tokens = not special_strings
         with open(tokenizer_file(f"{name}.tiktoken", folder), "rb") as lines:
             ranks = {base64.b64decode(k): int(v) for k, v in map(bytes.split, lines)}
         self._fast = tiktoken.Encoding(
             name, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
 
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for, by id."""
+        ranked = [self._fast.decode_single_token_bytes(i) for i in range(self._fast.n_vocab)]
+        special = range(len(ranked), self._exact.get_vocab_size())
+        return ranked + [self._exact.id_to_token(i).encode() for i in special]
+
     def _encode_piece(self, piece: str) -> np.ndarray:
         if needs_exact_library(piece):
             ids = self._exact.encode(piece, add_special_tokens=False).ids
