@@ -25,6 +25,8 @@ from starmart.llm.subwords import LONG_TEXT, SubwordEncoder, byte_batches, token
 
 # Stands for a space inside the pieces of a sentencepiece vocabulary.
 SPACE_MARK = "▁"
+# The listed groups take several times the space of their texts, so a task holds few texts at once.
+SLICE_BYTES = 1 << 20
 _PIECE_CUT = re.compile(f"(?<=[^ {SPACE_MARK}])(?= [^ {SPACE_MARK}])")
 _COMMA, _BAR, _SEMICOLON = b",|;"
 
@@ -92,9 +94,10 @@ class Aligner:
         whole = f" {text}"
         a, b = self._a.encode(whole).astype(np.int64), self._b.encode(text)
         spelled = whole.encode()
-        if any(b"".join(map(x.__getitem__, y.tolist())) != spelled for x, y in ((self._a_bytes, a), (self._b_bytes, b))):
-            return 0, 0, "", b"", b""
         at_a, at_b = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
+        # A has a token for every byte, so it always spells the text back. B may stumble over some characters.
+        if at_a[-1] != len(spelled) or b"".join(map(self._b_bytes.__getitem__, b.tolist())) != spelled:
+            return 0, 0, "", b"", b""
         is_end = np.zeros((2, len(spelled) + 1), bool)
         is_end[0, at_a] = is_end[1, at_b] = True
         ends_a, ends_b = is_end[1, at_a], is_end[0, at_b]
@@ -148,7 +151,7 @@ def align_tokens(
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(a, b, folder).align
         for batch in batches:
-            for start, end in byte_batches(pc.binary_length(batch["text"]).to_pylist()):
+            for start, end in byte_batches(pc.binary_length(batch["text"]).to_pylist(), SLICE_BYTES):
                 part = batch.slice(start, end - start)
                 found = [align(text) for text in part["text"].to_pylist()]
                 n_a, n_b, groups, same, other = (list(x) for x in zip(*found, strict=True))
