@@ -333,10 +333,10 @@ def snapshot_export(spark: SparkSession, tables_dir: str, as_of: dt.datetime | N
 
 
 def snapshot_export_configs(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Build the config table from the put log and export it as one snapshot; return it read back."""
+    """Build the config table from the put log, store it, and export it as one snapshot; return it read back."""
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
     prefix = new_run_dir(spark, "keyvalue")
-    configs = keyed.upsert_configs(tables.envelopes(spark, tables_dir))
+    configs = upsert_config_items(spark, tables_dir)
     count, path = snapshots.export_snapshot(configs, prefix, routing.SNAPSHOT_TABLE_NAMES["config"], as_of)
     log.info("snapshot_export_configs: %d items exported to %s", count, path)
     if path is None:
@@ -351,15 +351,11 @@ def snapshot_export_events(
     as_of: dt.datetime | None = None,
     prefix: str | None = None,
 ) -> DataFrame:
-    """Build a keyed table (event, sensor or config) from the put log and export it as one snapshot
-    under ``prefix``; return it read back."""
+    """Build a keyed table (event, sensor or config) from the put log, store it, and export it as one
+    snapshot under ``prefix``; return it read back."""
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
-    envelopes = tables.envelopes(spark, tables_dir)
-    items = {
-        "event": lambda: keyed.upsert_events(envelopes),
-        "config": lambda: keyed.upsert_configs(envelopes),
-        "sensor": lambda: keyed.upsert_sensors(envelopes, tables.sensor_state(spark, tables_dir)),
-    }[table]()
+    upserts = {"event": upsert_event_items, "config": upsert_config_items, "sensor": upsert_sensor_items}
+    items = upserts[table](spark, tables_dir)
     count, path = snapshots.export_snapshot(
         items, prefix or new_run_dir(spark, "keyvalue"), routing.SNAPSHOT_TABLE_NAMES[table], as_of
     )

@@ -416,10 +416,10 @@ def specialization_treatment_revenue(facts: DataFrame, dim_dentist: DataFrame, d
     dimensions (one row per id) are broadcast when a count shows them small; otherwise they shuffle.
     """
     rows = kpi_rows(facts).where(F.col("dentist_id").isNotNull() & F.col("treatment_id").isNotNull())
-    dentists = broadcast_if_small(dim_dentist.where(F.col("dentist_id").isNotNull()).select("dentist_id", "specialization"))
-    treatments = broadcast_if_small(
-        dim_treatment.where(F.col("treatment_id").isNotNull()).select("treatment_id", "treatment_name")
-    )
+    dentists = dim_dentist.where(F.col("dentist_id").isNotNull()).select("dentist_id", "specialization")
+    dentists = broadcast_if_small(dentists, materialize=True)
+    treatments = dim_treatment.where(F.col("treatment_id").isNotNull()).select("treatment_id", "treatment_name")
+    treatments = broadcast_if_small(treatments, materialize=True)
     joined = rows.join(dentists, "dentist_id").join(treatments, "treatment_id")
     return joined.groupBy("specialization", "treatment_name").agg(
         F.count(F.lit(1)).alias("n_appointments"),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.schemas import FACT_COLUMNS
+from starmart.schemas import FACT_COLUMNS, LINES_SCHEMA
 from starmart.sources import staged_csv
 from starmart.sources.text_files import numbered_lines
 
@@ -68,5 +68,10 @@ def load_csv_files(
     work_dir: str,
     binding: str = "name",
 ) -> LoadResult:
-    """``load_staged_csv`` over CSV files under ``path`` (read as numbered lines)."""
-    return load_staged_csv(spark, numbered_lines(spark, path), fact_path, work_dir, binding)
+    """``load_staged_csv`` over CSV files under ``path``.
+
+    Their numbered lines are stored once; headers, data and report are read from there.
+    """
+    numbered_lines(spark, path).write.mode("errorifexists").parquet(f"{work_dir}/lines")
+    lines = spark.read.schema(LINES_SCHEMA).parquet(f"{work_dir}/lines")
+    return load_staged_csv(spark, lines, fact_path, work_dir, binding)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import spread
 from starmart.schemas import LINES_SCHEMA
+from starmart.session import shared_dir
 from starmart.sources import staged_csv
 from starmart.streaming.common import (
     committed_attempt,
@@ -39,7 +40,10 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str
     if committed_attempt(spark, f"{target}/batch_id={batch_id}") is not None:
         return
     require_first_lines(batch)
-    loaded = staged_csv.accepted_rows(staged_csv.bind_by_name(spread(batch)))
+    shared_dir(spark)
+    # The bound lines tell which files are bad and are then loaded, so they are kept: each is parsed once.
+    bound = staged_csv.bind_by_name(spread(batch)).drop("line").checkpoint(eager=True)
+    loaded = staged_csv.accepted_rows(bound)
     write_batch_once(spark, f"{target}/batch_id={batch_id}", lambda path: loaded.write.parquet(path))
 
 

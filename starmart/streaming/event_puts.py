@@ -8,6 +8,9 @@ dataset itself is the de-duplication state: a replayed batch finds its rows alre
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,22 +39,18 @@ def _utc_month(ts):
     return F.date_format(day, "yyyy-MM")
 
 
-def parsed_puts(envelopes: DataFrame) -> DataFrame:
-    """Accepted event puts of a batch, each seq once, parsed, with their put month."""
-    puts = jsontext.with_parsed_column(routing.event_puts(envelopes), "Data", "d")
-    return puts.select(
-        "seq", "PK", *event_payload(F.col("Data"), F.col("d")), _utc_month(F.col("put_time")).alias("put_month")
-    )
-
-
 def append_new(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    """Append the batch's parsed puts whose seq the target does not hold yet."""
-    new = parsed_puts(batch)
+    """Parse and append the batch's accepted puts whose seq the target does not hold yet."""
+    new = routing.event_puts(batch).withColumn("put_month", _utc_month(F.col("put_time")))
     if path_exists(spark, target):
-        # The months a batch spans are few; naming them prunes the sink to those folders.
-        months = [r[0] for r in new.select("put_month").distinct().collect()]
-        held = spark.read.schema(SINK_SCHEMA).parquet(target).where(F.col("put_month").isin(months)).select("put_month", "seq")
-        new = new.join(held, ["put_month", "seq"], "left_anti")
+        # The months a batch spans are few. Naming them and their seqs lets the sink skip folders and files.
+        month = _utc_month(F.col("put_time")).alias("put_month")
+        spans = batch.groupBy(month).agg(F.min("seq").alias("low"), F.max("seq").alias("high")).collect()
+        touched = [(F.col("put_month") == s.put_month) & F.col("seq").between(s.low, s.high) for s in spans]
+        held = spark.read.schema(SINK_SCHEMA).parquet(target).where(reduce(or_, touched, F.lit(False)))
+        new = new.join(held.select("put_month", "seq"), ["put_month", "seq"], "left_anti")
+    parsed = jsontext.with_parsed_column(new, "Data", "d")
+    new = parsed.select("seq", "PK", *event_payload(F.col("Data"), F.col("d")), "put_month")
     new.sortWithinPartitions("put_month").write.mode("append").partitionBy("put_month").parquet(target)
 
 
