@@ -312,6 +312,11 @@ def sensor_error_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.sensor_error_outages(tables.envelopes(spark, tables_dir))
 
 
+def users_during_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor outage with the user sessions and users that it overlaps."""
+    return keyed.users_during_outages(tables.envelopes(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Keyed store: JSON Lines snapshots
 

@@ -60,19 +60,28 @@ def previous_in_key(
     return joined.select(*df.columns, *prev)
 
 
-def count_in_key(
-    df: DataFrame, key: str, order: str, condition: Column, name: str, partitions: int | None = None
+def sums_in_key(
+    df: DataFrame, key: str, order: str, sums: dict[str, Column], partitions: int | None = None
 ) -> DataFrame:
-    """``df`` plus ``name``: how many rows of the same ``key``, up to this one by ``order``, meet
-    ``condition``. Neither ``key`` nor ``order`` may be NULL, and ``order`` must not repeat in a key."""
-    ranged = _sliced(df.withColumn("_one", condition.cast("bigint")), key, order, partitions)
+    """``df`` plus a column for each of ``sums``: the sum of its whole numbers over the rows of the same
+    ``key`` up to this one by ``order``. Neither ``key`` nor ``order`` may be NULL; where ``order`` repeats
+    in a key, any of those rows may come first."""
+    added = {f"_sum_{name}": value.cast("bigint") for name, value in sums.items()}
+    ranged = _sliced(df.withColumns(added), key, order, partitions)
     so_far = Window.partitionBy("_slice", key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_here", F.sum("_one").over(so_far))
+    local = ranged.withColumns({c: F.sum(c).over(so_far) for c in added})
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = (
-        ranged.groupBy("_slice", key)
-        .agg(F.sum("_one").alias("_sum"))
-        .select("_slice", key, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    slices = ranged.groupBy("_slice", key).agg(*[F.sum(c).alias(c) for c in added])
+    before = slices.select(
+        "_slice", key, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before{c}") for c in added]
     )
     joined = local.join(before, ["_slice", key])
-    return joined.select(*df.columns, (F.col("_here") + F.col("_before")).alias(name))
+    return joined.select(*df.columns, *[(F.col(f"_sum_{n}") + F.col(f"_before_sum_{n}")).alias(n) for n in sums])
+
+
+def count_in_key(
+    df: DataFrame, key: str, order: str, condition: Column, name: str, partitions: int | None = None
+) -> DataFrame:
+    """``df`` plus ``name``: how many rows of the same ``key``, up to this one by ``order``, meet
+    ``condition``. Neither ``key`` nor ``order`` may be NULL, and ``order`` must not repeat in a key."""
+    return sums_in_key(df, key, order, {name: condition}, partitions)

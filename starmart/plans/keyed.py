@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import jsontext
 from starmart.operators import routing
+from starmart.operators.overlaps import count_overlaps
 from starmart.operators.sequence import count_in_key, previous_in_key
 from starmart.operators.upsert import last_write_wins
 from starmart.sources.export_lines import event_payload
@@ -163,8 +164,8 @@ def sensor_error_outages(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def user_sessions(envelopes: DataFrame) -> DataFrame:
-    """Each Login with the Logout that ended its session, if one did, and the user's puts in between.
+def _login_stretches(envelopes: DataFrame) -> DataFrame:
+    """Each login (``opened``) with the same user's next login or logout (``closed``) and the puts in between.
 
     A user's logins and logouts cut the log into stretches. Each of them opens one and closes the one
     before, so it is counted with both, and every stretch that a login opened is a session.
@@ -185,8 +186,13 @@ def user_sessions(envelopes: DataFrame) -> DataFrame:
             F.count_if(role == "within").alias("n_actions"),
         )
     )
+    return stretches.where(F.col("opened.kind") == "login")
+
+
+def user_sessions(envelopes: DataFrame) -> DataFrame:
+    """Each Login with the Logout that ended its session, if one did, and the user's puts in between."""
     logged_out = F.col("closed.kind") == "logout"
-    return stretches.where(F.col("opened.kind") == "login").select(
+    return _login_stretches(envelopes).select(
         F.col("opened.seq").alias("login_seq"),
         "user_name",
         F.col("opened.event_time").alias("login_time"),
@@ -196,6 +202,22 @@ def user_sessions(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def users_during_outages(envelopes: DataFrame) -> DataFrame:
+    """Per sensor outage, how many user sessions it overlaps and of how many users.
+
+    Both are placed by put order. A session lasts until its user's next login or logout, and what nothing
+    ends lasts to the end of the log.
+    """
+    outages = sensor_error_outages(envelopes).select(F.col("first_seq").alias("start"), "ID", F.col("end_seq").alias("end"))
+    sessions = _login_stretches(envelopes).select(
+        "user_name", F.col("opened.seq").alias("start"), F.col("closed.seq").alias("end")
+    )
+    counted = count_overlaps(outages, sessions, "user_name")
+    return counted.select(
+        F.col("start").alias("first_seq"), "ID", F.col("n_others").alias("n_sessions"), F.col("n_groups").alias("n_users")
+    )
+
+
 def route_summary(routed: DataFrame) -> DataFrame:
     """Accepted routed items: table_name, item_key and seq."""
     return routed.where(F.col("reason").isNull()).select("table_name", "item_key", "seq")
@@ -329,6 +351,16 @@ SELECT seq AS login_seq, user_name, event_time AS login_time,
 FROM c WHERE kind = 'login'
 """
 
+USERS_DURING_OUTAGES_SQL = f"""
+WITH o AS ({SENSOR_ERROR_OUTAGES_SQL}),
+c AS (SELECT user_name, seq, lower(action) AS kind, lead(seq) OVER (PARTITION BY user_name ORDER BY seq) AS until
+      FROM ({PARSE_EVENT_PUTS_SQL}) WHERE data_ok AND user_name IS NOT NULL AND lower(action) IN ('login', 'logout')),
+s AS (SELECT * FROM c WHERE kind = 'login')
+SELECT o.first_seq, o.ID, count(s.seq) AS n_sessions, count(DISTINCT s.user_name) AS n_users
+FROM o LEFT JOIN s ON (s.seq < o.end_seq OR o.end_seq IS NULL) AND (s.until > o.first_seq OR s.until IS NULL)
+GROUP BY o.first_seq, o.ID
+"""
+
 SNAPSHOT_EXPORT_SQL = "SELECT ID, Timestamp, CAST(SensorValue AS DOUBLE) AS SensorValue, Status, seq FROM sensor_state"
 
 SNAPSHOT_EXPORT_CONFIGS_SQL = UPSERT_CONFIG_ITEMS_SQL
