@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import checks, routing
 from starmart.operators.publish import publish_table, register_parquet_view
-from starmart.plans import dimensions, facts, financials, ingest, keyed, warehouse
+from starmart.plans import dimensions, facts, financials, ingest, keyed, patients, warehouse
 from starmart.session import new_run_dir, table_path
 from starmart.sources import export_lines, snapshots, staged_csv, tables
 from starmart.streaming import csv_ingest, event_puts, snapshots as periodic
@@ -134,6 +134,29 @@ def patient_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return financials.patient_cohort_retention(tables.facts(spark, tables_dir))
 
 
+def kpi_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPI rows and money by specialization, treatment and month, with all subtotals and the total."""
+    return patients.kpi_subtotals(tables.facts(spark, tables_dir))
+
+
+def frequent_treatment_sets(spark: SparkSession, tables_dir: str, min_share: float = 0.2) -> DataFrame:
+    """Every set of treatments that a large share of patients has had."""
+    return patients.frequent_treatment_sets(tables.facts(spark, tables_dir), min_share)
+
+
+def treatment_payment_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per treatment, the exact median and 95th percentile of patients' payments."""
+    return patients.treatment_payment_percentiles(tables.facts(spark, tables_dir))
+
+
+def patients_in_month_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary of each month's patients; return how many came in every range of months."""
+    path = new_run_dir(spark, "patients_by_month")
+    return patients.patients_in_month_ranges(
+        patients.store_month_summaries(spark, tables.facts(spark, tables_dir), path)
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Data checks
 
@@ -475,6 +498,13 @@ def csv_binding_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_csv.binding_mismatches(tables.csv_lines(spark, tables_dir))
 
 
+def staged_file_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staged file, how many of its appointments are stored already or also come in another file."""
+    lines = tables.csv_lines(spark, tables_dir)
+    valid = staged_csv.valid_rows(staged_csv.bind_by_name(lines))
+    return staged_csv.file_overlaps(lines, valid, tables.facts(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Streaming jobs (here run once over everything available; pass a processing time to keep running)
 

@@ -159,6 +159,36 @@ def binding_mismatches(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_overlaps(lines: DataFrame, valid: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per staged file, how many of its appointment ids are stored already or come in other files too.
+
+    ``valid`` holds the files' valid rows. The file that shares most ids with it is named as closest, of
+    several the first by name. Ids that the same files hold are counted together first, so a file staged
+    twice costs one pair of files, not one per id. The number of pairs is that of files sharing an id.
+    """
+    staged = valid.select("appointment_id", "file_name", F.lit(False).alias("stored"))
+    known = facts.select("appointment_id", F.lit(None).cast("string").alias("file_name"), F.lit(True).alias("stored"))
+    ids = staged.union(known).where("appointment_id IS NOT NULL").groupBy("appointment_id")
+    held = ids.agg(F.array_sort(F.collect_set("file_name")).alias("files"), F.max("stored").alias("stored"))
+    held = held.where(F.size("files") > 0).groupBy("files", "stored").agg(F.count(F.lit(1)).alias("n"))
+    held = held.withColumn("file_name", F.explode("files"))
+    counts = held.groupBy("file_name").agg(
+        F.sum("n").alias("n_ids"),
+        F.sum(F.when(F.col("stored"), F.col("n"))).alias("n_stored"),
+        F.sum(F.when(F.size("files") > 1, F.col("n"))).alias("n_in_other_files"),
+    )
+    pairs = held.where(F.size("files") > 1).select("file_name", F.explode("files").alias("other"), "n")
+    pairs = pairs.where("file_name <> other").groupBy("file_name", "other").agg(F.sum("n").alias("n_shared"))
+    most = F.min(F.struct((-F.col("n_shared")).alias("fewer"), "other"))
+    closest = pairs.groupBy("file_name").agg(most.alias("most")).select(
+        "file_name", F.col("most.other").alias("closest_file"), (-F.col("most.fewer")).alias("n_shared")
+    )
+    every = lines.select("file_name").distinct().join(counts, "file_name", "left").join(closest, "file_name", "left")
+    zero = {c: F.coalesce(c, F.lit(0)) for c in ("n_ids", "n_stored", "n_in_other_files", "n_shared")}
+    columns = ["file_name", "n_ids", "n_stored", "n_in_other_files", "closest_file", "n_shared"]
+    return every.withColumns(zero).select(columns)
+
+
 # The same results in DuckDB SQL, over the stored ``appointment_csv_lines`` table.
 _DUCK_FIELD = """CASE WHEN length(trim(f)) >= 2 AND starts_with(trim(f), '"') AND ends_with(trim(f), '"')
      THEN trim(replace(substr(trim(f), 2, length(trim(f)) - 2), '""', '"')) ELSE trim(f) END"""
@@ -237,3 +267,20 @@ SELECT file_name, array_to_string(names, ',') AS header, CAST(len(names) AS INTE
                                    lambda x: lower(trim(x))) AS names
   FROM appointment_csv_lines WHERE line_no = 1)
 WHERE array_to_string(names, ',') <> '{",".join(FACT_COLUMNS)}'"""
+
+
+# Over ``appointments`` too.
+FILE_OVERLAPS_SQL = f"""
+WITH f AS (SELECT DISTINCT file_name FROM appointment_csv_lines),
+i AS (SELECT DISTINCT file_name, appointment_id AS id FROM ({CONVERT_TO_PARQUET_SQL})),
+s AS (SELECT DISTINCT appointment_id AS id FROM appointments),
+h AS (SELECT id, count(*) AS n_files FROM i GROUP BY id),
+c AS (SELECT i.file_name, count(*) AS n_ids, count(s.id) AS n_stored, count(*) FILTER (n_files > 1) AS n_in_other_files
+      FROM i JOIN h USING (id) LEFT JOIN s USING (id) GROUP BY i.file_name),
+p AS (SELECT a.file_name, b.file_name AS other, count(*) AS n FROM i a JOIN i b ON a.id = b.id AND a.file_name <> b.file_name
+      GROUP BY 1, 2),
+m AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY n DESC, other) = 1)
+SELECT f.file_name, coalesce(n_ids, 0) AS n_ids, coalesce(n_stored, 0) AS n_stored,
+       coalesce(n_in_other_files, 0) AS n_in_other_files, m.other AS closest_file, coalesce(m.n, 0) AS n_shared
+FROM f LEFT JOIN c USING (file_name) LEFT JOIN m USING (file_name)
+"""
