@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators import checks, routing
 from starmart.operators.publish import publish_table, register_parquet_view
-from starmart.plans import dimensions, facts, financials, ingest, keyed, patients, warehouse
+from starmart.plans import dimensions, facts, financials, ingest, keyed, keyed_store, patients, warehouse
 from starmart.session import new_run_dir, table_path
 from starmart.sources import export_lines, snapshots, staged_csv, tables
-from starmart.streaming import csv_ingest, event_puts, snapshots as periodic
+from starmart.streaming import activity, csv_ingest, event_puts, snapshots as periodic
 from starmart.streaming.common import stored_table_glob
 
 log = logging.getLogger("starmart")
@@ -340,6 +340,33 @@ def users_during_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.users_during_outages(tables.envelopes(spark, tables_dir))
 
 
+def apply_puts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the keyed tables up to date month by month, rewriting only the parts that a month's puts touch;
+    return each month's changes."""
+    return keyed_store.apply_puts_by_month(
+        spark,
+        tables.envelopes(spark, tables_dir),
+        tables.sensor_state(spark, tables_dir),
+        new_run_dir(spark, "keyed_store_by_month"),
+    )
+
+
+def keyed_store_to_parquet(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None, prefix: str | None = None
+) -> DataFrame:
+    """Apply the logged puts, export each keyed table as a snapshot under ``prefix``, and convert the
+    snapshots to typed Parquet; return the datasets together."""
+    run = new_run_dir(spark, "keyed_store_to_parquet")
+    return keyed_store.store_to_parquet(
+        spark,
+        tables.envelopes(spark, tables_dir),
+        tables.sensor_state(spark, tables_dir),
+        run,
+        as_of or dt.datetime.now(dt.timezone.utc),
+        prefix or f"{run}/keyvalue",
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Keyed store: JSON Lines snapshots
 
@@ -539,3 +566,10 @@ def periodic_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return periodic.last_snapshot(spark, f"{run}/keyvalue")
+
+
+def live_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the put log and keep each user's unbroken spells of activity; return them all."""
+    run = new_run_dir(spark, "live_activity_sessions")
+    activity.run(spark, stored_table_glob(tables_dir, "store_envelopes"), run, f"{run}/checkpoint").awaitTermination()
+    return activity.all_sessions(spark, run)

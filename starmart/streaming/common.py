@@ -50,6 +50,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``, sorted; none if it does not exist."""
+    _, p, fs = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def _committed(fs, jvm, folder, nested: bool) -> bool:
     if not nested:
         return fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
