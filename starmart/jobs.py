@@ -227,6 +227,11 @@ def partition_facts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.publish_partitioned_by_month(spark, tables.facts(spark, tables_dir), "fact_appointments_by_month", location)
 
 
+def cluster_facts_by_patient_and_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the fact table so that filters on patient, date or both skip most files; return it read back."""
+    return facts.write_clustered(spark, tables.facts(spark, tables_dir), new_run_dir(spark, "facts_clustered"))
+
+
 def export_facts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the fact table as CSV with a header as a new version of the CSV table
     ``fact_appointments_csv``; return it read back."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,6 +92,41 @@ def read_partitioned_by_month(spark: SparkSession, target: str, month: str | Non
     return df.select(*FACT_COLUMNS, "year_month")
 
 
+def _slots(values: DataFrame, columns: list[str], digits: int) -> dict[str, Column]:
+    """For each column, which of ``2 ** digits`` about equally frequent ranges of its values a row is in."""
+    shares = [i / 2**digits for i in range(1, 2**digits)]
+    bounds = values.agg(*[F.percentile_approx(c, shares, 10_000).alias(c) for c in columns]).first()
+
+    def slot(column: str) -> Column:
+        below = F.filter(F.lit(bounds[column] or []).cast("array<bigint>"), lambda bound: bound <= F.col(column))
+        return F.when(F.col(column).isNull(), 0).otherwise(F.size(below))
+
+    return {c: slot(c) for c in columns}
+
+
+def write_clustered(
+    spark: SparkSession, facts: DataFrame, target: str, files: int | None = None, digits: int = 6
+) -> DataFrame:
+    """Write the facts to the new folder ``target`` so that filters on patient, date or both skip most files.
+
+    Rows are ordered by the binary digits of both columns in turn, so a file holds a small range of
+    patients and a small range of dates, and its statistics rule it out for all others. Sorting by one column
+    alone would leave every value of the other in every file.
+    """
+    places = {"_patient": F.col("patient_id"), "_day": F.unix_date("appointment_date").cast("bigint")}
+    rows = facts.select(*FACT_COLUMNS).withColumns(places)
+    slots = _slots(rows, list(places), digits)
+    woven = F.lit(0)
+    for digit in range(digits):
+        for place, slot in enumerate(slots.values()):
+            woven = woven + F.shiftleft(F.shiftright(slot, digit) % 2, 2 * digit + place)
+    rows = rows.withColumn("_order", woven)
+    by_order = ["_order", "_patient"]
+    spread = rows.repartitionByRange(files, *by_order) if files else rows.repartitionByRange(*by_order)
+    spread.sortWithinPartitions(*by_order).select(*FACT_COLUMNS).write.mode("errorifexists").parquet(target)
+    return spark.read.schema(FACT_SCHEMA).parquet(target)
+
+
 def export_csv(facts: DataFrame, target: str) -> None:
     """Write the facts as UTF-8 CSV with a header, in the fixed column order, to the new folder
     ``target`` (each export gets a folder of its own; nothing existing is deleted).
@@ -153,6 +188,8 @@ WHERE total_cost IS NOT NULL AND insurance_coverage IS NOT NULL AND patient_paym
   AND insurance_coverage + patient_payment <> total_cost
 """
 
+CLUSTERED_FACTS_SQL = "SELECT * FROM appointments"
+
 DEDUPLICATE_APPOINTMENTS_SQL = "SELECT DISTINCT * FROM appointments"
 
 PARTITION_FACTS_BY_MONTH_SQL = "SELECT *, strftime(appointment_date, '%Y-%m') AS year_month FROM appointments"
