@@ -15,7 +15,7 @@ _TOKEN = re.compile(
     |(?P<text>[^<]+|<)""",
     re.S | re.I | re.X,
 )
-_LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_LABEL = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
 _ARTICLE = re.compile(r"/(?:article|main)(?=[./]|$)")
 
@@ -31,6 +31,13 @@ BOILERPLATE_WORDS = frozenset(
     "newsletter notice popup promo related search share sharing sidebar social sponsored subscribe "
     "widget".split()
 )
+# Whole classes and roles of the containers inside an article that hold adverts, comments and the like.
+INSERT_NAMES = frozenset(
+    "ad ads advert adverts advertisement sponsored promo comment comments comment-list comment-section "
+    "comments-area disqus_thread share sharing share-box share-buttons social social-share newsletter "
+    "subscribe complementary".split()
+)
+INSERT_TAGS = frozenset("div section ul ol table".split())
 _HOLDS_ONE = {"li": "ul ol", "td": "tr", "th": "tr", "tr": "table", "dt": "dl", "dd": "dl"}
 
 
@@ -57,8 +64,11 @@ def in_article(path: str) -> bool:
     return _ARTICLE.search(path) is not None
 
 
-def _is_boilerplate(tag: str, path: str) -> bool:
-    return tag in BOILERPLATE_TAGS or (tag == "header" and not in_article(path))
+def _is_boilerplate(tag: str, names: list[str], path: str) -> bool:
+    """Whether the element is left out wherever it stands, or for a whole name where it lies in an article."""
+    if tag in BOILERPLATE_TAGS or (tag == "header" and not in_article(path)):
+        return True
+    return tag in INSERT_TAGS and in_article(path) and not INSERT_NAMES.isdisjoint(names)
 
 
 def _is_marked(tag: str, words: list[str], path: str) -> bool:
@@ -72,7 +82,8 @@ def parse_page(source: str) -> Page:
     """Reads ``source`` leniently: unclosed, misnested and cut-off elements are all accepted.
 
     Words in names mark boilerplate only around articles: an element that holds an article or main
-    element, or lies in one, is never left out for its name.
+    element is never left out for its name, and one that lies in an article only if it is a container and
+    its whole class or role names an advert, comments or the like.
     """
     page, stack = Page(), [("", "", False, ())]
     # Marked elements by number, those of them that hold an article, and what lies in marked ones.
@@ -121,11 +132,12 @@ def parse_page(source: str) -> Page:
                     del stack[holder + inner[holder:].index(tag) :]
             if token["attributes"].endswith("/") or tag == "hr":
                 continue
-            label = " ".join(a or b or c for a, b, c in _LABEL.findall(token["attributes"])).lower()
-            words = _WORDS.findall(label)
+            labels = [(a.lower(), (b or c or d).lower()) for a, b, c, d in _LABEL.findall(token["attributes"])]
+            words = _WORDS.findall(" ".join(label for _, label in labels))
+            names = [name for kind, label in labels if kind != "id" for name in label.split()]
             _, above, outside, marks = stack[-1]
             path = f"{above}/{'.'.join([tag, *words])}"
-            outside = outside or _is_boilerplate(tag, above)
+            outside = outside or _is_boilerplate(tag, names, above)
             if _is_marked(tag, words, above):
                 marked += 1
                 marks = (*marks, marked)

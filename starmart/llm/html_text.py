@@ -16,8 +16,8 @@ from starmart.llm.storage import materialize, text_or_empty
 
 # An element belongs to a template if so many of the host's pages have it.
 ELEMENT_SHARE = 0.5
-# A text that so many pages repeat at the same place, of at least so many, is part of the template.
-TEXT_SHARE, TEXT_PAGES = 0.9, 10
+# A text that so many different pages repeat at the same place is part of the template. One page can't tell.
+TEXT_SHARE, TEXT_PAGES = 0.9, 2
 # A container is entered while it holds so much of the text around it.
 MAIN_SHARE = 0.6
 CONTAINERS = frozenset("html body div section article main table tbody tr td center".split())

@@ -31,6 +31,17 @@ _PIECE_CUT = re.compile(f"(?<=[^ {SPACE_MARK}])(?= [^ {SPACE_MARK}])")
 _COMMA, _BAR, _SEMICOLON = b",|;"
 
 
+class PlainEncoder(SubwordEncoder):
+    """A byte-level BPE encoder for which special strings are text like any other."""
+
+    def __init__(self, name: str, folder: str | None = None):
+        super().__init__(name, folder)
+        self._exact.encode_special_tokens = True
+        ranked = [self._fast.decode_single_token_bytes(i) for i in range(self._fast.n_vocab)]
+        special = range(len(ranked), self._exact.get_vocab_size())
+        self.token_bytes = ranked + [self._exact.id_to_token(i).encode() for i in special]
+
+
 class PieceEncoder:
     """Encodes with a sentencepiece model that puts a space before each text."""
 
@@ -63,8 +74,8 @@ class Aligner:
     """Lines up byte-level BPE ``a`` over a space and the text with sentencepiece model ``b``."""
 
     def __init__(self, a: str, b: str, folder: str | None = None):
-        self._a, self._b = SubwordEncoder(a, folder, special_strings=False), PieceEncoder(b, folder)
-        self._a_bytes, self._b_bytes = self._a.token_bytes(), self._b.token_bytes
+        self._a, self._b = PlainEncoder(a, folder), PieceEncoder(b, folder)
+        self._a_bytes, self._b_bytes = self._a.token_bytes, self._b.token_bytes
         self._a_sizes = np.array([len(x) for x in self._a_bytes])
         self._b_sizes = np.array([len(x) for x in self._b_bytes])
         # Later entries win, so that a piece is preferred to the single byte that it also spells.

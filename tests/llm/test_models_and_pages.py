@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import pyarrow as pa
 
 from starmart.llm import lm_scoring
@@ -220,3 +221,19 @@ def test_lead_beside_the_story_stays(spark):
     </div><div class="story"><p>The story {n} is longer than its lead</p></div></div>"""
     found = main_texts(spark, [page.format(n=n) for n in range(12)])
     assert found == [f"Lead {n}\nThe story {n} is longer than its lead" for n in range(12)]
+
+
+def test_inserts_in_an_article_are_left_out(spark):
+    page = """<body><article><h1 class="share">Share prices {n}</h1><p class="ad">Ad hoc {n}</p><div class="ad">Buy now</div>
+    <section class="related-work"><p>Earlier work {n}</p></section><section id="comments"><p>On comments {n}</p></section>
+    <div class="share-buttons box"><ul><li>Share this</li></ul></div><p>The end {n}</p>
+    <section class="comments"><h2>Comments</h2><div><p>Reader {n}</p></div></section></article>"""
+    kept = "Share prices {n}\nAd hoc {n}\nEarlier work {n}\nOn comments {n}\nThe end {n}"
+    assert main_texts(spark, [page.format(n=n) for n in range(3)]) == [kept.format(n=n) for n in range(3)]
+
+
+@pytest.mark.parametrize("pages", [2, 3, 9, 10])
+def test_repeated_texts_are_left_out_on_hosts_of_any_size(spark, pages):
+    page = """<body><div class="page"><p>Read this every day</p><p>Story {n}</p><p>It ends {n}</p>
+    <p>All rights reserved</p></div>"""
+    assert main_texts(spark, [page.format(n=n) for n in range(pages)]) == [f"Story {n}\nIt ends {n}" for n in range(pages)]

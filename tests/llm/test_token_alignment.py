@@ -7,8 +7,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from starmart.llm.subwords import SubwordEncoder
-from starmart.llm.token_alignment import PieceEncoder, align_tokens, link_counts, with_link_statistics
+from starmart.llm.token_alignment import PieceEncoder, PlainEncoder, align_tokens, link_counts, with_link_statistics
 
 # Texts made up for the tests.
 TEXTS = [
@@ -53,7 +52,7 @@ def wanted():
     library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     library.encode_special_tokens = True
     pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-    spelled = SubwordEncoder("byte_bpe_50k").token_bytes(), PieceEncoder("piece_bpe_32k").token_bytes
+    spelled = PlainEncoder("byte_bpe_50k").token_bytes, PieceEncoder("piece_bpe_32k").token_bytes
     return [walked(text, (library, pieces), spelled) for text in TEXTS]
 
 
