@@ -74,8 +74,13 @@ class Counts:
         if not len(self.pairs):
             return np.zeros(len(ids), np.float32)
         keys = self.row_of[before].astype(np.int64) * len(self.share) + ids
+        # Neighbouring keys are found in neighbouring places, so sorting them first saves time.
+        order = np.argsort(keys)
+        keys = keys[order]
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == keys, self.pair_counts[at], np.float32(0))
+        found = np.empty(len(ids), np.float32)
+        found[order] = np.where(self.pairs[at] == keys, self.pair_counts[at], np.float32(0))
+        return found
 
     def log_share(self, before: np.ndarray, ids: np.ndarray, found: np.ndarray) -> np.ndarray:
         """Logarithm of the share that each id has in its class after the id ``before``."""
@@ -127,15 +132,16 @@ def classes(first, second, count, single_counts) -> np.ndarray:
     return class_of
 
 
+# A query times a key, and a value times the output, are one matrix each: the head is as wide as its input.
 SHAPES = {
     "embed": (CLASSES, WIDTH),
     "place": (WINDOW, WIDTH),
-    "query": (WIDTH, WIDTH),
-    "key": (WIDTH, WIDTH),
-    "value": (WIDTH, WIDTH),
+    "match": (WIDTH, WIDTH),
     "out": (WIDTH, CLASSES),
 }
 _PAST = np.tril(np.ones((WINDOW, WINDOW), np.float32))
+# Scores of the past are kept below this, so that no exponential overflows.
+STEEPEST = 60
 
 
 def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -157,24 +163,33 @@ def first_weights(seed: int = 3) -> np.ndarray:
 
 
 def _attend(weights: dict, classes: np.ndarray):
-    """Per window the inputs, their projections, each place's weights of the past, and the heads."""
-    x = weights["embed"][classes] + weights["place"]
-    q, k, v = (x @ weights[name] for name in ("query", "key", "value"))
-    past = q @ (k * np.float32(WIDTH**-0.5)).transpose(0, 2, 1)
+    """Per window the inputs, what they look for, how much each place minds each past one (with the
+    sums' inverses), and the heads.
+
+    All products are taken a window at a time: larger ones make BLAS start threads, which cost more.
+    """
+    x = np.take(weights["embed"], classes, axis=0)
+    x += weights["place"]
+    sought = x @ weights["match"]
+    past = sought @ x.transpose(0, 2, 1)
+    np.minimum(past, STEEPEST, out=past)
     np.exp(past, out=past)
     past *= _PAST
-    total = past @ np.ones((WINDOW, 1), np.float32) + np.float32(1e-30)
-    return x, q, k, v, past, total, (past @ v) / total
+    inverse = 1 / (past @ np.ones((WINDOW, 1), np.float32) + np.float32(1e-30))
+    heads = past @ x
+    heads *= inverse
+    return x, sought, past, inverse, heads
 
 
-def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Overlapping windows over texts laid end to end: start, places in use, first scored place."""
-    counts = 1 + np.maximum(0, -(-(lengths - WINDOW) // STEP))
+def windows(lengths: np.ndarray, step: int = STEP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows over texts laid end to end, one each ``step`` ids: start, places in use, and the first
+    place that no earlier window has."""
+    counts = 1 + np.maximum(0, -(-(lengths - WINDOW) // step))
     of = np.repeat(np.arange(len(lengths)), counts)
     number = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-    begins = (np.cumsum(lengths) - lengths)[of] + number * STEP
-    used = np.minimum(WINDOW, lengths[of] - number * STEP)
-    return begins, used, np.where(number > 0, CONTEXT, 0)
+    begins = (np.cumsum(lengths) - lengths)[of] + number * step
+    used = np.minimum(WINDOW, lengths[of] - number * step)
+    return begins, used, np.where(number > 0, WINDOW - step, 0)
 
 
 def rare_pairs(of: np.ndarray, before: np.ndarray, ids: np.ndarray, size: int, texts: int):
@@ -241,37 +256,37 @@ class Learner:
         """One pass over windows of ids (``inputs``) and the ids after them, negative past a text's end."""
         flat, mean, spread = self.flat, self.mean, self.spread
         weights = unpack(flat)
+        guesses = np.empty((BATCH, WINDOW, CLASSES), np.float32)
+        one_of, ones = np.eye(CLASSES, dtype=np.float32), np.ones((CLASSES, 1), np.float32)
         for start in range(0, len(inputs), BATCH):
             self.steps += 1
-            part = slice(start, start + BATCH)
-            before, used = inputs[part], targets[part] >= 0
-            wanted = counts.class_of[np.maximum(targets[part], 0)]
+            before, after = inputs[start : start + BATCH], targets[start : start + BATCH]
             classes = counts.class_of[before]
-            x, q, k, v, share, total, heads = _attend(weights, classes)
-            share /= total
-            logits = heads @ weights["out"] + counts.guess[counts.row_of[before]]
-            logits -= logits.max(axis=2, keepdims=True)
-            p = np.exp(logits)
-            p /= p.sum(axis=2, keepdims=True)
-            np.put_along_axis(p, wanted[..., None], np.take_along_axis(p, wanted[..., None], 2) - 1, 2)
-            p *= used[..., None] / np.float32(used.sum())
-            change = np.zeros_like(flat)
+            x, sought, past, inverse, heads = _attend(weights, classes)
+            p = heads @ weights["out"]
+            rows = counts.row_of[before]
+            p += np.take(counts.guess, rows, axis=0, out=guesses[: len(p)], mode="clip")
+            np.exp(p, out=p)
+            # Times ``scale``, these are the classes' probabilities, less one for the class that came.
+            total = p @ ones
+            flat_p = p.reshape(-1, CLASSES)
+            flat_p[np.arange(len(flat_p)), counts.class_of[after.ravel()]] -= total.ravel()
+            used = after >= 0
+            scale = used[..., None] / (total * np.float32(used.sum()))
+            change = np.empty_like(flat)
             g = unpack(change)
-            g["out"][:] = (heads.transpose(0, 2, 1) @ p).sum(axis=0)
+            g["out"][:] = (heads * scale).reshape(-1, WIDTH).T @ flat_p
             d_heads = p @ weights["out"].T
-            d_share = d_heads @ v.transpose(0, 2, 1)
-            d_scores = share * (d_share - (d_share * share).sum(axis=2, keepdims=True))
-            d_scores *= np.float32(WIDTH**-0.5)
-            sides = {
-                "query": d_scores @ k,
-                "key": d_scores.transpose(0, 2, 1) @ q,
-                "value": share.transpose(0, 2, 1) @ d_heads,
-            }
-            d_x = np.zeros_like(x)
-            for name, side in sides.items():
-                g[name][:] = x.reshape(-1, WIDTH).T @ side.reshape(-1, WIDTH)
-                d_x += side @ weights[name].T
-            np.add.at(g["embed"], classes, d_x)
+            d_heads *= inverse * scale
+            d_past = d_heads @ x.transpose(0, 2, 1)
+            d_past -= (d_heads * heads) @ ones[:WIDTH]
+            d_past *= past
+            d_sought = d_past @ x
+            d_x = d_past.transpose(0, 2, 1) @ sought
+            d_x += past.transpose(0, 2, 1) @ d_heads
+            d_x += d_sought @ weights["match"].T
+            g["match"][:] = x.reshape(-1, WIDTH).T @ d_sought.reshape(-1, WIDTH)
+            g["embed"][:] = one_of[classes.ravel()].T @ d_x.reshape(-1, WIDTH)
             g["place"][:] = d_x.sum(axis=0)
             mean += 0.1 * (change - mean)
             spread += 0.01 * (change * change - spread)

@@ -22,7 +22,7 @@ from starmart.llm.subwords import byte_batches, encoder
 FREQUENT_WORDS = 200_000
 FREQUENT_PAIRS = 2_000_000
 # Of each round of training, which share out every text's windows.
-RATES = (0.01, 0.005, 0.002)
+RATES = (0.015, 0.006, 0.001)
 # Stands for the end of a text among the words, which are never empty.
 END_WORD = b""
 
@@ -108,13 +108,14 @@ def _average(rows: pd.DataFrame) -> pd.DataFrame:
 def training_windows(rows: np.ndarray, ids: pa.Array, number: int, end: int):
     """Inputs and targets of the windows whose turn is in round ``number``; -1 fills partial ones.
 
-    A text's windows take turns from a round that depends on its row, so each has exactly one.
+    A text's windows follow one another without overlap. They take turns from a round that depends on
+    the text's row, so each has exactly one.
     """
     before, after, lengths = _joined(ids, end)
-    begins, used, _ = model.windows(lengths)
+    begins, used, _ = model.windows(lengths, model.WINDOW)
     starts = np.cumsum(lengths) - lengths
     of = np.searchsorted(starts, begins, "right") - 1
-    turn = (rows[of] + (begins - starts[of]) // model.STEP) % len(RATES) == number
+    turn = (rows[of] + (begins - starts[of]) // model.WINDOW) % len(RATES) == number
     places = np.arange(model.WINDOW)
     at = np.minimum(begins[turn, None] + places, len(after) - 1)
     return before[at], np.where(places < used[turn, None], after[at], -1)
@@ -198,8 +199,8 @@ def _score(shared, end: int, join_pairs: bool):
                 numbers, sums, rare = [], [], []
                 for text in here["text"]:
                     words = split_words(text.as_py())
-                    logs = [known.get(word) for word in words]
-                    missing = [word for word, log in zip(words, logs, strict=True) if log is None]
+                    logs = list(map(known.get, words))
+                    missing = [word for word, log in zip(words, logs, strict=True) if log is None] if None in logs else []
                     numbers.append(len(words) + 1)
                     sums.append(math.fsum(filter(None, logs)) + (end_log or 0.0))
                     rare.append(missing)

@@ -10,7 +10,9 @@ import pyarrow as pa
 
 from starmart.llm import lm_scoring
 from starmart.llm.attention_model import (
+    PRIOR,
     SHAPES,
+    STEP,
     WINDOW,
     Counts,
     first_weights,
@@ -97,6 +99,54 @@ def test_training_learns_what_pairs_cannot_tell():
     assert score_texts(unpack(weights), counts, [ids[:4000]], 9)[0] > before + 100
 
 
+def plain_log_score(weights: dict, counts: Counts, ids: list[int], end: int) -> float:
+    """The text's log10 probability, one place and one past place at a time."""
+    after, before, total = [*ids, end], [end, *ids], 0.0
+    classes = [int(counts.class_of[i]) for i in before]
+    for i, wanted in enumerate(after):
+        number = 0 if i < WINDOW else (i - WINDOW) // STEP + 1
+        begin = number * STEP
+        inputs = [weights["embed"][classes[j]] + weights["place"][j - begin] for j in range(begin, i + 1)]
+        minds = [math.exp(inputs[-1] @ weights["match"] @ past) for past in inputs]
+        head = sum(m * past for m, past in zip(minds, inputs, strict=True)) / sum(minds)
+        row = counts.row_of[before[i]]
+        chances = np.exp(head @ weights["out"] + counts.guess[row])
+        own = counts.class_of[wanted]
+        times = {int(k): float(n) for k, n in zip(counts.pairs, counts.pair_counts, strict=True)}
+        seen = times.get(int(row) * len(counts.share) + wanted, 0.0)
+        share = (seen + PRIOR * counts.share[wanted]) / (counts.in_class[row, own] + PRIOR)
+        total += math.log10(chances[own] / chances.sum() * share)
+    return total
+
+
+def test_scores_match_plain_attention():
+    counts, ids = attention_counts()
+    weights = unpack(np.random.default_rng(5).normal(0, 0.4, len(first_weights())).astype(np.float32))
+    texts = [ids[:n] for n in (0, 1, WINDOW - 1, WINDOW, WINDOW + STEP, 150)]
+    for text, score in zip(texts, score_texts(weights, counts, texts, 9), strict=True):
+        assert math.isclose(score, plain_log_score(weights, counts, text.tolist(), 9), rel_tol=1e-4)
+
+
+def test_a_step_goes_down_the_slope():
+    """The first step of training moves each weight by the rate, against the sign of its slope."""
+    counts, ids = attention_counts()
+    start = np.random.default_rng(6).normal(0, 0.4, len(first_weights())).astype(np.float32)
+    text, draw = ids[: WINDOW - 1], np.random.default_rng(7)
+    inputs, targets = np.array([[9, *text]]), np.array([[*text, 9]])
+    step = train(start, counts, inputs, targets, 1e-3) - start
+    for _ in range(20):
+        way = draw.normal(0, 1e-3, len(start)).astype(np.float32) * (np.abs(step) > 5e-4)
+        way = np.abs(way) * np.sign(step)
+        ahead, behind = (score_texts(unpack(start + d), counts, [text], 9)[0] for d in (way, -way))
+        assert ahead > behind
+
+
+def test_huge_scores_of_the_past_do_not_overflow():
+    counts, ids = attention_counts()
+    weights = {name: part * 100 for name, part in unpack(first_weights()).items()}
+    assert np.isfinite(score_texts(weights, counts, [ids[:500]], 9)).all()
+
+
 def test_every_place_is_trained_on():
     texts = [list(range(length)) for length in (0, 3, WINDOW, 200)]
     ids = pa.array([np.array(text, "<i4").tobytes() for text in texts], pa.binary())
