@@ -1,6 +1,7 @@
 """Exact shard sizes, uniform places, and mixes that keep their weights."""
 
 import inspect
+import math
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ from starmart.llm.mixing import (
     passes_needed,
     temperature_weights,
 )
-from starmart.llm.sharding import communication_matrix, shard_documents
+from starmart.llm.sharding import communication_matrix, hypergeometric, shard_documents
 
 SCHEMA = "doc_id long, text string, source string, block int, words int, shard int"
 
@@ -35,6 +36,30 @@ def test_matrix_keeps_all_totals():
     assert huge.sum(axis=1).tolist() == [3 * 10**9, 10**9] and np.ptp(huge.sum(axis=0)) <= 1
 
 
+def test_draws_follow_their_distribution():
+    """Against exact chances for few places, and against mean and spread for very many."""
+    rng, times = np.random.default_rng(4), 20_000
+    for good, bad, drawn in ((5, 7, 6), (1, 30, 30), (9, 2, 8), (3, 0, 2)):
+        found = Counter(hypergeometric(rng, good, bad, drawn) for _ in range(times))
+        for k in range(drawn + 1):
+            ways = math.comb(good, k) * math.comb(bad, drawn - k)
+            chance = ways / math.comb(good + bad, drawn)
+            assert abs(found[k] / times - chance) <= 5 * (chance * (1 - chance) / times) ** 0.5
+    good, bad, drawn = 10**11, 39 * 10**11, 10**6
+    found = np.array([hypergeometric(rng, good, bad, drawn) for _ in range(4000)])
+    spread = (drawn * 0.025 * 0.975) ** 0.5
+    assert abs(found.mean() - drawn / 40) < 5 * spread / 4000**0.5
+    assert abs(found.std() / spread - 1) < 0.06
+
+
+def test_rows_without_identifiers_fall_into_all_shards(spark):
+    rows = spark.range(4000).selectExpr("cast(null as long) doc_id", "'same' text")
+    found = shard_documents(rows, shards=7)
+    sizes = [row["count"] for row in found.groupBy("shard").count().collect()]
+    assert len(sizes) == 7 and sum(sizes) == 4000 and max(sizes) - min(sizes) <= 1
+    assert found.select("shard", "slot").distinct().count() == 4000
+
+
 def test_shards(spark):
     found = shard_documents(docs(spark), shards=9).collect()
     slots = defaultdict(list)
