@@ -4,7 +4,8 @@ Most texts go through the rank file of the same vocabulary, which holds the same
 the same ids several times faster. Whatever the two libraries could treat differently goes to
 `tokenizers` itself: special strings, characters beyond Latin letters and common marks, and words
 too long for the faster one. Long texts are cut before a single space between two visible
-characters. A byte-level BPE always starts a new word there, so the joined ids are the text's ids.
+characters, or after an East Asian comma or full stop. A byte-level BPE always starts a new word
+there, so the joined ids are the text's ids.
 """
 
 from __future__ import annotations
@@ -23,7 +24,11 @@ WORD_PATTERN = (
 )
 # Visible characters that no library takes for white space: printable ASCII and Latin letters.
 _VISIBLE = "!-~¡-ɏ"
-_CUT = re.compile(f"(?<=[{_VISIBLE}])(?= [{_VISIBLE}])")
+# Blocks of any script that hold no white space.
+_SOLID = "!-~\u00a1-\u167f\u2e80-\u2fff\u3001-\ud7ff"
+# Han, kana and Hangul, which often go without spaces, and the marks after which a word starts there.
+_EAST_ASIAN = "\u4e00-\u9fcc\u3041-\u3096\u30a1-\u30fa\uac00-\ud7a3"
+_CUT = re.compile(f"(?<=[{_SOLID}])(?= [{_SOLID}])|(?<=[、。，！？；：])(?=[{_EAST_ASIAN}])")
 _UNUSUAL = re.compile(f"[^\t\n\r {_VISIBLE}]")
 LONG_WORD = 1000
 LONG_TEXT = 1 << 16

@@ -1,6 +1,7 @@
 """Token counts and packed sequences against the tokenizer library itself."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -42,6 +43,20 @@ def test_pieces_join_to_the_text():
     assert "".join(safe_pieces(text, 1000)) == text and len(safe_pieces(text, 1000)) > 300
 
 
+def test_cuts_in_any_script_keep_the_ids():
+    """Random texts, cut as often as possible, have the ids of the whole text."""
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    draw = random.Random(8)
+    scripts = ["天地人日本語。，、！", "のカタがabc 。；1", "Привет мир, да 7's", "한국어 사람。 ？x", "नमस्ते दुनिया ।", "مرحبا عالم، 5", "é\u3000\xa0 \n。a'"]
+    for alphabet in scripts * 20:
+        text = "".join(draw.choices(alphabet, k=400))
+        pieces = safe_pieces(text, 3)
+        assert "".join(pieces) == text and len(pieces) > 1
+        ids = [i for piece in pieces for i in library.encode(piece, add_special_tokens=False).ids]
+        assert ids == library.encode(text, add_special_tokens=False).ids
+    assert max(map(len, safe_pieces("天地人。日本語，" * 50_000))) < 70_000
+
+
 def test_ids_are_the_librarys(wanted):
     encode = encoder("byte_bpe_50k").encode
     assert [encode(text).tolist() for text in TEXTS] == wanted
