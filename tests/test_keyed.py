@@ -180,3 +180,12 @@ def test_export_lines_parse_rules(spark):
     assert {(r.file_name, r.line_no) for r in export_lines.rejects(lines).collect()} == {(f, 3), (g, 2)}
     latest = {r.ID: (r.Timestamp, r.file_name) for r in export_lines.latest_sensor_items(lines).collect()}
     assert latest == {"001": (1742830999, g), "002": (1742830500, f)}
+
+
+def test_snapshot_items_are_compared_where_they_are_read(spark, capsys):
+    days = [(f"kv/sensor_readings_export_2025-01-0{day}T00-00-00.json", day // 2) for day in (1, 2, 3)]
+    lines = [(name, 1, f'{{"ID": "a", "Timestamp": {time}}}') for name, time in days]
+    changes = export_lines.sensor_changes(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
+    assert [tuple(r) for r in changes.collect()] == [(lines[1][0], "a", lines[0][0], "changed")]
+    changes.explain("extended")
+    assert capsys.readouterr().out.count("leftHint=(strategy=merge), rightHint=(strategy=broadcast)") == 2
