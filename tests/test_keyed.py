@@ -4,6 +4,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starmart import jobs
@@ -189,3 +190,10 @@ def test_snapshot_items_are_compared_where_they_are_read(spark, capsys):
     assert [tuple(r) for r in changes.collect()] == [(lines[1][0], "a", lines[0][0], "changed")]
     changes.explain("extended")
     assert capsys.readouterr().out.count("leftHint=(strategy=merge), rightHint=(strategy=broadcast)") == 2
+
+
+@pytest.mark.parametrize("name", ["route_envelopes"])
+def test_puts_are_written_without_sorting_them_by_folder(spark, sf001, monkeypatch, name):
+    # Writing to folders by column makes every task sort its share of the log.
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("sorted by folder"))
+    assert getattr(jobs, name)(spark, sf001).count() > 0
