@@ -192,7 +192,7 @@ def test_snapshot_items_are_compared_where_they_are_read(spark, capsys):
     assert capsys.readouterr().out.count("leftHint=(strategy=merge), rightHint=(strategy=broadcast)") == 2
 
 
-@pytest.mark.parametrize("name", ["route_envelopes", "route_rejects"])
+@pytest.mark.parametrize("name", ["route_envelopes", "route_rejects", "keyed_store_to_parquet"])
 def test_puts_are_written_without_sorting_them_by_folder(spark, sf001, monkeypatch, name):
     # Writing to folders by column makes every task sort its share of the log.
     monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("sorted by folder"))
