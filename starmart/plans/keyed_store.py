@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions import jsontext
 from starmart.operators import routing
-from starmart.operators.joins import spread
 from starmart.operators.upsert import last_write_wins
 from starmart.plans import keyed
 from starmart.schemas import CONFIG_ITEM, EVENT_ITEM, SENSOR_ITEM
@@ -74,25 +73,30 @@ def start_store(spark: SparkSession, root: str, sensors: DataFrame, parts: int =
 
 
 def write_puts_by_month(envelopes: DataFrame, path: str) -> DataFrame:
-    """Writes every accepted put once, in a folder for each UTC month, so that a month reads its own only."""
-    puts = routing.routed_items(spread(envelopes)).where("reason IS NULL")
+    """Writes every accepted put in a folder for each UTC month, so that a month reads its own only.
+
+    Tasks sort their puts by month to write them, so the puts are dealt out in portions of a fixed size.
+    """
+    puts = routing.routed_items(envelopes).where("reason IS NULL")
     day = F.date_from_unix_date(F.floor(F.unix_micros("put_time") / F.lit(86_400_000_000)).cast("int"))
     puts = puts.select("table_name", "item_key", "seq", *_ITEMS, F.date_format(day, "yyyy-MM").alias("put_month"))
-    puts = routing.distinct_puts(puts)
-    puts.repartition("put_month", F.pmod("seq", F.lit(16))).write.partitionBy("put_month").parquet(path)
+    portions = puts.withColumn("portion", F.pmod("seq", F.lit(16))).hint("rebalance", F.col("put_month"), F.col("portion"))
+    portions.drop("portion").write.partitionBy("put_month").parquet(path)
     return envelopes.sparkSession.read.schema(puts.schema).parquet(path)
 
 
 def apply_month(spark: SparkSession, root: str, month: str, puts: DataFrame, parts: int = 8) -> None:
     """Applies the ``puts`` of ``month`` to the parts of the store that hold their keys.
 
-    A put replaces an item of a lower put order only, so the order of a month's puts does not matter.
+    A put replaces an item of a lower put order only, so the order of a month's puts does not matter. Retried
+    puts count once.
     """
     if committed_attempt(spark, f"{root}/month={month}") is not None:
         return
-    puts = puts.select("table_name", "item_key", "seq", *_ITEMS, _part(parts), F.lit(True).alias("is_put"))
     latest = _latest_parts(spark, root, before=month)
-    touched = [latest[row.part] for row in puts.select("part").distinct().collect() if row.part in latest]
+    touched = [latest[row.part] for row in puts.select(_part(parts)).distinct().collect() if row.part in latest]
+    puts = routing.distinct_puts(puts.select("table_name", "item_key", "seq", *_ITEMS))
+    puts = puts.select("*", _part(parts), F.lit(True).alias("is_put"))
     if touched:
         stored = spark.read.schema(_STORED).parquet(*touched).select("*", _part(parts), F.lit(False).alias("is_put"))
         puts = puts.unionByName(stored.drop("n_puts", "put_month"), allowMissingColumns=True)

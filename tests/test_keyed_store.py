@@ -9,7 +9,7 @@ import pytest
 
 from starmart import jobs
 from starmart.plans import keyed, keyed_store
-from starmart.schemas import ENVELOPE_SCHEMA
+from starmart.schemas import ENVELOPE_SCHEMA, SENSOR_STATE_SCHEMA
 from starmart.sources import tables
 from starmart.streaming import activity
 from starmart.streaming.common import committed_attempt, folders_in
@@ -115,3 +115,22 @@ def test_late_puts_join_sessions_unless_forgotten(spark, scratch_dir, lateness,
     assert minutes == wanted
     assert activity.all_sessions(spark, scratch_dir).where("user_name = 'bob' AND n_puts = 1").count() == 1
     assert activity.open_sessions(spark, scratch_dir).count() == (2 if lateness is None else 1)
+
+
+def test_puts_of_a_month_are_written_in_portions(spark, scratch_dir):
+    rows = [(i, 1, "structured", dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc), (f"{i}", i, None, "OK"), None, None) for i in range(20000)]
+    advised = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advised)
+    spark.conf.set(advised, "20k")
+    try:
+        puts = keyed_store.write_puts_by_month(spark.createDataFrame(rows, ENVELOPE_SCHEMA).repartition(8), f"{scratch_dir}/puts")
+    finally:
+        spark.conf.set(advised, before)
+    assert puts.distinct().count() == puts.count() == len(rows)
+    assert len(puts.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_retried_puts_of_a_month_count_once(spark, scratch_dir):
+    keyed_store.start_store(spark, scratch_dir, spark.createDataFrame([], SENSOR_STATE_SCHEMA))
+    keyed_store.apply_month(spark, scratch_dir, "2025-01", spark.createDataFrame([put(1, "a"), put(1, "a"), put(2, "a")], PUTS))
+    assert [tuple(r) for r in keyed_store.month_changes(spark, scratch_dir).collect()] == [("sensor", "2025-01", 2, 1, 0, 1)]
