@@ -1,17 +1,20 @@
 """Counting which ranges of whole numbers overlap, without forming the overlapping pairs.
 
-Long ranges overlap most others, so pairs would grow with the square of the input. But a range [a, b)
-overlaps another exactly if that one starts before b and ends after a. The others are numbered by their
-starts, so the first r of them start before b. The first r numbers are made up of a few blocks whose lengths
-are powers of two, one for each binary digit 1 of r, and every other range is listed in the block of each
-length that holds its number. A running count by end within the blocks gives the answer, from as
-many rows as there are ranges times the binary digits of their number.
+Long ranges overlap most others, so pairs would grow with the square of the input. But those that overlap
+[a, b) are all that start before b, less those that end by a: two running counts. How many groups they come from
+takes the gaps between a group's ranges too: of a group that [a, b) overlaps n times, it holds n - 1 gaps whole.
+
+Those gaps end before b and begin after a. Gaps are numbered by their ends, so the first r of them end before b.
+The first r numbers are made up of a few blocks whose lengths are powers of two, one for each binary digit 1 of r,
+and every gap is listed in the block of each length that holds its number. A running count by beginning within the
+blocks gives the answer, from as many rows as there are gaps times the binary digits of their number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,21 +22,24 @@ from starmart.operators.sequence import previous_in_key, sums_in_key
 
 # Stands for the end of a range that nothing ends; all numbers must be below.
 OPEN_END = 2**61
+# A block without numbers.
+NO_NUMBERS = -1
 
 
-def _each_digit(digits: int, block: Callable[[int], Column]) -> Column:
-    return F.explode(F.array_compact(F.array(*[block(digit) for digit in range(digits)]))).alias("block")
+def _blocks(digits: int, block: Callable[[int], Column], *others: Column) -> Column:
+    return F.explode(F.array_compact(F.array(*[block(digit) for digit in range(digits)], *others))).alias("block")
 
 
 def _holding(number: Column, digits: int) -> Column:
     """The block of each length that holds ``number``."""
-    return _each_digit(digits, lambda digit: F.shiftright(number, digit) * 64 + digit)
+    return _blocks(digits, lambda digit: F.shiftright(number, digit) * 64 + digit)
 
 
 def _making_up(count: Column, digits: int) -> Column:
-    """The blocks that make up the first ``count`` numbers."""
+    """The blocks that make up the first ``count`` numbers, and the one without numbers."""
     place = [F.shiftright(count, digit) for digit in range(digits)]
-    return _each_digit(digits, lambda digit: F.when(place[digit] % 2 == 1, (place[digit] - 1) * 64 + digit))
+    none = F.lit(NO_NUMBERS).cast("bigint")
+    return _blocks(digits, lambda digit: F.when(place[digit] % 2 == 1, (place[digit] - 1) * 64 + digit), none)
 
 
 def count_overlaps(ranges: DataFrame, others: DataFrame, group: str) -> DataFrame:
@@ -41,41 +47,43 @@ def count_overlaps(ranges: DataFrame, others: DataFrame, group: str) -> DataFram
 
     Both have whole numbers ``start`` and ``end`` (NULL if open, else after ``start``), and a range holds its
     start but not its end. The starts of ``ranges`` differ, and ``others`` of one ``group`` do not overlap each
-    other. So those of a group that overlap a range follow one another, and each but the first also has
-    its predecessor end after the range's start, which tells groups from ranges.
+    other.
     """
     until = F.coalesce("end", F.lit(OPEN_END))
     ordered = previous_in_key(others.select(group, "start", until.alias("end")), group, "start", ["end"])
-    digits = ordered.count().bit_length()
-    if not digits:
-        return ranges.withColumns({"n_others": F.lit(0).cast("bigint"), "n_groups": F.lit(0).cast("bigint")})
-    # A range's end comes before the others that start there.
-    starts = ordered.select((2 * F.col("start") + 1).alias("order"), F.lit(1).alias("one"), "end", "prev_end")
-    ends = ranges.select((2 * until).alias("order"), F.lit(0).alias("one"), F.col("start").alias("of"))
-    placed = starts.unionByName(ends, allowMissingColumns=True).withColumn("all", F.lit(0))
-    placed = sums_in_key(placed, "all", "order", {"started": F.col("one")})
-    asked = placed.where("of IS NOT NULL").select(
-        _making_up(F.col("started"), digits),
+    ordered = ordered.persist(StorageLevel.DISK_ONLY)
+    digits = ordered.where("prev_end IS NOT NULL").count().bit_length()
+
+    def mark(order, **values):
+        none = {"is_start": F.lit(0), "is_end": F.lit(0), "is_gap": F.lit(0)}
+        none |= {"gap_from": F.lit(None), "of": F.lit(None), "at_end": F.lit(None)}
+        return F.struct(*[value.cast("bigint").alias(name) for name, value in ({"order": order} | none | values).items()])
+
+    # An end comes before a range that starts there, and a range's end before the others that start there.
+    gap, one = F.col("prev_end"), F.lit(1)
+    counted = [mark(2 * F.col("start") + 1, is_start=one, is_gap=gap.isNotNull(), gap_from=gap)]
+    counted += [mark(2 * F.col("end"), is_end=one)]
+    asking = [mark(2 * F.col("start") + 1, of=F.col("start"), at_end=F.lit(0))]
+    asking += [mark(2 * until, of=F.col("start"), at_end=one)]
+    marks = ordered.select(F.inline(F.array(*counted))).unionByName(ranges.select(F.inline(F.array(*asking))))
+    sums = {"started": F.col("is_start"), "ended": F.col("is_end"), "gaps": F.col("is_gap")}
+    marks = sums_in_key(marks.withColumn("all", F.lit(0)), "all", "order", sums)
+    ordered.unpersist()
+
+    overlapping = F.when(F.col("at_end") == 1, F.col("started")).otherwise(-F.col("ended"))
+    asked = marks.where("of IS NOT NULL").select(
+        _making_up(F.when(F.col("at_end") == 1, F.col("gaps")).otherwise(F.lit(0)), digits),
         (-2 * F.col("of")).alias("order"),
-        F.lit(0).alias("n_others"),
-        F.lit(0).alias("n_groups"),
+        F.lit(0).alias("is_gap"),
+        overlapping.alias("n_others"),
         "of",
     )
-    counted = [F.struct(F.col("end").alias("until"), F.lit(1).alias("n_others"), F.lit(1).alias("n_groups"))]
-    counted += [F.struct(F.col("prev_end").alias("until"), F.lit(0).alias("n_others"), F.lit(-1).alias("n_groups"))]
-    points = placed.where("of IS NULL").select("started", F.inline(F.array(*counted))).where("until IS NOT NULL")
-    # By falling end; a range comes before the others that end where it starts.
-    points = points.select(
-        _holding(F.col("started") - 1, digits),
-        (1 - 2 * F.col("until")).alias("order"),
-        "n_others",
-        "n_groups",
-        F.lit(None).cast("bigint").alias("of"),
-    )
-    sums = {"others": F.col("n_others"), "groups": F.col("n_groups")}
-    found = sums_in_key(points.unionByName(asked), "block", "order", sums).where("of IS NOT NULL")
-    found = found.groupBy(F.col("of").alias("start")).agg(
-        F.sum("others").alias("n_others"), F.sum("groups").alias("n_groups")
+    # By falling beginning; a range comes before the gaps that begin where it starts.
+    gaps = marks.where("gap_from IS NOT NULL").select(
+        _holding(F.col("gaps") - 1, digits), (1 - 2 * F.col("gap_from")).alias("order"), F.lit(1).alias("is_gap")
     )
-    none = {"n_others": F.coalesce("n_others", F.lit(0)), "n_groups": F.coalesce("n_groups", F.lit(0))}
-    return ranges.join(found, "start", "left").withColumns(none)
+    found = sums_in_key(gaps.unionByName(asked, allowMissingColumns=True), "block", "order", {"held": F.col("is_gap")})
+    n_others = F.sum(F.when(F.col("block") == NO_NUMBERS, F.col("n_others")))
+    found = found.where("of IS NOT NULL").groupBy(F.col("of").alias("start"))
+    found = found.agg(n_others.alias("n_others"), (n_others - F.sum("held")).alias("n_groups"))
+    return ranges.join(found, "start")

@@ -8,11 +8,13 @@ before it is looked up in a summary with at most one row per (partition, key).
 
 Both steps must see the same slices, and range bounds come from sampling, so the sliced rows are
 checkpointed (to the session's shared checkpoint folder) and read by both; this also cuts the
-lineage, so a lost executor does not recompute the input.
+lineage, so a lost executor does not recompute the input. The input itself is kept on disk until then,
+since sampling it would otherwise compute it once more.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +26,12 @@ def _sliced(df: DataFrame, key: str, order: str, partitions: int | None) -> Data
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared_dir(spark)
-    ranged = df.repartitionByRange(n, F.col(key), F.col(order))
-    return ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    kept = df.select("*").persist(StorageLevel.DISK_ONLY)
+    try:
+        ranged = kept.repartitionByRange(n, F.col(key), F.col(order))
+        return ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def previous_in_key(

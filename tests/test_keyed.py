@@ -197,3 +197,17 @@ def test_puts_are_written_without_sorting_them_by_folder(spark, sf001, monkeypat
     # Writing to folders by column makes every task sort its share of the log.
     monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("sorted by folder"))
     assert getattr(jobs, name)(spark, sf001).count() > 0
+
+
+def test_sums_in_key_computes_its_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(rows):
+        for row in rows:
+            computed.add(1)
+            yield row
+
+    rows = spark.sparkContext.parallelize([("a", i) for i in range(200)], 4).mapPartitions(seen)
+    df = spark.createDataFrame(rows, "k string, o long")
+    assert count_in_key(df, "k", "o", F.lit(True), "n").where("n = o + 1").count() == 200
+    assert computed.value == 200
