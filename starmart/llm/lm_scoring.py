@@ -71,18 +71,24 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _joined(ids: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts' ids and ends in a row, the id before each, and the texts' lengths."""
     texts = [np.frombuffer(text.as_buffer(), "<i4") for text in ids]
-    after = np.concatenate([part for text in texts for part in (text, [end])]).astype(np.int64)
+    after = np.concatenate([part for text in texts for part in (text, [end])]).astype(np.int64, copy=False)
     before = np.roll(after, 1)
     before[0] = end
     return before, after, np.array([len(text) + 1 for text in texts])
 
 
 def _pair_rows(vocabulary: int, end: int):
+    """Counts the pairs of each batch, a few megabytes of ids at a time: sorting them takes many times their size."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                before, after, _ = _joined(batch.column(0), end)
-                pairs, times = np.unique(before * vocabulary + after, return_counts=True)
+            texts, found = batch.column(0), []
+            for start, stop in byte_batches([len(text.as_buffer()) for text in texts]):
+                before, after, _ = _joined(texts.slice(start, stop - start), end)
+                found.append(np.unique(before * vocabulary + after, return_counts=True))
+            if found:
+                pairs, of = np.unique(np.concatenate([pairs for pairs, _ in found]), return_inverse=True)
+                times = np.bincount(of, np.concatenate([times for _, times in found])).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "times"])
 
     return count

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -287,3 +288,17 @@ def test_repeated_texts_are_left_out_on_hosts_of_any_size(spark, pages):
     page = """<body><div class="page"><p>Read this every day</p><p>Story {n}</p><p>It ends {n}</p>
     <p>All rights reserved</p></div>"""
     assert main_texts(spark, [page.format(n=n) for n in range(pages)]) == [f"Story {n}\nIt ends {n}" for n in range(pages)]
+
+
+def test_counting_subword_pairs_takes_little_more_memory_than_the_ids():
+    ids = np.random.default_rng(0).integers(0, 300, (4000, 1000), np.int32)
+    batch = pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in ids], pa.binary())], ["ids"])
+    tracemalloc.start()
+    (found,) = lm_scoring._pair_rows(1000, 999)([batch])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * ids.nbytes
+    after = np.pad(ids, ((0, 0), (0, 1)), constant_values=999).ravel().astype(np.int64)
+    pairs, times = np.unique(np.roll(after, 1) * 1000 + after, return_counts=True)
+    assert found["pair"].to_pylist() == pairs.tolist()
+    assert found["times"].to_pylist() == times.tolist()
