@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,22 +50,49 @@ def split_words(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words that ``split_words`` finds in many texts, in a row, and the place of each one's text."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words, of = lists.flatten(), np.repeat(np.arange(len(texts)), pc.list_value_length(lists))
+    # White space around a text leaves empty strings.
+    real = pc.not_equal(pc.binary_length(words), 0)
+    return words.filter(real).cast(pa.binary()), of[real.to_numpy(zero_copy_only=False)]
+
+
+def _text_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts with a few megabytes of text, since its words take several times their space."""
+    for start, end in byte_batches(pc.binary_length(batch["text"]).to_pylist()):
+        yield batch.slice(start, end - start)
+
+
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-            names=["word", "times"],
-        )
+    def rows(found: list[pa.Table]) -> list[pa.RecordBatch]:
+        counts = pa.concat_tables(found).group_by("word").aggregate([("times", "sum")])
+        return counts.select(["word", "times_sum"]).rename_columns(["word", "times"]).to_batches()
 
-    counts: Counter = Counter()
+    found, held = [], 0
     for batch in batches:
-        for text in batch.column(0):
-            counts.update(split_words(text.as_py()))
-            counts[END_WORD] += 1
-            if len(counts) > 500_000:
-                yield rows(counts)
-                counts.clear()
-    yield rows(counts)
+        for part in _text_batches(batch):
+            words, times = words_of(part["text"])[0].value_counts().flatten()
+            end = pa.table({"word": pa.array([END_WORD], pa.binary()), "times": [part.num_rows]})
+            found += [pa.table({"word": words, "times": times}), end]
+            held += len(words)
+            if held > 1_000_000:
+                yield from rows(found)
+                found, held = [], 0
+    if found:
+        yield from rows(found)
+
+
+def _word_scores(texts: pa.Array, known: pa.Array, logs: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Per text its number of words, the sum of the known ones' ``logs``, and the other words."""
+    words, of = words_of(texts)
+    at = pc.index_in(words, value_set=known)
+    found = at.is_valid().to_numpy(zero_copy_only=False)
+    sums = np.bincount(of[found], logs[at.drop_null().to_numpy()], len(texts))
+    starts = np.searchsorted(of[~found], np.arange(len(texts) + 1))
+    rare = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words.filter(at.is_null()))
+    return pa.array(np.bincount(of, minlength=len(texts))), pa.array(sums, pa.float64()), rare
 
 
 def _joined(ids: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -197,19 +224,13 @@ def _pair_counts(pairs: DataFrame, vocabulary: int) -> tuple[model.Counts, DataF
 
 def _score(shared, end: int, join_pairs: bool):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end_log, counts, flat = shared.value
+        known, logs, end_log, counts, flat = shared.value
         weights = model.unpack(flat)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                here = batch.slice(start, 256)
-                numbers, sums, rare = [], [], []
-                for text in here["text"]:
-                    words = split_words(text.as_py())
-                    logs = list(map(known.get, words))
-                    missing = [word for word, log in zip(words, logs, strict=True) if log is None] if None in logs else []
-                    numbers.append(len(words) + 1)
-                    sums.append(math.fsum(filter(None, logs)) + (end_log or 0.0))
-                    rare.append(missing)
+        for part in (part for batch in batches for part in _text_batches(batch)):
+            by_word = _word_scores(part["text"], known, logs)
+            for start in range(0, part.num_rows, 256):
+                here = part.slice(start, 256)
+                numbers, sums, rare = (column.slice(start, 256) for column in by_word)
                 ids = [np.frombuffer(text.as_buffer(), "<i4") for text in here["ids"]]
                 scores, (pairs, times, starts) = model.score_and_rare(weights, counts, ids, end)
                 if not join_pairs:
@@ -220,9 +241,9 @@ def _score(shared, end: int, join_pairs: bool):
                         here["row"],
                         here["doc_id"],
                         here["held_out"],
-                        pa.array(numbers, pa.int64()),
-                        pa.array(sums, pa.float64()),
-                        pa.array(rare, pa.list_(pa.binary())),
+                        pc.add(numbers, 1),
+                        pc.add(sums, end_log),
+                        rare,
                         pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pairs),
                         pa.array(scores, pa.float64()),
                     ],
@@ -277,8 +298,9 @@ def score_likelihood(
     below = math.log10(total + 0.5 * (distinct + 1))
     least = _least_count(words, FREQUENT_WORDS)
     frequent = words.filter((F.col("times") >= least) | (F.col("word") == F.lit(END_WORD))).toPandas()
-    known = dict(zip(frequent["word"].map(bytes), np.log10(frequent["times"] + 0.5) - below, strict=True))
-    end_log = known.pop(END_WORD, math.log10(0.5) - below)
+    logs = np.log10(frequent["times"].to_numpy(np.float64) + 0.5) - below
+    known = pa.array(frequent["word"].map(bytes), pa.binary())
+    end_log = math.log10(frequent["times"][frequent["word"].map(len) == 0].sum() + 0.5) - below
     end_known = int(total > 0)
 
     pairs = materialize(
@@ -293,7 +315,7 @@ def score_likelihood(
     for number in range(len(RATES)):
         weights = _train_round(learnt, counts, weights, number, end_id)
 
-    shared = spark.sparkContext.broadcast((known, end_log, counts, weights))
+    shared = spark.sparkContext.broadcast((known, logs, end_log, counts, weights))
     scored = materialize(
         encoded.mapInArrow(
             _score(shared, end_id, pairs.count() > len(counts.pairs)),

@@ -22,6 +22,9 @@ import numpy as np
 WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# The same for texts without two white spaces in a row. It never looks ahead, so it runs on the faster engine.
+SPACED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
+_GAP = re.compile(r"\s\s")
 # Visible characters that no library takes for white space: printable ASCII and Latin letters.
 _VISIBLE = "!-~¡-ɏ"
 # Blocks of any script that hold no white space.
@@ -78,15 +81,17 @@ class SubwordEncoder:
         self._exact.no_padding()
         with open(tokenizer_file(f"{name}.tiktoken", folder), "rb") as lines:
             ranks = {base64.b64decode(k): int(v) for k, v in map(bytes.split, lines)}
-        self._fast = tiktoken.Encoding(
-            name, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        self._fast, self._spaced = (
+            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            for pattern in (WORD_PATTERN, SPACED_PATTERN)
         )
 
     def _encode_piece(self, piece: str) -> np.ndarray:
         if needs_exact_library(piece):
             ids = self._exact.encode(piece, add_special_tokens=False).ids
             return np.array(ids, dtype=np.uint32)
-        return np.asarray(self._fast.encode_to_numpy(piece, disallowed_special=()), np.uint32)
+        library = self._fast if _GAP.search(piece) else self._spaced
+        return np.asarray(library.encode_to_numpy(piece, disallowed_special=()), np.uint32)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit numbers; none for a null or empty text."""

@@ -24,7 +24,7 @@ from starmart.llm.attention_model import (
 )
 from starmart.llm.embedding_dedup import near_duplicate_vectors
 from starmart.llm.html_text import extract_main_text
-from starmart.llm.lm_scoring import score_likelihood, split_words
+from starmart.llm.lm_scoring import score_likelihood, split_words, words_of
 from starmart.llm.quality import keep_good_documents, score_documents
 
 
@@ -191,6 +191,12 @@ def chance_of_start(weights, counts) -> float:
     return 1 - sum(shares) - 10 ** score_texts(weights, counts, [np.zeros(0, int)], 9)[0]
 
 
+def test_words_of_many_texts_are_those_of_each():
+    texts = ["The cat\x0bSAT\n", "", " \t ", " É\x85é\x1cX\u2003y  z ", "end"]
+    words, of = words_of(pa.array(texts))
+    assert [(i, word) for i, text in enumerate(texts) for word in split_words(text)] == list(zip(of, words.to_pylist(), strict=True))
+
+
 def test_word_model_matches_its_formula(spark):
     texts = ["The cat sat", "the CAT\x0bsat É é", None, "", "unseen words only", "the " * 3000]
     rows = [(i, text, "x") for i, text in enumerate(texts * 3)]

@@ -57,6 +57,17 @@ def test_cuts_in_any_script_keep_the_ids():
     assert max(map(len, safe_pieces("天地人。日本語，" * 50_000))) < 70_000
 
 
+def test_texts_without_gaps_are_split_without_looking_ahead(monkeypatch):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ours, draw = encoder("byte_bpe_50k"), random.Random(3)
+    parts = ["a", "It's", "'s", "n't", "12", "3.5", "né", "!?", "\n", "\t", "\r", "Word"]
+    texts = [" ".join(draw.choices(parts, k=12)) for _ in range(300)] + ["".join(draw.choices(parts, k=12)) for _ in range(300)]
+    for text in texts:
+        assert ours.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(ours, "_fast", None)
+    assert ours.encode("It's one\ntext").tolist() == library.encode("It's one\ntext").ids
+
+
 def test_ids_are_the_librarys(wanted):
     encode = encoder("byte_bpe_50k").encode
     assert [encode(text).tolist() for text in TEXTS] == wanted
