@@ -34,6 +34,7 @@ class Counts:
     share: np.ndarray  # per subword id its share of its class
     pairs: np.ndarray  # sorted keys row * vocabulary + next id
     pair_counts: np.ndarray
+    slots: np.ndarray  # per hash of a key the place of one such key in ``pairs``
     in_class: np.ndarray  # row x class: how often the class follows
     guess: np.ndarray  # row x class: natural logarithm of the class's probability
 
@@ -64,9 +65,12 @@ class Counts:
         first, second, count = pairs
         keys = row_of[first].astype(np.int64) * size + second
         order = np.argsort(keys)
+        keys = keys[order]
         share = (smoothed / class_total[class_of]).astype(np.float32)
+        slots = np.zeros(1 << (2 * len(keys)).bit_length(), np.int32)
+        slots[_hashes(keys, len(slots))] = np.arange(len(keys))
         return cls(
-            row_of, class_of, share, keys[order], count[order].astype(np.float32), in_class, guess
+            row_of, class_of, share, keys, count[order].astype(np.float32), slots, in_class, guess
         )
 
     def times(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -74,12 +78,12 @@ class Counts:
         if not len(self.pairs):
             return np.zeros(len(ids), np.float32)
         keys = self.row_of[before].astype(np.int64) * len(self.share) + ids
-        # Neighbouring keys are found in neighbouring places, so sorting them first saves time.
-        order = np.argsort(keys)
-        keys = keys[order]
-        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        found = np.empty(len(ids), np.float32)
-        found[order] = np.where(self.pairs[at] == keys, self.pair_counts[at], np.float32(0))
+        at = self.slots[_hashes(keys, len(self.slots))]
+        # Keys that share a slot with another, and those that are not held, are searched for.
+        others = np.flatnonzero(self.pairs[at] != keys)
+        at[others] = np.minimum(np.searchsorted(self.pairs, keys[others]), len(self.pairs) - 1)
+        found = self.pair_counts[at]
+        found[others[self.pairs[at[others]] != keys[others]]] = 0
         return found
 
     def log_share(self, before: np.ndarray, ids: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -88,6 +92,12 @@ class Counts:
         return np.log((found + PRIOR * self.share[ids]) / (in_class + PRIOR))
 
 
+def _hashes(keys: np.ndarray, size: int) -> np.ndarray:
+    """A number below ``size``, a power of two, for each key."""
+    mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
 def _rows(single_counts: np.ndarray) -> np.ndarray:
     """Rows of the ids seen, in order; all others share the row after them."""
     seen = np.flatnonzero(single_counts)
@@ -162,23 +172,44 @@ def first_weights(seed: int = 3) -> np.ndarray:
     return flat
 
 
-def _attend(weights: dict, classes: np.ndarray):
-    """Per window the inputs, what they look for, how much each place minds each past one (with the
-    sums' inverses), and the heads.
+class _Attention:
+    """The layer's weights, and its arrays for up to ``most`` windows, which are used again: new memory
+    costs more than the arithmetic.
 
-    All products are taken a window at a time: larger ones make BLAS start threads, which cost more.
+    Each input has a 1 after its ``WIDTH`` numbers. What a place takes from the past then ends with the
+    sum of its weights, by which the rest is divided. All products are taken a window at a time: larger
+    ones make BLAS start threads, which cost more.
     """
-    x = np.take(weights["embed"], classes, axis=0)
-    x += weights["place"]
-    sought = x @ weights["match"]
-    past = sought @ x.transpose(0, 2, 1)
-    np.minimum(past, STEEPEST, out=past)
-    np.exp(past, out=past)
-    past *= _PAST
-    inverse = 1 / (past @ np.ones((WINDOW, 1), np.float32) + np.float32(1e-30))
-    heads = past @ x
-    heads *= inverse
-    return x, sought, past, inverse, heads
+
+    def __init__(self, most: int) -> None:
+        wide = WIDTH + 1
+        shapes = (WINDOW, wide), (wide, WINDOW), (WINDOW, wide), (WINDOW, WINDOW), (WINDOW, wide)
+        self.arrays = [np.empty((most, *shape), np.float32) for shape in shapes]
+        self.embed, self.place = np.ones((CLASSES, wide), np.float32), np.zeros((WINDOW, wide), np.float32)
+        self.match, self.out = np.zeros((wide, wide), np.float32), np.zeros((wide, CLASSES), np.float32)
+
+    def use(self, weights: dict) -> None:
+        self.embed[:, :WIDTH], self.place[:, :WIDTH] = weights["embed"], weights["place"]
+        self.match[:WIDTH, :WIDTH], self.out[:WIDTH] = weights["match"], weights["out"]
+
+    def attend(self, classes: np.ndarray):
+        """Per window the inputs, also transposed, what they look for, how much each place minds each past
+        one, the sums' inverses, and the heads. The next call writes over them."""
+        x, across, sought, past, heads = (array[: len(classes)] for array in self.arrays)
+        np.take(self.embed, classes, axis=0, out=x, mode="clip")
+        x += self.place
+        # BLAS multiplies by a copy several times faster than by a transposed view.
+        across[:] = x.transpose(0, 2, 1)
+        np.matmul(x, self.match, out=sought)
+        np.matmul(sought, across, out=past)
+        if past.max(initial=0) > STEEPEST:
+            np.minimum(past, STEEPEST, out=past)
+        np.exp(past, out=past)
+        past *= _PAST
+        np.matmul(past, x, out=heads)
+        inverse = 1 / (heads[..., WIDTH:] + np.float32(1e-30))
+        heads *= inverse
+        return x, across, sought, past, inverse, heads
 
 
 def windows(lengths: np.ndarray, step: int = STEP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -221,26 +252,31 @@ def score_and_rare(weights: dict, counts: Counts, texts: list[np.ndarray], end:
     places, ones = np.arange(WINDOW), np.ones((CLASSES, 1), np.float32)
     # Products are taken a window at a time, since BLAS spends more on threads than on larger ones,
     # and the large arrays are used again, since new memory costs more than the arithmetic.
-    held = np.zeros((TOGETHER, WINDOW, WIDTH), np.float32)
+    attention = _Attention(TOGETHER)
+    attention.use(weights)
+    held = np.zeros((TOGETHER, WINDOW, WIDTH + 1), np.float32)
+    row_starts = np.arange(TOGETHER * WINDOW) * CLASSES
+    own, total = np.empty((2, len(ids)), np.float32)
     logits = np.zeros((TOGETHER, WINDOW, CLASSES), np.float32)
     guesses = np.zeros((TOGETHER * WINDOW, CLASSES), np.float32)
     done = 0
     for start in range(0, len(begins), TOGETHER):
         part = slice(start, start + TOGETHER)
         at = np.minimum(begins[part, None] + places, len(ids) - 1)
-        heads = _attend(weights, before_classes[at])[-1]
+        heads = attention.attend(before_classes[at])[-1].reshape(-1, WIDTH + 1)
         # The places that are scored follow one another, from window to window and text to text.
-        heads = heads[(places >= first[part, None]) & (places < used[part, None])]
-        size = len(heads)
+        scored = np.flatnonzero((places >= first[part, None]) & (places < used[part, None]))
+        size = len(scored)
         here = slice(done, done + size)
         done += size
-        held.reshape(-1, WIDTH)[:size] = heads
-        np.matmul(held, weights["out"], out=logits)
+        np.take(heads, scored, axis=0, out=held.reshape(-1, WIDTH + 1)[:size], mode="clip")
+        np.matmul(held, attention.out, out=logits)
         by_id = logits.reshape(-1, CLASSES)[:size]
         by_id += np.take(counts.guess, rows[here], axis=0, out=guesses[:size], mode="clip")
-        own = by_id[np.arange(size), classes[here]]
+        own[here] = logits.reshape(-1)[row_starts[:size] + classes[here]]
         np.exp(by_id, out=by_id)
-        logs[here] += own - np.log((logits @ ones).reshape(-1)[:size])
+        total[here] = (logits @ ones).reshape(-1)[:size]
+    logs += own - np.log(total)
     sums = np.concatenate([[0.0], np.cumsum(logs)])
     return (sums[last + 1] - sums[last + 1 - lengths]) / np.log(10), rare
 
@@ -256,38 +292,44 @@ class Learner:
         """One pass over windows of ids (``inputs``) and the ids after them, negative past a text's end."""
         flat, mean, spread = self.flat, self.mean, self.spread
         weights = unpack(flat)
-        guesses = np.empty((BATCH, WINDOW, CLASSES), np.float32)
+        attention = _Attention(BATCH)
+        held, guesses = np.empty((2, BATCH, WINDOW, CLASSES), np.float32)
+        slopes = np.empty((BATCH, WINDOW, WINDOW), np.float32)
         one_of, ones = np.eye(CLASSES, dtype=np.float32), np.ones((CLASSES, 1), np.float32)
+        row_starts = np.arange(BATCH * WINDOW) * CLASSES
         for start in range(0, len(inputs), BATCH):
             self.steps += 1
             before, after = inputs[start : start + BATCH], targets[start : start + BATCH]
             classes = counts.class_of[before]
-            x, sought, past, inverse, heads = _attend(weights, classes)
-            p = heads @ weights["out"]
+            attention.use(weights)
+            x, across, sought, past, inverse, heads = attention.attend(classes)
+            p = np.matmul(heads, attention.out, out=held[: len(before)])
             rows = counts.row_of[before]
             p += np.take(counts.guess, rows, axis=0, out=guesses[: len(p)], mode="clip")
             np.exp(p, out=p)
             # Times ``scale``, these are the classes' probabilities, less one for the class that came.
             total = p @ ones
-            flat_p = p.reshape(-1, CLASSES)
-            flat_p[np.arange(len(flat_p)), counts.class_of[after.ravel()]] -= total.ravel()
+            p.reshape(-1)[row_starts[: after.size] + counts.class_of[after.ravel()]] -= total.ravel()
             used = after >= 0
-            scale = used[..., None] / (total * np.float32(used.sum()))
+            scale = used[..., None] / (total * np.float32(np.count_nonzero(used)))
             change = np.empty_like(flat)
             g = unpack(change)
-            g["out"][:] = (heads * scale).reshape(-1, WIDTH).T @ flat_p
-            d_heads = p @ weights["out"].T
+            g["out"][:] = ((heads * scale).reshape(-1, WIDTH + 1).T @ p.reshape(-1, CLASSES))[:WIDTH]
+            d_heads = p @ attention.out.T.copy()
             d_heads *= inverse * scale
-            d_past = d_heads @ x.transpose(0, 2, 1)
-            d_past -= (d_heads * heads) @ ones[:WIDTH]
+            # Minding one place more means minding all others less.
+            d_heads[..., WIDTH:] = (d_heads * heads) @ -ones[: WIDTH + 1]
+            d_past = np.matmul(d_heads, across, out=slopes[: len(before)])
             d_past *= past
             d_sought = d_past @ x
             d_x = d_past.transpose(0, 2, 1) @ sought
             d_x += past.transpose(0, 2, 1) @ d_heads
-            d_x += d_sought @ weights["match"].T
-            g["match"][:] = x.reshape(-1, WIDTH).T @ d_sought.reshape(-1, WIDTH)
-            g["embed"][:] = one_of[classes.ravel()].T @ d_x.reshape(-1, WIDTH)
-            g["place"][:] = d_x.sum(axis=0)
+            d_x += d_sought @ attention.match.T.copy()
+            by_place = d_x.reshape(-1, WIDTH + 1)
+            g["match"][:] = (x.reshape(-1, WIDTH + 1).T @ d_sought.reshape(-1, WIDTH + 1))[:WIDTH, :WIDTH]
+            chosen = np.take(one_of, classes, axis=0, out=guesses[: len(p)], mode="clip")
+            g["embed"].T[:] = (by_place.T @ chosen.reshape(-1, CLASSES))[:WIDTH]
+            g["place"][:] = d_x.sum(axis=0)[:, :WIDTH]
             mean += 0.1 * (change - mean)
             spread += 0.01 * (change * change - spread)
             step = mean / (1 - 0.9**self.steps)

@@ -97,8 +97,8 @@ def _word_scores(texts: pa.Array, known: pa.Array, logs: np.ndarray) -> tuple[pa
 
 def _joined(ids: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts' ids and ends in a row, the id before each, and the texts' lengths."""
-    texts = [np.frombuffer(text.as_buffer(), "<i4") for text in ids]
-    after = np.concatenate([part for text in texts for part in (text, [end])]).astype(np.int64, copy=False)
+    texts, last = [np.frombuffer(text.as_buffer(), "<i4") for text in ids], np.array([end], np.int32)
+    after = np.concatenate([part for text in texts for part in (text, last)])
     before = np.roll(after, 1)
     before[0] = end
     return before, after, np.array([len(text) + 1 for text in texts])
@@ -112,7 +112,7 @@ def _pair_rows(vocabulary: int, end: int):
             texts, found = batch.column(0), []
             for start, stop in byte_batches([len(text.as_buffer()) for text in texts]):
                 before, after, _ = _joined(texts.slice(start, stop - start), end)
-                found.append(np.unique(before * vocabulary + after, return_counts=True))
+                found.append(np.unique(before.astype(np.int64) * vocabulary + after, return_counts=True))
             if found:
                 pairs, of = np.unique(np.concatenate([pairs for pairs, _ in found]), return_inverse=True)
                 times = np.bincount(of, np.concatenate([times for _, times in found])).astype(np.int64)

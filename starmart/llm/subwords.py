@@ -32,7 +32,7 @@ _SOLID = "!-~\u00a1-\u167f\u2e80-\u2fff\u3001-\ud7ff"
 # Han, kana and Hangul, which often go without spaces, and the marks after which a word starts there.
 _EAST_ASIAN = "\u4e00-\u9fcc\u3041-\u3096\u30a1-\u30fa\uac00-\ud7a3"
 _CUT = re.compile(f"(?<=[{_SOLID}])(?= [{_SOLID}])|(?<=[、。，！？；：])(?=[{_EAST_ASIAN}])")
-_UNUSUAL = re.compile(f"[^\t\n\r {_VISIBLE}]")
+_USUAL = re.compile(f"[\t\n\r {_VISIBLE}]*")
 LONG_WORD = 1000
 LONG_TEXT = 1 << 16
 
@@ -54,12 +54,23 @@ def safe_pieces(text: str, most_chars: int = LONG_TEXT) -> list[str]:
     return [*pieces, text[start:]]
 
 
+def has_long_word(text: str) -> bool:
+    """Whether more than ``LONG_WORD`` characters follow one another without a space."""
+    start = 0
+    while len(text) - start > LONG_WORD:
+        space = text.rfind(" ", start, start + LONG_WORD + 1)
+        if space < 0:
+            return True
+        start = space + 1
+    return False
+
+
 def needs_exact_library(text: str) -> bool:
     """Whether ``text`` holds special strings, unusual characters or very long words or gaps."""
     return (
         "<|" in text
-        or _UNUSUAL.search(text) is not None
-        or len(max(text.split(" "), key=len)) > LONG_WORD
+        or _USUAL.fullmatch(text) is None
+        or has_long_word(text)
         or " " * LONG_WORD in text
     )
 

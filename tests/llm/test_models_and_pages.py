@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import pyarrow as pa
 
-from starmart.llm import lm_scoring
+from starmart.llm import attention_model, lm_scoring
 from starmart.llm.attention_model import (
     PRIOR,
     SHAPES,
@@ -142,6 +142,26 @@ def test_a_step_goes_down_the_slope():
         assert ahead > behind
 
 
+def test_portions_of_windows_use_the_same_memory():
+    attention = attention_model._Attention(4)
+    attention.use(unpack(first_weights()))
+    first = attention.attend(np.zeros((4, WINDOW), int))
+    again = attention.attend(np.ones((3, WINDOW), int))
+    assert all(np.shares_memory(first[i], again[i]) for i in (0, 1, 2, 3, 5))
+
+
+def test_pairs_that_share_a_slot_are_told_apart():
+    draw = np.random.default_rng(1)
+    keys = np.unique(draw.integers(0, 300 * 300, 20_000))
+    first, second, count = keys // 300, keys % 300, draw.integers(1, 99, len(keys))
+    counts = Counts.from_pairs(first, second, count, np.bincount(second, count, 300))
+    assert len(np.unique(counts.slots)) < len(keys)
+    table = np.zeros(300 * 300)
+    table[keys] = count
+    every = np.arange(300 * 300)
+    assert (counts.times(every // 300, every % 300) == table).all()
+
+
 def test_huge_scores_of_the_past_do_not_overflow():
     counts, ids = attention_counts()
     weights = {name: part * 100 for name, part in unpack(first_weights()).items()}

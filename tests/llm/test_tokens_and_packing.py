@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starmart.llm.packing import pack_documents
-from starmart.llm.subwords import encoder, safe_pieces
+from starmart.llm.subwords import LONG_WORD, encoder, has_long_word, safe_pieces
 from starmart.llm.token_counts import count_tokens
 
 # Texts made up for the tests.
@@ -99,3 +99,11 @@ def test_packed_pieces_give_back_every_text(spark, wanted):
         for row in pieces:
             assert row.ids_crc32 == zlib.crc32(stream[row.start : row.start + row.length].tobytes())
     assert pack_documents(docs(spark).limit(0)).count() == 0
+
+
+def test_long_words_are_those_between_spaces():
+    for length in (LONG_WORD, LONG_WORD + 1):
+        word = "a" * length
+        for text in (word, f"b {word}", f"{word} b", f"{'b ' * 700}{word} {'b' * 900}"):
+            assert has_long_word(text) == (length > LONG_WORD)
+    assert not has_long_word("")
