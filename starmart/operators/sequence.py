@@ -73,7 +73,8 @@ def sums_in_key(
     ``key`` up to this one by ``order``. Neither ``key`` nor ``order`` may be NULL; where ``order`` repeats
     in a key, any of those rows may come first."""
     added = {f"_sum_{name}": value.cast("bigint") for name, value in sums.items()}
-    ranged = _sliced(df.withColumns(added), key, order, partitions)
+    # Added to the slices, not before, so that they are neither shuffled nor stored.
+    ranged = _sliced(df, key, order, partitions).withColumns(added)
     so_far = Window.partitionBy("_slice", key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumns({c: F.sum(c).over(so_far) for c in added})
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -38,3 +38,18 @@ def test_no_other_ranges(spark):
     none = spark.createDataFrame([], "user string, start long, end long")
     assert [tuple(r) for r in count_overlaps(ranges, none, "user").collect()] == [(1, 5, 0, 0)]
     assert count_overlaps(ranges.limit(0), none, "user").count() == 0
+
+
+def test_ranges_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(rows):
+        for row in rows:
+            computed.add(1)
+            yield row
+
+    rows = spark.sparkContext.parallelize([(i, i + 3) for i in range(50)], 4).mapPartitions(seen)
+    others = spark.createDataFrame([("u", 10, 20), ("u", 30, 40)], "user string, start long, end long")
+    found = count_overlaps(spark.createDataFrame(rows, "start long, end long"), others, "user")
+    assert found.where("n_others = 1 AND n_groups = 1").count() == 24
+    assert computed.value == 50
