@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +33,28 @@ def relations(facts: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _ids_and_dates(facts: DataFrame) -> DataFrame:
+    """Each distinct id of the three dimensions with its first and last date, and ``others``, the id columns that
+    it is not from, as a bit each."""
+    ids = ["dentist_id", "patient_id", "treatment_id"]
+    dates = F.min("appointment_date").alias("first_date"), F.max("appointment_date").alias("last_date")
+    return facts.groupingSets([[c] for c in ids], *ids).agg(F.grouping_id().alias("others"), *dates)
+
+
 def refresh(spark: SparkSession, fact_path: str, out_dir: str, seed: int = dimensions.DEFAULT_SEED) -> DataFrame:
     """Publish the five relations over the facts at ``fact_path``, check them, return row counts."""
     register_parquet_view(spark, "fact_appointments", fact_path)
     facts = spark.read.schema(FACT_SCHEMA).parquet(fact_path)
-    calendar, days = financials.span_calendar(spark, facts)
+    # The calendar and the dimensions need no more of the facts than this, so the facts are read once for all four.
+    found = _ids_and_dates(facts).persist(StorageLevel.DISK_ONLY)
+    dates = found.select(F.explode(F.array("first_date", "last_date")).alias("appointment_date"))
+    dentists, patients, treatments = (found.where(F.col("others") == others) for others in (0b011, 0b101, 0b110))
+    calendar, days = financials.span_calendar(spark, dates)
     publish_table(spark, calendar, "dim_date", f"{out_dir}/dim_date")
-    publish_table(spark, dimensions.dim_dentist(facts), "dim_dentist", f"{out_dir}/dim_dentist")
-    publish_table(spark, dimensions.dim_patient(facts, seed), "dim_patient", f"{out_dir}/dim_patient")
-    publish_table(spark, dimensions.dim_treatment(facts, seed), "dim_treatment", f"{out_dir}/dim_treatment")
+    publish_table(spark, dimensions.dim_dentist(dentists), "dim_dentist", f"{out_dir}/dim_dentist")
+    publish_table(spark, dimensions.dim_patient(patients, seed), "dim_patient", f"{out_dir}/dim_patient")
+    publish_table(spark, dimensions.dim_treatment(treatments, seed), "dim_treatment", f"{out_dir}/dim_treatment")
+    found.unpersist()
     financials.publish_financials_view(spark, "fact_appointments", "dim_date", "appointment_financials", days)
     published = {name: spark.table(name) for name in RELATIONS}
     checks.write_check_results(spark, published, f"{out_dir}/checks")

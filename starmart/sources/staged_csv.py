@@ -133,7 +133,7 @@ def file_report(lines: DataFrame, bound: DataFrame) -> DataFrame:
 def accepted_rows(bound: DataFrame) -> DataFrame:
     """Rows of files in which every data line is valid (files without data lines have none)."""
     bad_files = bound.where(F.col("reason").isNotNull()).select("file_name").distinct()
-    return bound.join(broadcast_if_small(bad_files), "file_name", "left_anti").select(*LOADED_COLUMNS)
+    return bound.join(broadcast_if_small(bad_files, materialize=True), "file_name", "left_anti").select(*LOADED_COLUMNS)
 
 
 def valid_rows(bound: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 
 from starmart import jobs
-from starmart.plans import facts
+from starmart.plans import dimensions, facts, warehouse
 from starmart.schemas import FACT_SCHEMA
 from starmart.sources import tables
 
@@ -56,3 +58,24 @@ def test_clustered_files_are_skipped_by_either_filter(spark, sf01, scratch_dir):
         ranges = [f.row_group(0).column(at).statistics for f in files]
         assert sum(r.min <= value <= r.max for r in ranges) <= 8
     assert facts.write_clustered(spark, rows.limit(0), os.path.join(scratch_dir, "none")).count() == 0
+
+
+@pytest.mark.parametrize("n_rows", [0, 5])
+def test_refresh_reads_the_facts_once_for_calendar_and_dimensions(spark, scratch_dir, monkeypatch, n_rows):
+    day = dt.date(2024, 1, 5)
+    rows = [(1, None, 3, 4, day, 1, 1, 0), (1, None, 3, 4, day, 1, 1, 0), (None, 7, None, 4, None, 1, 1, 0)]
+    rows += [(2, 7, 3, None, dt.date(2024, 1, 7), None, 1, 0), (3, 8, 3, 5, None, 0, 1, 0)]
+    rows = [(*r[:5], *[None if x is None else Decimal(x) for x in r[5:]]) for r in rows[:n_rows]]
+    stored_facts = spark.createDataFrame(rows, FACT_SCHEMA)
+    stored_facts.write.parquet(f"{scratch_dir}/facts")
+    read = []
+    for name in ("dim_dentist", "dim_patient", "dim_treatment"):
+        build = getattr(dimensions, name)
+        monkeypatch.setattr(dimensions, name, lambda df, *seed, build=build: read.append(df) or build(df, *seed))
+    warehouse.refresh(spark, f"{scratch_dir}/facts", f"{scratch_dir}/out")
+    assert len(read) == 3 and all("total_cost" not in df.columns for df in read)
+    monkeypatch.undo()
+    for name in ("dim_date_span", "dim_dentist", "dim_patient", "dim_treatment"):
+        expected = getattr(dimensions, name)(stored_facts)
+        stored = spark.read.schema(expected.schema).parquet(f"{scratch_dir}/out/{name.removesuffix('_span')}")
+        assert sorted(stored.collect(), key=str) == sorted(expected.collect(), key=str)

@@ -46,3 +46,11 @@ def test_csv_files_load_end_to_end(spark, scratch_dir):
     assert sorted(r.appointment_id for r in result.loaded.collect()) == [1, 2]
     assert spark.read.parquet(os.path.join(scratch_dir, "facts")).count() == 2
     assert [tuple(r)[1:] for r in result.report.collect()] == [(2, 0, "loaded")]
+
+
+def test_lines_are_numbered_without_shuffling_them(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("one\n\nthree\n")
+    lines = numbered_lines(spark, scratch_dir)
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "one"), (2, ""), (3, "three")]
+    assert "Exchange hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
