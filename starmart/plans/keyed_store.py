apply_puts_by_month: shuffle only the last item of each key

Symptom: apply_puts_by_month shuffled eight times its input, half of it to find retried puts month by month.
Evidence: It shuffled 37 MB at sf0.1. Over ten times that, event logs show 342 MB, as each month's puts were shuffled with their whole items although only the last one of a key is stored.
Fix: Retries are found by key, put order and a hash of the item. Each key's last put is then picked by a join that is broadcast only up to a fixed number of keys. Puts are dealt out by month without their table name and key, which the item holds.
Effect: at 1 GB of input CPU 873 -> 748 s, shuffle 3.48 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.44 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 2810 -> 2428 s, shuffle 20.65 -> 13.38 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 8.34 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 736 -> 668 s, shuffle 3.48 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.44 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import jsontext
 from starmart.operators import routing
+from starmart.operators.joins import broadcast_if_small
 from starmart.operators.upsert import last_write_wins
 from starmart.plans import keyed
 from starmart.schemas import CONFIG_ITEM, EVENT_ITEM, SENSOR_ITEM
@@ -79,10 +80,14 @@ def write_puts_by_month(envelopes: DataFrame, path: str) -> DataFrame:
     """
     puts = routing.routed_items(envelopes).where("reason IS NULL")
     day = F.date_from_unix_date(F.floor(F.unix_micros("put_time") / F.lit(86_400_000_000)).cast("int"))
-    puts = puts.select("table_name", "item_key", "seq", *_ITEMS, F.date_format(day, "yyyy-MM").alias("put_month"))
+    puts = puts.select("seq", *_ITEMS, F.date_format(day, "yyyy-MM").alias("put_month"))
     portions = puts.withColumn("portion", F.pmod("seq", F.lit(16))).hint("rebalance", F.col("put_month"), F.col("portion"))
     portions.drop("portion").write.partitionBy("put_month").parquet(path)
-    return envelopes.sparkSession.read.schema(puts.schema).parquet(path)
+    # A put holds one item only, which tells its table and its key.
+    tables = [F.when(F.col(item).isNotNull(), F.lit(table)) for table, (item, _, _) in routing.ROUTES.items()]
+    keys = [F.col(f"{item}.{key}") for item, key, _ in routing.ROUTES.values()]
+    stored = envelopes.sparkSession.read.schema(puts.schema).parquet(path)
+    return stored.select(F.coalesce(*tables).alias("table_name"), F.coalesce(*keys).alias("item_key"), *puts.columns)
 
 
 def apply_month(spark: SparkSession, root: str, month: str, puts: DataFrame, parts: int = 8) -> None:
@@ -94,9 +99,13 @@ def apply_month(spark: SparkSession, root: str, month: str, puts: DataFrame, par
     if committed_attempt(spark, f"{root}/month={month}") is not None:
         return
     latest = _latest_parts(spark, root, before=month)
-    touched = [latest[row.part] for row in puts.select(_part(parts)).distinct().collect() if row.part in latest]
-    puts = routing.distinct_puts(puts.select("table_name", "item_key", "seq", *_ITEMS))
-    puts = puts.select("*", _part(parts), F.lit(True).alias("is_put"))
+    # Only a key's last put is stored. So retries are told apart by a hash, and of the items only the last ones move.
+    once = routing.distinct_puts(puts.select("table_name", "item_key", "seq", F.xxhash64(*_ITEMS).alias("item")))
+    keys = once.groupBy("table_name", "item_key").agg(F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("n_puts"))
+    keys = broadcast_if_small(keys.select("*", _part(parts)), materialize=True)
+    touched = [latest[row.part] for row in keys.select("part").distinct().collect() if row.part in latest]
+    puts = puts.select("table_name", "item_key", "seq", *_ITEMS, F.lit(True).alias("is_put"))
+    puts = puts.join(keys, ["table_name", "item_key"]).where(F.col("seq").eqNullSafe(F.col("last_seq"))).drop("last_seq")
     if touched:
         stored = spark.read.schema(_STORED).parquet(*touched).select("*", _part(parts), F.lit(False).alias("is_put"))
         puts = puts.unionByName(stored.drop("n_puts", "put_month"), allowMissingColumns=True)
@@ -107,7 +116,7 @@ def apply_month(spark: SparkSession, root: str, month: str, puts: DataFrame, par
         F.max_by(F.struct("seq", *_ITEMS, "is_put"), order).alias("last"),
         F.coalesce(F.max("added"), F.lit(month)).alias("added"),
         F.max("replaced").alias("replaced"),
-        F.count_if("is_put").alias("n_puts"),
+        F.coalesce(F.max("n_puts"), F.lit(0)).alias("n_puts"),
     )
     replaced = F.when(F.col("last.is_put") & (F.col("added") != month), month).otherwise(F.col("replaced"))
     last = [F.col(f"last.{name}").alias(name) for name in ("seq", *_ITEMS)]

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart import jobs
+from starmart.operators import routing
 from starmart.plans import keyed, keyed_store
 from starmart.schemas import ENVELOPE_SCHEMA, SENSOR_STATE_SCHEMA
 from starmart.sources import tables
@@ -134,3 +135,16 @@ def test_retried_puts_of_a_month_count_once(spark, scratch_dir):
     keyed_store.start_store(spark, scratch_dir, spark.createDataFrame([], SENSOR_STATE_SCHEMA))
     keyed_store.apply_month(spark, scratch_dir, "2025-01", spark.createDataFrame([put(1, "a"), put(1, "a"), put(2, "a")], PUTS))
     assert [tuple(r) for r in keyed_store.month_changes(spark, scratch_dir).collect()] == [("sensor", "2025-01", 2, 1, 0, 1)]
+
+
+def test_items_are_not_shuffled_to_find_retries(spark, scratch_dir, monkeypatch):
+    shuffled = []
+    distinct = routing.distinct_puts
+    monkeypatch.setattr(routing, "distinct_puts", lambda puts: shuffled.append(puts) or distinct(puts))
+    keyed_store.start_store(spark, scratch_dir, spark.createDataFrame([("a", 1, None, "OK", 5)], SENSOR_STATE_SCHEMA))
+    # Made-up puts: one is delivered twice, and one again with another status, which counts as a put of its own.
+    puts = [put(7, "a"), put(7, "a"), put(3, "a"), put(8, "b"), put(2, "b", "OK"), put(2, "b", "ERROR")]
+    keyed_store.apply_month(spark, scratch_dir, "2025-01", spark.createDataFrame(puts, PUTS))
+    assert [tuple(r) for r in keyed_store.month_changes(spark, scratch_dir).collect()] == [("sensor", "2025-01", 5, 1, 1, 2)]
+    assert {r.ID: r.seq for r in keyed_store.stored_items(spark, scratch_dir, "sensor").collect()} == {"a": 7, "b": 8}
+    assert shuffled and not any(type_.startswith("struct") for puts in shuffled for _, type_ in puts.dtypes)
